@@ -12,3 +12,18 @@ def symbol_of_path(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     base = F.regexp_extract(c, r"([^/]*)$", 1)
     return F.regexp_replace(base, r"\.csv$", "")
+
+
+def decoded_path(col: str | Column) -> Column:
+    """A file path as Spark's `_metadata` reports it (URL-encoded), decoded to its real text.
+
+    A literal '+' is kept: it is never encoded in such paths, so it must not
+    turn into a space.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.url_decode(F.regexp_replace(c, r"\+", "%2B"))
+
+
+def symbol_of_file(col: str | Column = "_metadata.file_name") -> Column:
+    """Symbol of the file a row was read from, e.g. '%5EKVX.csv' (that is '^KVX.csv') gives '^KVX'."""
+    return symbol_of_path(decoded_path(col))

@@ -18,6 +18,7 @@ from marketbars.plans import jobs
 from marketbars.schemas import PRICE_TABLE, SUMMARY
 from marketbars.session import scratch_path, unique_name
 from marketbars.sources import files, tables
+from marketbars.streaming import jobs as stream_jobs, sources as stream_sources
 
 
 def source(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -246,3 +247,42 @@ def latest_bar_updates(spark: SparkSession, folder: str) -> DataFrame:
 def late_feed_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Updates received on a later UTC day than their trading day."""
     return feed.late_updates(source(spark, folder, "bar_updates"))
+
+
+# --- streams ----------------------------------------------------------------------------
+
+
+def feed_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed read as a stream with repeated deliveries dropped, read back from the sink."""
+    sink, checkpoint = scratch_path(spark, "feed-once"), scratch_path(spark, "feed-once-checkpoint")
+    updates = stream_sources.feed_stream(spark, f"{folder}/bar_updates.parquet")
+    stream_jobs.feed_dedupe(updates, sink, checkpoint).awaitTermination()
+    return files.read_parquet(spark, sink).select(*feed.FEED_COLUMNS)
+
+
+def feed_to_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The price table after streaming the feed's current bars into it."""
+    prices = load_table(spark, source(spark, folder, "stock_prices"), "prices")
+    updates = stream_sources.feed_stream(spark, f"{folder}/bar_updates.parquet")
+    stream_jobs.feed_to_prices(updates, prices, scratch_path(spark, "feed-prices-checkpoint")).awaitTermination()
+    return spark.table(prices)
+
+
+def stream_yearly_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly means maintained while the merged bars stream in as appended rows."""
+    summary = unique_name("summaries")
+    tables.create_table(spark, summary, SUMMARY, scratch_path(spark, "summaries"))
+    bars = stream_sources.bars_stream(spark, f"{folder}/merged_bars.parquet")
+    stream_jobs.stream_yearly_avg(bars, summary, scratch_path(spark, "yearly-checkpoint")).awaitTermination()
+    return spark.table(summary)
+
+
+def feed_yearly_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly means over the feed's current bars, kept current as updates revise bars."""
+    bars = unique_name("current_bars")
+    tables.create_table(spark, bars, PRICE_TABLE, scratch_path(spark, "current-bars"))
+    summary = unique_name("summaries")
+    tables.create_table(spark, summary, SUMMARY, scratch_path(spark, "summaries"))
+    updates = stream_sources.feed_stream(spark, f"{folder}/bar_updates.parquet")
+    stream_jobs.feed_yearly_avg(updates, bars, summary, scratch_path(spark, "feed-yearly-checkpoint")).awaitTermination()
+    return spark.table(summary)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketbars.functions.symbols import symbol_of_path
+from marketbars.functions.symbols import decoded_path, symbol_of_file, symbol_of_path
 from pyspark.sql import types as T
 
 from marketbars.schemas import RAW_BARS, SUMMARY, ddl
@@ -31,7 +31,7 @@ def read_bar_csv(spark: SparkSession, paths: str | Sequence[str], with_symbol: b
     paths = [paths] if isinstance(paths, str) else list(paths)
     df = spark.read.schema(RAW_BARS).options(**CSV_OPTIONS).csv(paths)
     if with_symbol:
-        df = df.select(*RAW_BARS.fieldNames(), symbol_of_path(F.col("_metadata.file_name")).alias("stockcode"))
+        df = df.select(*RAW_BARS.fieldNames(), symbol_of_file(F.col("_metadata.file_name")).alias("stockcode"))
     return df
 
 
@@ -43,8 +43,8 @@ def read_bar_files_as_lines(spark: SparkSession, paths: str | Sequence[str]) ->
     up to a year of days), which keeps one file per row cheap.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    whole = spark.read.option("wholetext", "true").text(paths).select(
-        F.col("_metadata.file_path").alias("file_name"), "value"
+    whole = spark.read.text(paths, wholetext=True).select(
+        decoded_path(F.col("_metadata.file_path")).alias("file_name"), "value"
     )
     return whole.select(
         "file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line")
