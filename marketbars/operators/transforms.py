@@ -24,7 +24,11 @@ def requested_symbols(requests: DataFrame, column: str = "stockcode") -> DataFra
     No trimming or case folding: ' QVZ ' and 'qvz' stay what they are, so they
     later match nothing unless a symbol is spelled that way.
     """
-    return requests.select(F.col(column).alias("stockcode")).where(F.col("stockcode").isNotNull()).distinct()
+    symbol = F.col("stockcode")
+    # The length test holds for every non-null symbol.  Spark's dynamic partition
+    # pruning only counts comparison filters as selective, so it lets a request
+    # list prune the partitions of a symbol-partitioned table at run time.
+    return requests.select(F.col(column).alias("stockcode")).where(symbol.isNotNull() & (F.length(symbol) >= 0)).distinct()
 
 
 def filter_symbols(rows: DataFrame, symbols: Symbols, column: str = "stockcode") -> DataFrame:
