@@ -12,12 +12,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketbars.functions.dates import year_of_date
+from marketbars.operators import quality
 from marketbars.operators.aggregates import yearly_avg_price
 from marketbars.operators.transforms import Symbols, filter_symbols, requested_symbols
 from marketbars.schemas import PARTITION_COLUMN, PRICE_TABLE, SUMMARY
 from marketbars.sources import files, tables
 
 
+def validated_merge_job(spark: SparkSession, lines: DataFrame, out_path: str, quarantine_path: str) -> None:
+    """Delivered lines -> quarantine of bad lines (one reason each) + merged Parquet of the good ones.
+
+    `lines` holds (file_name, line_no, line), e.g. from
+    `files.read_bar_files_as_lines`.  Both outputs replace their folders, so a
+    rerun gives the same datasets.
+    """
+    lines = tables.stable(lines)
+    good, bad = quality.validate_lines(lines)
+    files.write_parquet_overwrite(bad, quarantine_path)
+    files.write_parquet_overwrite(files.parse_bar_lines(good), out_path)
+
+
 def merge_job(spark: SparkSession, csv_paths: str | Sequence[str], out_path: str) -> None:
     """Delivered per-symbol CSV files -> one Parquet dataset of tagged bars, replacing the folder.
 

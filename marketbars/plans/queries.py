@@ -230,9 +230,10 @@ def overlapping_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered CSV lines that fail a check, with the first failing reason."""
-    _, bad = quality.validate_lines(source(spark, folder, "bar_lines"))
-    return bad
+    """Delivered CSV lines that fail a check, with the first failing reason, read from the quarantine."""
+    quarantine = scratch_path(spark, "quarantine")
+    jobs.validated_merge_job(spark, source(spark, folder, "bar_lines"), scratch_path(spark, "merged"), quarantine)
+    return files.read_parquet(spark, quarantine)
 
 
 # --- the live feed, in batch ------------------------------------------------------------

@@ -123,15 +123,19 @@ def clear_partitions(spark: SparkSession, table: str, values: Sequence[str]) ->
 
 
 def stable(rows: DataFrame) -> DataFrame:
-    """Rows written to the shared checkpoint folder, cut from their lineage.
+    """Rows written once to a Parquet copy in the shared checkpoint folder, read back from it.
 
-    Needed before overwriting a table the rows were read from, and it makes
-    a retried or resumed step read the same rows again.
+    This cuts the lineage: needed before overwriting a table the rows were
+    read from, and a retried or resumed step reads the same rows again
+    instead of recomputing them from changed inputs.  Parquet keeps the copy
+    columnar and compressed, unlike an RDD checkpoint.
     """
-    from marketbars.session import shared_dir
+    from marketbars.session import scratch_path
 
-    shared_dir(rows.sparkSession)
-    return rows.checkpoint(eager=True)
+    spark = rows.sparkSession
+    path = scratch_path(spark, "stage")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def upsert(batch: DataFrame, table: str, key: Sequence[str] = ("stockcode", "date")) -> None:

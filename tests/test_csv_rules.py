@@ -53,3 +53,33 @@ def test_lines_parse_like_files(spark, tmp_path):
     from_files = files.read_bar_csv(spark, f"{root}/*/*/*.csv", with_symbol=True)
     assert sorted(map(tuple, from_lines.collect()), key=str) == sorted(map(tuple, from_files.collect()), key=str)
     assert lines.where(F.col("line_no") == 1).count() == 4
+
+
+def test_validation_quarantines_with_first_reason(spark, tmp_path):
+    from marketbars.operators.quality import validate_lines
+
+    # Made-up delivered lines, one per reason plus good ones.
+    lines = spark.createDataFrame(
+        [
+            ("inbox/d/ABC.A.csv", 1, "Date,Open,High,Low,Close,AdjClose,Volume"),
+            ("inbox/d/ABC.A.csv", 2, "2020-01-02,1,2,3,4,5,6\r"),
+            ("inbox/d/ABC.A.csv", 3, "2020-01-02,1,2,3,4,5,6,7"),
+            ("inbox/d/ABC.A.csv", 4, "2020-02-30,1,2,3,4,5,6"),
+            ("inbox/d/ABC.A.csv", 5, "2020-01-03,1,,3,4,5,6"),
+            ("inbox/d/ABC.A.csv", 6, "2020-01-03,1,2,3,4,null,6"),
+            ("inbox/d/ABC.A.csv", 7, "2020-01-03,1,2,3,4,5,3000000000"),
+            ("inbox/d/ABC.A.csv", 8, "2020-01-03,1,2,3,4,5,"),
+            ("inbox/d/ABC.A.csv", 9, ""),
+            ("inbox/d/ABC.A.csv", 10, "n/a,x,2,3"),
+            ("inbox/d/ABC.A.csv", 11, "2020-01-03,-1.5,.5,3.,4,5,-7"),
+        ],
+        "file_name string, line_no int, line string",
+    )
+    good, bad = validate_lines(lines)
+    assert sorted(r.line_no for r in good.collect()) == [2, 11]
+    got = {r.line_no: (r.stockcode, r.reason) for r in bad.collect()}
+    assert got == {
+        3: ("ABC.A", "field_count"), 4: ("ABC.A", "bad_date"), 5: ("ABC.A", "bad_price"),
+        6: ("ABC.A", "bad_price"), 7: ("ABC.A", "bad_volume"), 8: ("ABC.A", "bad_volume"),
+        10: ("ABC.A", "field_count"),
+    }
