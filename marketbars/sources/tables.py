@@ -138,17 +138,18 @@ def stable(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def upsert(batch: DataFrame, table: str, key: Sequence[str] = ("stockcode", "date")) -> None:
+def upsert(batch: DataFrame, table: str, key: Sequence[str] = ("stockcode", "date")) -> DataFrame:
     """Merge a batch by key: its distinct rows replace the table's rows with the same key.
 
     Rows whose key is absent from the batch stay as they are, repeats
     included; a null in the key matches null.  Only partitions (symbols) the
     batch touches are read and rewritten, so rerunning the same batch changes
-    nothing.
+    nothing.  The batch is evaluated once (it may be an expensive micro-batch)
+    and its staged, conformed rows are returned for further use.
     """
     spark = batch.sparkSession
     current = spark.table(table)
-    incoming = conform(batch, current.schema).distinct()
+    incoming = stable(conform(batch, current.schema).distinct())
     keys = incoming.select(*key).distinct()
     touched = incoming.select(PARTITION_COLUMN).distinct()
     kept = current.join(touched, PARTITION_COLUMN, "left_semi")
@@ -156,3 +157,4 @@ def upsert(batch: DataFrame, table: str, key: Sequence[str] = ("stockcode", "dat
     kept = kept.join(keys, cond, "left_anti")
     merged = stable(kept.unionByName(incoming))
     replace_partitions(merged, table)
+    return incoming

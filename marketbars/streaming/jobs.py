@@ -99,8 +99,7 @@ def feed_yearly_avg(
     current = latest_bars(updates)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = tables.stable(batch)
-        tables.upsert(changed, bars_table, key=("stockcode", "date"))
+        changed = tables.upsert(batch, bars_table, key=("stockcode", "date"))
         touched = changed.select(PARTITION_COLUMN, year_of_date("date").alias("year")).distinct()
         symbols = touched.select(PARTITION_COLUMN).distinct()
         bars = batch.sparkSession.table(bars_table).join(symbols, PARTITION_COLUMN, "left_semi")
