@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from marketbars.functions.dates import calendar_date
 from marketbars.functions.symbols import symbol_of_path
-from marketbars.operators.transforms import widen_prices
+from marketbars.operators.transforms import requested_symbols, widen_prices
 
 KEY = ("stockcode", "date")
 
@@ -48,14 +48,19 @@ def overlapping_bars(table: DataFrame, batch: DataFrame) -> DataFrame:
     each side with repeats, and whether both sides hold the same set of
     distinct rows once the batch's prices are widened to double.
 
-    Both sides are reduced to distinct rows with counts, unioned and reduced
-    again: a distinct row seen on both sides carries both counts, so a
-    symbol-day agrees exactly when each of its distinct rows is on both sides.
+    Only table rows of the batch's symbol-days take part: a semi join on the
+    batch's symbols prunes the table's partitions, a second one on its keys
+    keeps the rows to compare, so the cost follows the batch, not the table.
+    Both sides are then reduced to distinct rows with counts, unioned and
+    reduced again: a distinct row seen on both sides carries both counts, so
+    a symbol-day agrees exactly when each of its distinct rows is on both sides.
     """
     cols = table.columns
-    t = _row_counts(table.where(F.col("date").isNotNull()), "t_n").withColumn("b_n", F.lit(0).cast("bigint"))
-    b = _row_counts(widen_prices(batch).select(*cols).where(F.col("date").isNotNull()), "b_n")
-    b = b.withColumn("t_n", F.lit(0).cast("bigint")).select(*cols, "t_n", "b_n")
+    incoming = widen_prices(batch).select(*cols).where(F.col("date").isNotNull())
+    keys = incoming.select(*KEY).distinct()
+    relevant = table.join(requested_symbols(keys), "stockcode", "left_semi").join(keys, list(KEY), "left_semi")
+    t = _row_counts(relevant.select(*cols), "t_n").withColumn("b_n", F.lit(0).cast("bigint"))
+    b = _row_counts(incoming, "b_n").withColumn("t_n", F.lit(0).cast("bigint")).select(*cols, "t_n", "b_n")
     both = t.unionByName(b).groupBy(*cols).agg(F.sum("t_n").alias("t_n"), F.sum("b_n").alias("b_n"))
     return (
         both.groupBy(*KEY)

@@ -154,7 +154,7 @@ def yearly_avg_incremental(spark: SparkSession, batch: DataFrame, price_table: s
     batch = tables.stable(batch)
     tables.append(batch, price_table)
     touched = batch.select(PARTITION_COLUMN, year_of_date("date").alias("year")).distinct()
-    symbols = touched.select(PARTITION_COLUMN).distinct()
+    symbols = requested_symbols(touched)
     prices = spark.table(price_table).join(symbols, PARTITION_COLUMN, "left_semi")
     prices = prices.withColumn("_year", year_of_date("date"))
     on_touched = [prices[PARTITION_COLUMN] == touched[PARTITION_COLUMN], prices["_year"].eqNullSafe(touched["year"])]

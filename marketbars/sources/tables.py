@@ -18,7 +18,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from marketbars.schemas import PARTITION_COLUMN, ddl
-from marketbars.operators.transforms import conform
+from marketbars.operators.transforms import conform, requested_symbols
 
 OVERWRITE_MODE_KEY = "spark.sql.sources.partitionOverwriteMode"
 
@@ -151,7 +151,7 @@ def upsert(batch: DataFrame, table: str, key: Sequence[str] = ("stockcode", "dat
     current = spark.table(table)
     incoming = stable(conform(batch, current.schema).distinct())
     keys = incoming.select(*key).distinct()
-    touched = incoming.select(PARTITION_COLUMN).distinct()
+    touched = requested_symbols(incoming)
     kept = current.join(touched, PARTITION_COLUMN, "left_semi")
     cond = [kept[k].eqNullSafe(keys[k]) for k in key]
     kept = kept.join(keys, cond, "left_anti")

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketbars.functions.dates import year_of_date
 from marketbars.operators.aggregates import mean_of_sums, yearly_avg_price, yearly_sums
 from marketbars.operators.feed import latest_bars
+from marketbars.operators.transforms import requested_symbols
 from marketbars.schemas import PARTITION_COLUMN
 from marketbars.sources import tables
 
@@ -101,7 +102,7 @@ def feed_yearly_avg(
     def apply(batch: DataFrame, batch_id: int) -> None:
         changed = tables.upsert(batch, bars_table, key=("stockcode", "date"))
         touched = changed.select(PARTITION_COLUMN, year_of_date("date").alias("year")).distinct()
-        symbols = touched.select(PARTITION_COLUMN).distinct()
+        symbols = requested_symbols(touched)
         bars = batch.sparkSession.table(bars_table).join(symbols, PARTITION_COLUMN, "left_semi")
         bars = bars.withColumn("_year", year_of_date("date"))
         cond = [bars[PARTITION_COLUMN] == touched[PARTITION_COLUMN], bars["_year"].eqNullSafe(touched["year"])]

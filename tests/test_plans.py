@@ -79,3 +79,11 @@ def test_filters_reach_the_scan(spark, folder):
     df = queries.source(spark, folder, "stock_prices").where(F.col("stockcode") == "QVZ")
     text = plan(jobs.summaries(df))
     assert "PushedFilters: [IsNotNull(stockcode), EqualTo(stockcode,QVZ)]" in text
+
+
+def test_upsert_reads_only_touched_partitions(spark, price_table, folder):
+    from marketbars.operators.transforms import conform, requested_symbols
+
+    batch = conform(queries.source(spark, folder, "merged_bars"), spark.table(price_table).schema)
+    kept = spark.table(price_table).join(requested_symbols(batch), "stockcode", "left_semi")
+    assert "dynamicpruningexpression(stockcode" in plan(kept)
