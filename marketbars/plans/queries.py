@@ -26,10 +26,16 @@ def source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def new_table(spark: SparkSession, prefix: str, schema=PRICE_TABLE) -> tuple[str, str]:
+    """A new, empty symbol-partitioned table in the shared folder; returns (name, location)."""
+    name, location = unique_name(prefix), scratch_path(spark, prefix)
+    tables.create_table(spark, name, schema, location)
+    return name, location
+
+
 def load_table(spark: SparkSession, rows: DataFrame, prefix: str, schema=PRICE_TABLE) -> str:
     """A new symbol-partitioned table in the shared folder holding `rows`; returns its name."""
-    name = unique_name(prefix)
-    tables.create_table(spark, name, schema, scratch_path(spark, prefix))
+    name, _ = new_table(spark, prefix, schema)
     tables.append(rows, name)
     return name
 
@@ -106,9 +112,7 @@ def parquet_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The price table written under a name, then found and read by that name from a new session."""
-    location = scratch_path(spark, "prices")
-    name = unique_name("prices")
-    tables.create_table(spark, name, PRICE_TABLE, location)
+    name, location = new_table(spark, "prices")
     tables.append(source(spark, folder, "stock_prices"), name)
     later = spark.newSession()
     return tables.open_table(later, name, PRICE_TABLE, location)
@@ -116,9 +120,7 @@ def table_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def create_partitioned_table(spark: SparkSession, folder: str) -> DataFrame:
     """Create the price table, load it, create it again (a no-op), count rows per symbol."""
-    location = scratch_path(spark, "prices")
-    name = unique_name("prices")
-    tables.create_table(spark, name, PRICE_TABLE, location)
+    name, location = new_table(spark, "prices")
     tables.append(source(spark, folder, "stock_prices"), name)
     tables.create_table(spark, name, PRICE_TABLE, location)
     return spark.table(name).groupBy("stockcode").agg(F.count(F.lit(1)).alias("rows"))
@@ -154,9 +156,7 @@ def csv_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """The price table after loading the merged batch into it."""
-    location = scratch_path(spark, "prices")
-    name = unique_name("prices")
-    tables.create_table(spark, name, PRICE_TABLE, location)
+    name, location = new_table(spark, "prices")
     tables.append(source(spark, folder, "stock_prices"), name)
     jobs.ingest_job(spark, f"{folder}/merged_bars.parquet", name, location)
     return spark.table(name)
@@ -165,9 +165,7 @@ def ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 def summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """The summary table after appending the requested symbols' yearly means."""
     prices = load_table(spark, source(spark, folder, "stock_prices"), "prices")
-    location = scratch_path(spark, "summaries")
-    summary = unique_name("summaries")
-    tables.create_table(spark, summary, SUMMARY, location)
+    summary, location = new_table(spark, "summaries", SUMMARY)
     tables.append(source(spark, folder, "yearly_summaries"), summary)
     jobs.summary_job(spark, prices, source(spark, folder, "symbol_requests"), summary, location)
     return spark.table(summary)
@@ -176,9 +174,7 @@ def summary_job(spark: SparkSession, folder: str) -> DataFrame:
 def summary_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The summary table after replacing the requested symbols' rows with fresh means (run twice)."""
     prices = load_table(spark, source(spark, folder, "stock_prices"), "prices")
-    location = scratch_path(spark, "summaries")
-    summary = unique_name("summaries")
-    tables.create_table(spark, summary, SUMMARY, location)
+    summary, location = new_table(spark, "summaries", SUMMARY)
     tables.append(source(spark, folder, "yearly_summaries"), summary)
     requests = source(spark, folder, "symbol_requests")
     jobs.summary_refresh(spark, prices, requests, summary, location)
@@ -271,8 +267,7 @@ def feed_to_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_yearly_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly means maintained while the merged bars stream in as appended rows."""
-    summary = unique_name("summaries")
-    tables.create_table(spark, summary, SUMMARY, scratch_path(spark, "summaries"))
+    summary, _ = new_table(spark, "summaries", SUMMARY)
     bars = stream_sources.bars_stream(spark, f"{folder}/merged_bars.parquet")
     stream_jobs.stream_yearly_avg(bars, summary, scratch_path(spark, "yearly-checkpoint")).awaitTermination()
     return spark.table(summary)
@@ -280,10 +275,8 @@ def stream_yearly_avg(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_yearly_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly means over the feed's current bars, kept current as updates revise bars."""
-    bars = unique_name("current_bars")
-    tables.create_table(spark, bars, PRICE_TABLE, scratch_path(spark, "current-bars"))
-    summary = unique_name("summaries")
-    tables.create_table(spark, summary, SUMMARY, scratch_path(spark, "summaries"))
+    bars, _ = new_table(spark, "current_bars")
+    summary, _ = new_table(spark, "summaries", SUMMARY)
     updates = stream_sources.feed_stream(spark, f"{folder}/bar_updates.parquet")
     stream_jobs.feed_yearly_avg(updates, bars, summary, scratch_path(spark, "feed-yearly-checkpoint")).awaitTermination()
     return spark.table(summary)

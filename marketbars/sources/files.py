@@ -101,6 +101,9 @@ def write_reports(summary: DataFrame, root: str, partitions: int | None = None)
         (
             rows.write.mode("overwrite")
             .option("header", "true")
+            # Keep symbols and values exactly; the CSV writer trims spaces by default.
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(REPORT_PARTITION)
             .csv(root)

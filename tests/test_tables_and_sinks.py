@@ -160,3 +160,10 @@ def test_parquet_overwrite_replaces(spark, tmp_path):
     files.write_parquet_overwrite(spark.createDataFrame(BARS, PRICE_TABLE), path)
     files.write_parquet_overwrite(spark.createDataFrame(BARS[:2], PRICE_TABLE), path)
     assert files.read_parquet(spark, path).count() == 2
+
+
+def test_reports_keep_symbol_text_exactly(spark, tmp_path):
+    root = str(tmp_path / "reports")
+    data = [(2020, 1.5, " X "), (2021, None, "0700"), (None, 2.5, "A,B"), (2020, 10.100000381469727, "^K/V")]
+    files.write_reports(summary_rows(spark, data), root)
+    assert rows(files.read_reports(spark, root)) == sorted(data, key=str)
