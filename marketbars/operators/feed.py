@@ -52,10 +52,13 @@ def late_updates(updates: DataFrame) -> DataFrame:
     """Updates received on a later UTC day than their trading day, once per update_id.
 
     Output (update_id, stockcode, date, received_at, days_late), days_late >= 1.
+    Late rows are selected before repeats are removed, so only they are
+    shuffled; a repeated delivery is a whole-row copy, so a hash `distinct`
+    over the reported columns keeps one row per update.
     """
     days = F.datediff(utc_date("received_at"), calendar_date("date"))
     return (
-        dedupe_updates(updates.select("update_id", "stockcode", "date", "received_at"))
-        .withColumn("days_late", days.cast("int"))
+        updates.select("update_id", "stockcode", "date", "received_at", days.cast("int").alias("days_late"))
         .where(F.col("days_late") >= 1)
+        .distinct()
     )
