@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from marketbars.functions import dates
 from marketbars.operators import aggregates, feed, quality, transforms
 from marketbars.plans import jobs
-from marketbars.schemas import PRICE_TABLE, SUMMARY
+from marketbars.schemas import CURRENT_BARS, CURRENT_BARS_PARTITIONS, PRICE_TABLE, SUMMARY
 from marketbars.session import scratch_path, unique_name
 from marketbars.sources import files, tables
 from marketbars.streaming import jobs as stream_jobs, sources as stream_sources
@@ -275,7 +275,10 @@ def stream_yearly_avg(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_yearly_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly means over the feed's current bars, kept current as updates revise bars."""
-    bars, _ = new_table(spark, "current_bars")
+    bars = unique_name("current_bars")
+    tables.create_table(
+        spark, bars, CURRENT_BARS, scratch_path(spark, "current-bars"), partition_by=CURRENT_BARS_PARTITIONS
+    )
     summary, _ = new_table(spark, "summaries", SUMMARY)
     updates = stream_sources.feed_stream(spark, f"{folder}/bar_updates.parquet")
     stream_jobs.feed_yearly_avg(updates, bars, summary, scratch_path(spark, "feed-yearly-checkpoint")).awaitTermination()

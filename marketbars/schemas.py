@@ -21,6 +21,11 @@ PRICE_TABLE = T.StructType(
     + [T.StructField("volume", T.IntegerType()), T.StructField("stockcode", T.StringType())]
 )
 
+# Current bars of the feed with their calendar year, partitioned by stockcode and year, so
+# that refreshing a symbol-year's mean reads and rewrites only that symbol-year.
+CURRENT_BARS = T.StructType(PRICE_TABLE.fields + [T.StructField("year", T.IntegerType())])
+CURRENT_BARS_PARTITIONS = ("stockcode", "year")
+
 # The yearly summary table, also partitioned by stockcode.
 SUMMARY = T.StructType(
     [

@@ -51,10 +51,10 @@ def create_table(
     name: str,
     schema: T.StructType,
     location: str,
-    partition_by: str = PARTITION_COLUMN,
+    partition_by: str | Sequence[str] = PARTITION_COLUMN,
     provider: str = "parquet",
 ) -> None:
-    """Create a table partitioned by `partition_by` unless it exists.
+    """Create a table partitioned by `partition_by` (one column or several) unless it exists.
 
     Creating again keeps the rows.  An existing table whose columns (names,
     order or types) differ from `schema` raises `SchemaMismatch`, because
@@ -66,9 +66,10 @@ def create_table(
             raise SchemaMismatch(f"table {name} has columns {existing.simpleString()}, expected {schema.simpleString()}")
         return
     location = location.replace("'", "\\'")
+    parts = ", ".join([partition_by] if isinstance(partition_by, str) else partition_by)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING {provider} "
-        f"PARTITIONED BY ({partition_by}) LOCATION '{location}'"
+        f"PARTITIONED BY ({parts}) LOCATION '{location}'"
     )
     recover_partitions(spark, name)
 
@@ -91,9 +92,15 @@ def open_table(
     return spark.table(name)
 
 
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """The partition columns of a catalog table, in order."""
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
 def _prepare(rows: DataFrame, table: str) -> DataFrame:
-    target = rows.sparkSession.table(table).schema
-    return conform(rows, target).hint("rebalance", PARTITION_COLUMN)
+    spark = rows.sparkSession
+    target = spark.table(table).schema
+    return conform(rows, target).hint("rebalance", *partition_columns(spark, table))
 
 
 def append(rows: DataFrame, table: str) -> None:
@@ -142,19 +149,34 @@ def upsert(batch: DataFrame, table: str, key: Sequence[str] = ("stockcode", "dat
     """Merge a batch by key: its distinct rows replace the table's rows with the same key.
 
     Rows whose key is absent from the batch stay as they are, repeats
-    included; a null in the key matches null.  Only partitions (symbols) the
-    batch touches are read and rewritten, so rerunning the same batch changes
-    nothing.  The batch is evaluated once (it may be an expensive micro-batch)
-    and its staged, conformed rows are returned for further use.
+    included; a null in the key matches null.  A key must determine the
+    partition a row lives in.  Only the partitions the batch touches are read
+    and rewritten, so rerunning the same batch changes nothing.  The batch is
+    evaluated once (it may be an expensive micro-batch) and its staged,
+    conformed rows are returned for further use.
     """
     spark = batch.sparkSession
     current = spark.table(table)
     incoming = stable(conform(batch, current.schema).distinct())
-    keys = incoming.select(*key).distinct()
-    touched = requested_symbols(incoming)
-    kept = current.join(touched, PARTITION_COLUMN, "left_semi")
-    cond = [kept[k].eqNullSafe(keys[k]) for k in key]
-    kept = kept.join(keys, cond, "left_anti")
+    kept = unreplaced_rows(current, incoming, key, partition_columns(spark, table))
     merged = stable(kept.unionByName(incoming))
     replace_partitions(merged, table)
     return incoming
+
+
+def unreplaced_rows(current: DataFrame, incoming: DataFrame, key: Sequence[str], parts: Sequence[str]) -> DataFrame:
+    """Rows of the partitions `incoming` touches whose key `incoming` does not hold.
+
+    The symbol is joined by equality so that dynamic partition pruning reads
+    only the touched symbols' partitions; further partition columns and the
+    key match null to null.
+    """
+    touched = requested_symbols(incoming)
+    others = [p for p in parts if p != PARTITION_COLUMN]
+    if others:
+        touched = touched.join(incoming.select(PARTITION_COLUMN, *others).distinct(), PARTITION_COLUMN)
+    cond = [current[PARTITION_COLUMN] == touched[PARTITION_COLUMN]]
+    cond += [current[p].eqNullSafe(touched[p]) for p in others]
+    kept = current.join(touched, cond, "left_semi")
+    keys = incoming.select(*key).distinct()
+    return kept.join(keys, [kept[k].eqNullSafe(keys[k]) for k in key], "left_anti")

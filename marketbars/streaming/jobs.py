@@ -93,20 +93,22 @@ def feed_yearly_avg(
     """Yearly means over the feed's current bars, revised as updates supersede bars.
 
     Each micro-batch upserts the changed current bars into `bars_table` (one
-    row per symbol-day), then recomputes only the (stockcode, year) groups it
-    touched from that table and replaces their summary rows.  A later update
+    row per symbol-day; a table with the `CURRENT_BARS` columns partitioned by
+    stockcode and year, so only touched symbol-years are rewritten), then
+    recomputes only the (stockcode, year) groups it touched from that table
+    and replaces their summary rows.  A later update
     thus replaces the earlier one's contribution instead of adding to it.
     """
     current = latest_bars(updates)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = tables.upsert(batch, bars_table, key=("stockcode", "date"))
-        touched = changed.select(PARTITION_COLUMN, year_of_date("date").alias("year")).distinct()
+        dated = batch.withColumn("year", year_of_date("date"))
+        changed = tables.upsert(dated, bars_table, key=("stockcode", "date"))
+        touched = changed.select(PARTITION_COLUMN, "year").distinct()
         symbols = requested_symbols(touched)
         bars = batch.sparkSession.table(bars_table).join(symbols, PARTITION_COLUMN, "left_semi")
-        bars = bars.withColumn("_year", year_of_date("date"))
-        cond = [bars[PARTITION_COLUMN] == touched[PARTITION_COLUMN], bars["_year"].eqNullSafe(touched["year"])]
-        fresh = yearly_avg_price(bars.join(touched, cond, "left_semi").drop("_year"))
+        cond = [bars[PARTITION_COLUMN] == touched[PARTITION_COLUMN], bars["year"].eqNullSafe(touched["year"])]
+        fresh = yearly_avg_price(bars.join(touched, cond, "left_semi").drop("year"))
         tables.upsert(fresh, summary_table, key=("stockcode", "year"))
 
     writer = current.writeStream.outputMode("update").foreachBatch(apply)

@@ -82,8 +82,10 @@ def test_filters_reach_the_scan(spark, folder):
 
 
 def test_upsert_reads_only_touched_partitions(spark, price_table, folder):
-    from marketbars.operators.transforms import conform, requested_symbols
+    from marketbars.operators.transforms import conform
+    from marketbars.sources.tables import unreplaced_rows
 
-    batch = conform(queries.source(spark, folder, "merged_bars"), spark.table(price_table).schema)
-    kept = spark.table(price_table).join(requested_symbols(batch), "stockcode", "left_semi")
+    current = spark.table(price_table)
+    batch = conform(queries.source(spark, folder, "merged_bars"), current.schema)
+    kept = unreplaced_rows(current, batch, ("stockcode", "date"), ["stockcode"])
     assert "dynamicpruningexpression(stockcode" in plan(kept)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketbars.plans import queries, sql
-from marketbars.schemas import PRICE_TABLE, SUMMARY
+from marketbars.schemas import CURRENT_BARS, CURRENT_BARS_PARTITIONS, PRICE_TABLE, SUMMARY
 from marketbars.session import unique_name
 from marketbars.sources import files, tables
 from marketbars.streaming import jobs as streams, sources
@@ -82,7 +82,7 @@ def test_feed_yearly_avg_across_restarts(spark, folder, tmp_path):
     feed_dir = str(tmp_path / "feed")
     paths = split(os.path.join(folder, "bar_updates.parquet"), feed_dir, 4, reverse=True)
     bars, summary = unique_name("bars"), unique_name("summaries")
-    tables.create_table(spark, bars, PRICE_TABLE, str(tmp_path / "bars"))
+    tables.create_table(spark, bars, CURRENT_BARS, str(tmp_path / "bars"), partition_by=CURRENT_BARS_PARTITIONS)
     tables.create_table(spark, summary, SUMMARY, str(tmp_path / "summary"))
     for upto in (1, 4):
         land(paths, upto, feed_dir)
