@@ -78,24 +78,25 @@ def summary_refresh(
     Other symbols' partitions are untouched.  The step only reads the price
     table and overwrites whole partitions, so running it again - also after
     it stopped part-way - gives the same table.  A requested symbol that has
-    no price rows any more loses its old summary rows.
+    no price rows any more loses its old summary rows; with `symbols=None`
+    every symbol counts as requested.
     """
     tables.create_table(spark, summary_table, SUMMARY, summary_location, provider=provider)
-    fresh = summaries(spark.table(price_table), symbols)
+    # The fresh means are small (symbols x years); staging them once also
+    # tells which requested symbols still have price rows.
+    fresh = tables.stable(summaries(spark.table(price_table), symbols))
+    existing = spark.table(summary_table).select(PARTITION_COLUMN).distinct()
+    if symbols is not None:
+        wanted = (
+            requested_symbols(symbols) if isinstance(symbols, DataFrame)
+            else spark.createDataFrame([(s,) for s in symbols if s is not None], "stockcode string")
+        )
+        existing = existing.join(wanted, PARTITION_COLUMN, "left_semi")
+    gone = existing.join(fresh.select(PARTITION_COLUMN), PARTITION_COLUMN, "left_anti")
+    # At most one row per symbol: the names of summary partitions to empty.
+    stale = [r[0] for r in gone.collect()]
     tables.replace_partitions(fresh, summary_table)
-    if symbols is None:
-        return
-    wanted = (
-        requested_symbols(symbols) if isinstance(symbols, DataFrame)
-        else spark.createDataFrame([(s,) for s in symbols if s is not None], "stockcode string")
-    )
-    stale = (
-        spark.table(summary_table).select(PARTITION_COLUMN).distinct()
-        .join(wanted, PARTITION_COLUMN, "left_semi")
-        .join(spark.table(price_table).select(PARTITION_COLUMN), PARTITION_COLUMN, "left_anti")
-    )
-    # One row per symbol at most: the names of partitions to empty.
-    tables.clear_partitions(spark, summary_table, [r[0] for r in stale.collect()])
+    tables.clear_partitions(spark, summary_table, stale)
 
 
 def csv_report_job(spark: SparkSession, csv_paths: str | Sequence[str], report_root: str) -> None:
