@@ -96,8 +96,8 @@ def feed_yearly_avg(
     row per symbol-day; a table with the `CURRENT_BARS` columns partitioned by
     stockcode and year, so only touched symbol-years are rewritten), then
     recomputes only the (stockcode, year) groups it touched from that table
-    and replaces their summary rows.  A later update
-    thus replaces the earlier one's contribution instead of adding to it.
+    and replaces their summary rows.  A later update thus replaces the
+    earlier one's contribution instead of adding to it.
     """
     current = latest_bars(updates)
 

@@ -83,3 +83,19 @@ def test_validation_quarantines_with_first_reason(spark, tmp_path):
         6: ("ABC.A", "bad_price"), 7: ("ABC.A", "bad_volume"), 8: ("ABC.A", "bad_volume"),
         10: ("ABC.A", "field_count"),
     }
+
+
+def test_validated_merge_keeps_good_lines_and_quarantines_bad(spark, tmp_path):
+    from marketbars.plans.jobs import validated_merge_job
+
+    root = fixtures.write(tmp_path / "in", {**fixtures.DIRTY, **fixtures.CLEAN})
+    lines = files.read_bar_files_as_lines(spark, f"{root}/*/*/*.csv")
+    merged, quarantine = str(tmp_path / "merged"), str(tmp_path / "quarantine")
+    validated_merge_job(spark, lines, merged, quarantine)
+    good = files.read_parquet(spark, merged)
+    bad = files.read_parquet(spark, quarantine)
+    # DIRTY holds 7 non-empty data lines: 2 good, 5 bad; CLEAN holds 4 good lines.
+    assert good.count() == 6 and bad.count() == 5
+    assert {r.reason for r in bad.collect()} == {"bad_price", "bad_volume", "bad_date", "field_count"}
+    assert {r.stockcode for r in bad.collect()} == {"DIRTY"}
+    assert good.where("volume IS NULL OR adjclose IS NULL").count() == 0
