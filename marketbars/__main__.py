@@ -26,6 +26,7 @@ from pyspark.sql import SparkSession
 
 from marketbars.plans import jobs
 from marketbars.schemas import PRICE_TABLE, SUMMARY
+from marketbars.session import apply_recommended
 from marketbars.sources import tables
 from marketbars.streaming import jobs as streams, sources
 
@@ -87,6 +88,8 @@ def main(argv: list[str] | None = None) -> None:
         log.addHandler(handler)
         log.setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"marketbars-{args.command}").getOrCreate()
+    for key, value in apply_recommended(spark).items():
+        log.info("using %s=%s", key, value)
     start = time.perf_counter()
     if args.command == "merge":
         jobs.merge_job(spark, args.csv, args.out)

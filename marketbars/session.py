@@ -42,3 +42,30 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def unique_name(prefix: str) -> str:
     """A unique catalog table name with a readable prefix."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+# Session settings the jobs are designed for: adaptive execution coalesces small
+# shuffle partitions, splits skewed joins and rebalances a hot symbol over several
+# writers; table files aim at 256 MB; stream state lives in RocksDB on local disk
+# with checkpoints in the shared folder; dates and timestamps are read in UTC.
+RECOMMENDED = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_recommended(spark: SparkSession) -> dict[str, str]:
+    """Set each `RECOMMENDED` key the application did not set itself; returns what was set."""
+    given = spark.sparkContext.getConf()
+    applied = {}
+    for key, value in RECOMMENDED.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from marketbars.functions.symbols import decoded_path, symbol_of_file, symbol_of_path
+from marketbars.operators.transforms import tag_symbol
 from marketbars.schemas import RAW_BARS, SUMMARY, ddl
 from marketbars.sources.tables import dynamic_overwrite
 
@@ -29,7 +30,7 @@ def read_bar_csv(spark: SparkSession, paths: str | Sequence[str], with_symbol: b
     paths = [paths] if isinstance(paths, str) else list(paths)
     df = spark.read.schema(RAW_BARS).options(**CSV_OPTIONS).csv(paths)
     if with_symbol:
-        df = df.select(*RAW_BARS.fieldNames(), symbol_of_file(F.col("_metadata.file_name")).alias("stockcode"))
+        df = tag_symbol(df, symbol_of_file(F.col("_metadata.file_name")))
     return df
 
 
