@@ -89,3 +89,14 @@ def test_upsert_reads_only_touched_partitions(spark, price_table, folder):
     batch = conform(queries.source(spark, folder, "merged_bars"), current.schema)
     kept = unreplaced_rows(current, batch, ("stockcode", "date"), ["stockcode"])
     assert "dynamicpruningexpression(stockcode" in plan(kept)
+
+
+def test_streaming_aggregates_combine_before_the_shuffle(spark, folder):
+    from marketbars.operators.aggregates import yearly_sums
+    from marketbars.operators.feed import latest_bars
+    from marketbars.streaming import sources
+
+    feed = plan(latest_bars(sources.feed_stream(spark, f"{folder}/bar_updates.parquet")))
+    assert "partial_max_by" in feed and "StateStoreSave" in feed
+    sums = plan(yearly_sums(sources.bars_stream(spark, f"{folder}/merged_bars.parquet")))
+    assert "partial_sum" in sums and "StateStoreSave" in sums
