@@ -22,6 +22,9 @@ from marketbars.operators.transforms import conform, requested_symbols
 
 OVERWRITE_MODE_KEY = "spark.sql.sources.partitionOverwriteMode"
 
+# Providers whose partitions are folders that Spark's catalog must discover.
+FILE_PROVIDERS = ("parquet", "orc", "csv", "json", "avro", "text")
+
 
 class SchemaMismatch(ValueError):
     """An existing table's columns differ from the ones a job expects."""
@@ -71,7 +74,8 @@ def create_table(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING {provider} "
         f"PARTITIONED BY ({parts}) LOCATION '{location}'"
     )
-    recover_partitions(spark, name)
+    if provider.lower() in FILE_PROVIDERS:
+        recover_partitions(spark, name)
 
 
 def recover_partitions(spark: SparkSession, name: str) -> None:
@@ -88,7 +92,8 @@ def open_table(
 ) -> DataFrame:
     """Register a table stored at `location` (e.g. in a new session) and read it by name."""
     create_table(spark, name, schema, location, provider=provider)
-    recover_partitions(spark, name)
+    if provider.lower() in FILE_PROVIDERS:
+        recover_partitions(spark, name)
     return spark.table(name)
 
 

@@ -167,3 +167,13 @@ def test_reports_keep_symbol_text_exactly(spark, tmp_path):
     data = [(2020, 1.5, " X "), (2021, None, "0700"), (None, 2.5, "A,B"), (2020, 10.100000381469727, "^K/V")]
     files.write_reports(summary_rows(spark, data), root)
     assert rows(files.read_reports(spark, root)) == sorted(data, key=str)
+
+
+def test_recommended_settings_fill_only_unset_keys(spark):
+    from marketbars.session import RECOMMENDED, apply_recommended
+
+    applied = apply_recommended(spark)
+    assert set(applied) <= set(RECOMMENDED)
+    assert "spark.sql.session.timeZone" not in applied  # set by the test session itself
+    for key, value in applied.items():
+        assert spark.conf.get(key) == value
