@@ -25,19 +25,21 @@ def stream_path(path: str) -> str:
 
 
 def _files(spark: SparkSession, fmt: str, schema: T.StructType, path: str, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema).format(fmt)
+    # Files may land in sub-folders (e.g. one per day); all of them are read,
+    # and folder names are never turned into columns.
+    reader = spark.readStream.schema(schema).format(fmt).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(stream_path(path))
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The bar-update feed as a stream of Parquet files landing under `path`."""
+    """The bar-update feed as a stream of Parquet files landing anywhere below `path`."""
     return _files(spark, "parquet", BAR_UPDATES, path, max_files_per_trigger)
 
 
 def bars_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Tagged bars (the merged-dataset shape) appended as Parquet files under `path`."""
+    """Tagged bars (the merged-dataset shape) appended as Parquet files anywhere below `path`."""
     return _files(spark, "parquet", TAGGED_BARS, path, max_files_per_trigger)
 
 

@@ -129,3 +129,55 @@ def test_csv_stream_ingest_counts_each_file_once(spark, tmp_path):
     got = sorted((r.stockcode, r.date, r.adjclose) for r in spark.table(prices).collect())
     assert got == [("AAA", "2024-01-02", 1.5), ("AAA", "2024-01-02", 1.5), ("AAA", "2024-01-03", 2.5),
                    ("^KVX", "2024-01-03", 3.5)]
+
+
+def made_up_feed(seed, n=400):
+    """Random feed rows, made up for the test: ties on received_at, redeliveries, nulls, late days."""
+    import datetime as dt
+    import random
+
+    rng = random.Random(seed)
+    base = dt.datetime(2026, 3, 2, 14, 0, tzinfo=dt.timezone.utc)
+    rows = []
+    for uid in range(1, n + 1):
+        day = rng.choice(["2026-03-02", "2026-03-03", "2025-12-31", "2026-02-30"])
+        received = base + dt.timedelta(minutes=rng.randint(0, 30) * 60 * 24 // 30)
+        price = None if rng.random() < 0.1 else float(rng.randint(100, 2000)) / 8
+        volume = rng.choice([None, 5, 2**31 + 7, 1000])
+        rows.append((uid, rng.choice(["QVZ", "^KVX", "0700", "A.B"]), day, price, price, price, price, price,
+                     volume, received))
+    rows += [rows[rng.randrange(len(rows))] for _ in range(n // 5)]
+    rng.shuffle(rows)
+    return rows
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_feed_streams_equal_batch_whatever_the_order(spark, tmp_path, seed):
+    from pyspark.sql import functions as F
+
+    from marketbars.operators import aggregates, feed, transforms
+    from marketbars.schemas import BAR_UPDATES
+
+    rows = made_up_feed(seed)
+    feed_dir = tmp_path / "feed"
+    feed_dir.mkdir()
+    chunks = [rows[i::3] for i in range(3)]
+    prices = unique_name("prices")
+    tables.create_table(spark, prices, PRICE_TABLE, str(tmp_path / "prices"))
+    bars, summary = unique_name("bars"), unique_name("summaries")
+    tables.create_table(spark, bars, CURRENT_BARS, str(tmp_path / "bars"), partition_by=CURRENT_BARS_PARTITIONS)
+    tables.create_table(spark, summary, SUMMARY, str(tmp_path / "summary"))
+    for k, chunk in enumerate(chunks):
+        spark.createDataFrame(chunk, BAR_UPDATES).coalesce(1).write.parquet(str(feed_dir / f"part-{k}"))
+        stream = sources.feed_stream(spark, str(feed_dir))
+        streams.feed_to_prices(stream, prices, str(tmp_path / "ck1")).awaitTermination()
+        stream = sources.feed_stream(spark, str(feed_dir))
+        streams.feed_yearly_avg(stream, bars, summary, str(tmp_path / "ck2")).awaitTermination()
+
+    whole = spark.createDataFrame(rows, BAR_UPDATES)
+    current = transforms.widen_prices(feed.latest_bars(whole))
+    assert sorted(map(tuple, spark.table(prices).collect()), key=str) == sorted(map(tuple, current.collect()), key=str)
+    want = aggregates.yearly_avg_price(current)
+    got = spark.table(summary)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert current.where(F.col("volume").isNull()).count() > 0
