@@ -18,17 +18,23 @@ CSV_OPTIONS = {
 }
 
 
+# A folder of deliveries is read to any depth (e.g. inbox/<drop date>/<SYMBOL>.csv),
+# taking only '.csv' files and never turning folder names into columns.
+DELIVERED_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+
+
 def read_bar_csv(spark: SparkSession, paths: str | Sequence[str], with_symbol: bool = False) -> DataFrame:
     """Read delivered bar files into the seven typed columns, never inferring a schema.
 
     Fields are bound by position: date as text, five FLOAT prices, an INT
     volume.  Missing, empty, non-numeric or out-of-range fields are null;
     extra fields are ignored; empty lines give no row; CR LF endings are fine.
+    `paths` are files, globs or folders (read to any depth, '.csv' files only).
     With `with_symbol`, each row also gets `stockcode`, its file's base name
     without the final '.csv' - one scan for any number of files and symbols.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.schema(RAW_BARS).options(**CSV_OPTIONS).csv(paths)
+    df = spark.read.schema(RAW_BARS).options(**CSV_OPTIONS, **DELIVERED_FILES).csv(paths)
     if with_symbol:
         df = tag_symbol(df, symbol_of_file(F.col("_metadata.file_name")))
     return df
@@ -42,7 +48,7 @@ def read_bar_files_as_lines(spark: SparkSession, paths: str | Sequence[str]) ->
     up to a year of days), which keeps one file per row cheap.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    whole = spark.read.text(paths, wholetext=True).select(
+    whole = spark.read.options(**DELIVERED_FILES).text(paths, wholetext=True).select(
         decoded_path(F.col("_metadata.file_path")).alias("file_name"), "value"
     )
     return whole.select(

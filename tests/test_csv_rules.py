@@ -99,3 +99,14 @@ def test_validated_merge_keeps_good_lines_and_quarantines_bad(spark, tmp_path):
     assert {r.reason for r in bad.collect()} == {"bad_price", "bad_volume", "bad_date", "field_count"}
     assert {r.stockcode for r in bad.collect()} == {"DIRTY"}
     assert good.where("volume IS NULL OR adjclose IS NULL").count() == 0
+
+
+def test_a_folder_is_read_to_any_depth(spark, tmp_path):
+    fixtures.write(tmp_path, fixtures.CLEAN, subdir="inbox/2024-01-02")
+    fixtures.write(tmp_path, fixtures.AWKWARD, subdir="inbox/late/2024-01-05/retry")
+    (tmp_path / "inbox" / "notes.txt").write_text("not a delivery\n")
+    bars = files.read_bar_csv(spark, str(tmp_path / "inbox"), with_symbol=True)
+    assert bars.count() == 8
+    assert {r.stockcode for r in bars.collect()} == {"AAA", "BBB", "B.B", "0700", "^X=Y", "A+B C"}
+    lines = files.read_bar_files_as_lines(spark, str(tmp_path / "inbox"))
+    assert lines.select("file_name").distinct().count() == 7
