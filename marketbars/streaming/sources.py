@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from marketbars.functions.symbols import symbol_of_file
@@ -18,8 +20,10 @@ def stream_path(path: str) -> str:
     matches the same folder or file; a plain path to a single file is
     otherwise refused as a stream base path.
     """
+    authority = re.match(r"^[A-Za-z][\w+.-]*://[^/]*", path)
+    start = authority.end() if authority else 0
     head, _, tail = path.rstrip("/").rpartition("/")
-    if not tail or _GLOB_CHARS & set(tail):
+    if not tail or len(head) < start or _GLOB_CHARS & set(tail):
         return path
     return f"{head}/{{{tail}}}"
 

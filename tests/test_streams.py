@@ -181,3 +181,11 @@ def test_feed_streams_equal_batch_whatever_the_order(spark, tmp_path, seed):
     got = spark.table(summary)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert current.where(F.col("volume").isNull()).count() > 0
+
+
+def test_stream_paths_accept_folders_and_files():
+    assert sources.stream_path("/data/feed/") == "/data/{feed}"
+    assert sources.stream_path("/data/bar_updates.parquet") == "/data/{bar_updates.parquet}"
+    assert sources.stream_path("s3a://bucket/feed") == "s3a://bucket/{feed}"
+    assert sources.stream_path("s3a://bucket") == "s3a://bucket"
+    assert sources.stream_path("/data/day=*") == "/data/day=*"
