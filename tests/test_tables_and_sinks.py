@@ -177,3 +177,18 @@ def test_recommended_settings_fill_only_unset_keys(spark):
     assert "spark.sql.session.timeZone" not in applied  # set by the test session itself
     for key, value in applied.items():
         assert spark.conf.get(key) == value
+
+
+def test_incremental_refresh_touches_only_batch_groups(spark, tmp_path):
+    prices, summary = name(), name()
+    tables.create_table(spark, prices, PRICE_TABLE, str(tmp_path / "p"))
+    tables.append(spark.createDataFrame(BARS, PRICE_TABLE), prices)
+    tables.create_table(spark, summary, SUMMARY, str(tmp_path / "s"))
+    # A deliberately stale mean for an untouched group, and one for the group the batch touches.
+    tables.append(summary_rows(spark, [(2021, 99.0, "B.B"), (2020, 99.0, "0700")]), summary)
+    batch = spark.createDataFrame([("2020-02-03", 1.0, 1.0, 1.0, 1.0, 4.0, 1, "0700")],
+                                  "date string, open float, high float, low float, close float, adjclose float, "
+                                  "volume int, stockcode string")
+    jobs.yearly_avg_incremental(spark, batch, prices, summary)
+    assert rows(spark.table(summary)) == sorted([(2021, 99.0, "B.B"), (2020, 2.1666666666666665, "0700")], key=str)
+    assert spark.table(prices).count() == len(BARS) + 1
