@@ -110,3 +110,12 @@ def test_a_folder_is_read_to_any_depth(spark, tmp_path):
     assert {r.stockcode for r in bars.collect()} == {"AAA", "BBB", "B.B", "0700", "^X=Y", "A+B C"}
     lines = files.read_bar_files_as_lines(spark, str(tmp_path / "inbox"))
     assert lines.select("file_name").distinct().count() == 7
+
+
+def test_one_symbol_from_one_untagged_file(spark, tmp_path):
+    from marketbars.operators.aggregates import symbol_yearly_avg
+
+    root = fixtures.write(tmp_path, {"AAA.csv": fixtures.CLEAN["AAA.csv"]})
+    got = symbol_yearly_avg(files.read_bar_csv(spark, root), "AAA")
+    assert got.columns == ["year", "average_adj_close_price", "stockcode"]
+    assert [tuple(r) for r in got.collect()] == [(2021, 15.0, "AAA"), (2022, 30.5, "AAA")]
