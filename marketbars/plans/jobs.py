@@ -140,7 +140,7 @@ def dedupe_table(spark: SparkSession, table: str) -> None:
     repeated = (
         current.groupBy(*current.columns).count().where(F.col("count") > 1).select(PARTITION_COLUMN).distinct()
     )
-    cleaned = current.join(repeated, PARTITION_COLUMN, "left_semi").distinct()
+    cleaned = current.join(requested_symbols(repeated), PARTITION_COLUMN, "left_semi").distinct()
     tables.replace_partitions(tables.stable(cleaned), table)
 
 
