@@ -26,10 +26,10 @@ def validated_merge_job(spark: SparkSession, lines: DataFrame, out_path: str, qu
     `files.read_bar_files_as_lines`.  Both outputs replace their folders, so a
     rerun gives the same datasets.
     """
-    lines = tables.stable(lines)
-    good, bad = quality.validate_lines(lines)
-    files.write_parquet_overwrite(bad, quarantine_path)
-    files.write_parquet_overwrite(files.parse_bar_lines(good), out_path)
+    with tables.staged(lines) as taken:
+        good, bad = quality.validate_lines(taken)
+        files.write_parquet_overwrite(bad, quarantine_path)
+        files.write_parquet_overwrite(files.parse_bar_lines(good), out_path)
 
 
 def merge_job(spark: SparkSession, csv_paths: str | Sequence[str], out_path: str) -> None:
@@ -84,18 +84,18 @@ def summary_refresh(
     tables.create_table(spark, summary_table, SUMMARY, summary_location, provider=provider)
     # The fresh means are small (symbols x years); staging them once also
     # tells which requested symbols still have price rows.
-    fresh = tables.stable(summaries(spark.table(price_table), symbols))
-    existing = spark.table(summary_table).select(PARTITION_COLUMN).distinct()
-    if symbols is not None:
-        wanted = (
-            requested_symbols(symbols) if isinstance(symbols, DataFrame)
-            else spark.createDataFrame([(s,) for s in symbols if s is not None], "stockcode string")
-        )
-        existing = existing.join(wanted, PARTITION_COLUMN, "left_semi")
-    gone = existing.join(fresh.select(PARTITION_COLUMN), PARTITION_COLUMN, "left_anti")
-    # At most one row per symbol: the names of summary partitions to empty.
-    stale = [r[0] for r in gone.collect()]
-    tables.replace_partitions(fresh, summary_table)
+    with tables.staged(summaries(spark.table(price_table), symbols)) as fresh:
+        existing = spark.table(summary_table).select(PARTITION_COLUMN).distinct()
+        if symbols is not None:
+            wanted = (
+                requested_symbols(symbols) if isinstance(symbols, DataFrame)
+                else spark.createDataFrame([(s,) for s in symbols if s is not None], "stockcode string")
+            )
+            existing = existing.join(wanted, PARTITION_COLUMN, "left_semi")
+        gone = existing.join(fresh.select(PARTITION_COLUMN), PARTITION_COLUMN, "left_anti")
+        # At most one row per symbol: the names of summary partitions to empty.
+        stale = [r[0] for r in gone.collect()]
+        tables.replace_partitions(fresh, summary_table)
     tables.clear_partitions(spark, summary_table, stale)
 
 
@@ -141,7 +141,8 @@ def dedupe_table(spark: SparkSession, table: str) -> None:
         current.groupBy(*current.columns).count().where(F.col("count") > 1).select(PARTITION_COLUMN).distinct()
     )
     cleaned = current.join(requested_symbols(repeated), PARTITION_COLUMN, "left_semi").distinct()
-    tables.replace_partitions(tables.stable(cleaned), table)
+    with tables.staged(cleaned) as rows:
+        tables.replace_partitions(rows, table)
 
 
 def yearly_avg_incremental(spark: SparkSession, batch: DataFrame, price_table: str, summary_table: str) -> None:
@@ -152,15 +153,16 @@ def yearly_avg_incremental(spark: SparkSession, batch: DataFrame, price_table: s
     rows; every other summary row stays.  The result equals a full
     recomputation.
     """
-    batch = tables.stable(batch)
-    tables.append(batch, price_table)
-    touched = batch.select(PARTITION_COLUMN, year_of_date("date").alias("year")).distinct()
-    symbols = requested_symbols(touched)
-    prices = spark.table(price_table).join(symbols, PARTITION_COLUMN, "left_semi")
-    prices = prices.withColumn("_year", year_of_date("date"))
-    on_touched = [prices[PARTITION_COLUMN] == touched[PARTITION_COLUMN], prices["_year"].eqNullSafe(touched["year"])]
-    fresh = yearly_avg_price(prices.join(touched, on_touched, "left_semi").drop("_year"))
-    old = spark.table(summary_table).join(symbols, PARTITION_COLUMN, "left_semi")
-    on_old = [old[PARTITION_COLUMN] == touched[PARTITION_COLUMN], old["year"].eqNullSafe(touched["year"])]
-    kept = old.join(touched, on_old, "left_anti")
-    tables.replace_partitions(tables.stable(kept.unionByName(fresh)), summary_table)
+    with tables.staged(batch) as batch:
+        tables.append(batch, price_table)
+        touched = batch.select(PARTITION_COLUMN, year_of_date("date").alias("year")).distinct()
+        symbols = requested_symbols(touched)
+        prices = spark.table(price_table).join(symbols, PARTITION_COLUMN, "left_semi")
+        prices = prices.withColumn("_year", year_of_date("date"))
+        on_touched = [prices[PARTITION_COLUMN] == touched[PARTITION_COLUMN], prices["_year"].eqNullSafe(touched["year"])]
+        fresh = yearly_avg_price(prices.join(touched, on_touched, "left_semi").drop("_year"))
+        old = spark.table(summary_table).join(symbols, PARTITION_COLUMN, "left_semi")
+        on_old = [old[PARTITION_COLUMN] == touched[PARTITION_COLUMN], old["year"].eqNullSafe(touched["year"])]
+        kept = old.join(touched, on_old, "left_anti")
+        with tables.staged(kept.unionByName(fresh)) as new_rows:
+            tables.replace_partitions(new_rows, summary_table)

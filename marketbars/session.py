@@ -69,3 +69,17 @@ def apply_recommended(spark: SparkSession) -> dict[str, str]:
             spark.conf.set(key, value)
             applied[key] = value
     return applied
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this library made under the shared folder.
+
+    Refuses any other path, so data, arguments and settings are never removed.
+    """
+    root = shared_dir(spark) + "/"
+    rest = path[len(root):]
+    if not path.startswith(root) or not rest or any(part in ("", ".", "..") for part in rest.split("/")):
+        raise ValueError(f"not a scratch folder of this session: {path}")
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(hadoop_path, True)

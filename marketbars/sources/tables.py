@@ -134,39 +134,53 @@ def clear_partitions(spark: SparkSession, table: str, values: Sequence[str]) ->
         spark.catalog.dropTempView(view)
 
 
-def stable(rows: DataFrame) -> DataFrame:
-    """Rows written once to a Parquet copy in the shared checkpoint folder, read back from it.
-
-    This cuts the lineage: needed before overwriting a table the rows were
-    read from, and a retried or resumed step reads the same rows again
-    instead of recomputing them from changed inputs.  Parquet keeps the copy
-    columnar and compressed, unlike an RDD checkpoint.
+@contextlib.contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Within the block, `rows` as a Parquet copy in the shared checkpoint folder.
+
+    The copy cuts the lineage: needed before overwriting a table the rows
+    were read from, and a retried task reads the same rows again instead of
+    recomputing them from changed inputs (or re-running an expensive
+    micro-batch).  Parquet keeps the copy columnar and compressed.  The copy
+    is removed when the block ends, so staging leaves no data behind.
     """
-    from marketbars.session import scratch_path
+    from marketbars.session import remove_scratch, scratch_path
 
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    try:
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        remove_scratch(spark, path)
 
 
-def upsert(batch: DataFrame, table: str, key: Sequence[str] = ("stockcode", "date")) -> DataFrame:
+def upsert(
+    batch: DataFrame, table: str, key: Sequence[str] = ("stockcode", "date"), batch_is_staged: bool = False
+) -> None:
     """Merge a batch by key: its distinct rows replace the table's rows with the same key.
 
     Rows whose key is absent from the batch stay as they are, repeats
     included; a null in the key matches null.  A key must determine the
     partition a row lives in.  Only the partitions the batch touches are read
     and rewritten, so rerunning the same batch changes nothing.  The batch is
-    evaluated once (it may be an expensive micro-batch) and its staged,
-    conformed rows are returned for further use.
+    evaluated once (it may be an expensive micro-batch): it is staged first
+    unless the caller already holds it staged (`batch_is_staged`).
     """
-    spark = batch.sparkSession
-    current = spark.table(table)
-    incoming = stable(conform(batch, current.schema).distinct())
-    kept = unreplaced_rows(current, incoming, key, partition_columns(spark, table))
-    merged = stable(kept.unionByName(incoming))
-    replace_partitions(merged, table)
-    return incoming
+    current = batch.sparkSession.table(table)
+    rows = conform(batch, current.schema).distinct()
+    if batch_is_staged:
+        _merge_into(rows, table, key)
+    else:
+        with staged(rows) as incoming:
+            _merge_into(incoming, table, key)
+
+
+def _merge_into(incoming: DataFrame, table: str, key: Sequence[str]) -> None:
+    spark = incoming.sparkSession
+    kept = unreplaced_rows(spark.table(table), incoming, key, partition_columns(spark, table))
+    with staged(kept.unionByName(incoming)) as merged:
+        replace_partitions(merged, table)
 
 
 def unreplaced_rows(current: DataFrame, incoming: DataFrame, key: Sequence[str], parts: Sequence[str]) -> DataFrame:

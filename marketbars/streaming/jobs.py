@@ -103,13 +103,14 @@ def feed_yearly_avg(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("year", year_of_date("date"))
-        changed = tables.upsert(dated, bars_table, key=("stockcode", "date"))
-        touched = changed.select(PARTITION_COLUMN, "year").distinct()
-        symbols = requested_symbols(touched)
-        bars = batch.sparkSession.table(bars_table).join(symbols, PARTITION_COLUMN, "left_semi")
-        cond = [bars[PARTITION_COLUMN] == touched[PARTITION_COLUMN], bars["year"].eqNullSafe(touched["year"])]
-        fresh = yearly_avg_price(bars.join(touched, cond, "left_semi").drop("year"))
-        tables.upsert(fresh, summary_table, key=("stockcode", "year"))
+        with tables.staged(dated) as changed:
+            tables.upsert(changed, bars_table, key=("stockcode", "date"), batch_is_staged=True)
+            touched = changed.select(PARTITION_COLUMN, "year").distinct()
+            symbols = requested_symbols(touched)
+            bars = batch.sparkSession.table(bars_table).join(symbols, PARTITION_COLUMN, "left_semi")
+            cond = [bars[PARTITION_COLUMN] == touched[PARTITION_COLUMN], bars["year"].eqNullSafe(touched["year"])]
+            fresh = yearly_avg_price(bars.join(touched, cond, "left_semi").drop("year"))
+            tables.upsert(fresh, summary_table, key=("stockcode", "year"))
 
     writer = current.writeStream.outputMode("update").foreachBatch(apply)
     return _start(writer, checkpoint, available_now, processing_time)

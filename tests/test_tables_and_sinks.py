@@ -192,3 +192,21 @@ def test_incremental_refresh_touches_only_batch_groups(spark, tmp_path):
     jobs.yearly_avg_incremental(spark, batch, prices, summary)
     assert rows(spark.table(summary)) == sorted([(2021, 99.0, "B.B"), (2020, 2.1666666666666665, "0700")], key=str)
     assert spark.table(prices).count() == len(BARS) + 1
+
+
+def test_staged_copies_are_removed_and_only_they(spark, tmp_path):
+    from marketbars.session import remove_scratch, shared_dir
+
+    root = shared_dir(spark).replace("file:", "")
+    before = {n for n in os.listdir(root) if n.startswith("stage-")}
+    t = name()
+    tables.create_table(spark, t, PRICE_TABLE, str(tmp_path / "p"))
+    tables.append(spark.createDataFrame(BARS, PRICE_TABLE), t)
+    jobs.ingest_upsert(spark, spark.createDataFrame(BARS[:1], PRICE_TABLE), t)
+    jobs.dedupe_table(spark, t)
+    assert {n for n in os.listdir(root) if n.startswith("stage-")} == before
+    assert spark.table(t).count() == 4
+    with pytest.raises(ValueError):
+        remove_scratch(spark, str(tmp_path))
+    with pytest.raises(ValueError):
+        remove_scratch(spark, shared_dir(spark) + "/../elsewhere")
