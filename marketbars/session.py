@@ -80,6 +80,9 @@ def remove_scratch(spark: SparkSession, path: str) -> None:
     rest = path[len(root):]
     if not path.startswith(root) or not rest or any(part in ("", ".", "..") for part in rest.split("/")):
         raise ValueError(f"not a scratch folder of this session: {path}")
-    sc = spark.sparkContext
-    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    try:
+        sc = spark.sparkContext
+        hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    except Exception as err:  # a leftover copy must not fail a finished step
+        log.warning("could not remove scratch folder %s: %s", path, err)
