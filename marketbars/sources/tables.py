@@ -13,6 +13,7 @@ merges small ones, instead of funnelling each symbol through one task.
 from __future__ import annotations
 
 import contextlib
+import logging
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, types as T
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, types as T
 from marketbars.schemas import PARTITION_COLUMN, ddl
 from marketbars.operators.transforms import conform, requested_symbols
 
+log = logging.getLogger(__name__)
+
 OVERWRITE_MODE_KEY = "spark.sql.sources.partitionOverwriteMode"
 
 # Providers whose partitions are folders that Spark's catalog must discover.
@@ -142,7 +145,9 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     were read from, and a retried task reads the same rows again instead of
     recomputing them from changed inputs (or re-running an expensive
     micro-batch).  Parquet keeps the copy columnar and compressed.  The copy
-    is removed when the block ends, so staging leaves no data behind.
+    is removed when the block succeeds.  When it fails - e.g. a partition
+    replacement stopped half-way - the copy may be the only complete copy of
+    the rows being rewritten, so it is kept and its location logged.
     """
     from marketbars.session import remove_scratch, scratch_path
 
@@ -151,8 +156,10 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     rows.write.parquet(path)
     try:
         yield spark.read.schema(rows.schema).parquet(path)
-    finally:
-        remove_scratch(spark, path)
+    except BaseException:
+        log.warning("step failed; its staged rows are kept at %s", path)
+        raise
+    remove_scratch(spark, path)
 
 
 def upsert(

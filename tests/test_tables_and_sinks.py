@@ -210,3 +210,16 @@ def test_staged_copies_are_removed_and_only_they(spark, tmp_path):
         remove_scratch(spark, str(tmp_path))
     with pytest.raises(ValueError):
         remove_scratch(spark, shared_dir(spark) + "/../elsewhere")
+
+
+def test_staged_copy_is_kept_when_the_step_fails(spark):
+    from marketbars.session import shared_dir
+
+    root = shared_dir(spark).replace("file:", "")
+    before = {n for n in os.listdir(root) if n.startswith("stage-")}
+    with pytest.raises(RuntimeError):
+        with tables.staged(spark.createDataFrame(BARS, PRICE_TABLE)) as rows:
+            assert rows.count() == len(BARS)
+            raise RuntimeError("stopped")
+    kept = {n for n in os.listdir(root) if n.startswith("stage-")} - before
+    assert len(kept) == 1
