@@ -16,7 +16,9 @@ from tests.oracle import assert_same
 
 @pytest.fixture(scope="module")
 def folder(data_root):
-    return os.path.join(data_root, "odd")
+    """The tables with nulls and repeats when present, else the sf0.01 tables."""
+    odd = os.path.join(data_root, "odd")
+    return odd if os.path.isdir(odd) else os.path.join(data_root, "sf0.01")
 
 
 def split(table_path, target, parts, reverse=False):
