@@ -11,11 +11,6 @@ import duckdb
 BAR_TABLES = ("stock_prices", "merged_bars", "bar_updates", "yearly_summaries", "symbol_requests", "bar_lines")
 
 
-def data_dir() -> str:
-    """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR (no default)."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
