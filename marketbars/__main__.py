@@ -5,6 +5,8 @@
     python -m marketbars summary --prices market.prices --symbols AMZN GOOG TSLA \\
                                  --table market.summaries --location tables/summaries [--replace]
     python -m marketbars report  --csv 'inbox/*/*.csv' --out reports
+    python -m marketbars validate --csv inbox/ --out merged --quarantine quarantine
+    python -m marketbars dedupe  --table market.prices --location tables/prices
     python -m marketbars load    --csv 'inbox/*/*.csv' --merged merged --prices market.prices \\
                                  --prices-location tables/prices --symbols AMZN \\
                                  --table market.summaries --location tables/summaries
@@ -27,7 +29,7 @@ from pyspark.sql import SparkSession
 from marketbars.plans import jobs
 from marketbars.schemas import PRICE_TABLE, SUMMARY
 from marketbars.session import apply_recommended
-from marketbars.sources import tables
+from marketbars.sources import files, tables
 from marketbars.streaming import jobs as streams, sources
 
 log = logging.getLogger("marketbars")
@@ -67,6 +69,16 @@ def _parser() -> argparse.ArgumentParser:
             s.add_argument("--csv", nargs="+", required=True)
             s.add_argument("--merged", required=True)
 
+    validate = sub.add_parser("validate", help="delivered CSV files -> quarantine of bad lines + merged good bars")
+    validate.add_argument("--csv", nargs="+", required=True)
+    validate.add_argument("--out", required=True)
+    validate.add_argument("--quarantine", required=True)
+
+    dedupe = sub.add_parser("dedupe", help="remove repeated rows from a table, in place")
+    dedupe.add_argument("--table", required=True)
+    dedupe.add_argument("--location", required=True)
+    dedupe.add_argument("--summary", action="store_true", help="the table holds yearly summaries")
+
     report = sub.add_parser("report", help="delivered CSV files -> per-symbol CSV reports")
     report.add_argument("--csv", nargs="+", required=True)
     report.add_argument("--out", required=True)
@@ -107,6 +119,11 @@ def main(argv: list[str] | None = None) -> None:
             spark, args.csv, args.merged, args.prices, args.prices_location,
             _symbols(spark, args), args.table, args.location,
         )
+    elif args.command == "validate":
+        jobs.validated_merge_job(spark, files.read_bar_files_as_lines(spark, args.csv), args.out, args.quarantine)
+    elif args.command == "dedupe":
+        tables.open_table(spark, args.table, SUMMARY if args.summary else PRICE_TABLE, args.location)
+        jobs.dedupe_table(spark, args.table)
     elif args.command == "report":
         jobs.csv_report_job(spark, args.csv, args.out)
     elif args.command == "feed":

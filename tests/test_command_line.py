@@ -20,3 +20,18 @@ def test_load_and_report_from_the_command_line(spark, tmp_path):
     assert got == fixtures.CLEAN_SUMMARY
     main(["report", "--csv", csv, "--out", str(tmp_path / "reports")])
     assert {tuple(r) for r in files.read_reports(spark, str(tmp_path / "reports")).collect()} == fixtures.CLEAN_SUMMARY
+
+
+def test_validate_and_dedupe_from_the_command_line(spark, tmp_path):
+    root = fixtures.write(tmp_path / "in", {**fixtures.DIRTY, **fixtures.CLEAN})
+    main(["validate", "--csv", str(root), "--out", str(tmp_path / "merged"),
+          "--quarantine", str(tmp_path / "quarantine")])
+    assert files.read_parquet(spark, str(tmp_path / "merged")).count() == 6
+    assert files.read_parquet(spark, str(tmp_path / "quarantine")).count() == 5
+    prices = f"p_{uuid.uuid4().hex[:8]}"
+    main(["load", "--csv", str(root), "--merged", str(tmp_path / "m2"), "--prices", prices,
+          "--prices-location", str(tmp_path / "prices"), "--symbols", "DIRTY",
+          "--table", f"s_{uuid.uuid4().hex[:8]}", "--location", str(tmp_path / "summaries")])
+    assert spark.table(prices).count() == 11
+    main(["dedupe", "--table", prices, "--location", str(tmp_path / "prices")])
+    assert spark.table(prices).count() == 10
