@@ -9,6 +9,10 @@ Every step is a function over Spark DataFrames built from built-in
 expressions, so Catalyst prunes columns, pushes filters into the scans and
 pre-aggregates before each shuffle.  Any number of symbols is handled in one
 pass: the symbol is a grouping key, never a loop.
+
+`python -m marketbars <command>` runs the jobs from the command line (for
+`spark-submit`); `marketbars.plans.queries` holds ready-made queries over a
+folder of bar tables.
 """
 
 __version__ = "0.1.0"

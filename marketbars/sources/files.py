@@ -94,14 +94,7 @@ def write_reports(summary: DataFrame, root: str, partitions: int | None = None)
     one row per symbol and year, so hashing by symbol puts each report in one
     task and one file, sorted within it.
     """
-    rows = summary.select("year", "average_adj_close_price", "stockcode").withColumn(
-        REPORT_PARTITION, F.col("stockcode")
-    )
-    if partitions:
-        rows = rows.repartition(partitions, REPORT_PARTITION)
-    else:
-        rows = rows.repartition(REPORT_PARTITION)
-    rows = rows.sortWithinPartitions(REPORT_PARTITION, F.col("year").asc_nulls_first())
+    rows = report_rows(summary, partitions)
     with dynamic_overwrite(summary.sparkSession):
         (
             rows.write.mode("overwrite")
@@ -115,6 +108,18 @@ def write_reports(summary: DataFrame, root: str, partitions: int | None = None)
         )
 
 
+def report_rows(summary: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Summary rows laid out for the report sink: hashed by symbol, sorted by year within each task.
+
+    No global sort: each symbol's few rows meet in one task and are ordered there.
+    """
+    rows = summary.select("year", "average_adj_close_price", "stockcode").withColumn(
+        REPORT_PARTITION, F.col("stockcode")
+    )
+    rows = rows.repartition(partitions, REPORT_PARTITION) if partitions else rows.repartition(REPORT_PARTITION)
+    return rows.sortWithinPartitions(REPORT_PARTITION, F.col("year").asc_nulls_first())
+
+
 def read_reports(spark: SparkSession, root: str) -> DataFrame:
     """Read every report under `root` back with the summary types."""
     schema = T.StructType(SUMMARY.fields + [T.StructField(REPORT_PARTITION, T.StringType())])

@@ -100,3 +100,11 @@ def test_streaming_aggregates_combine_before_the_shuffle(spark, folder):
     assert "partial_max_by" in feed and "StateStoreSave" in feed
     sums = plan(yearly_sums(sources.bars_stream(spark, f"{folder}/merged_bars.parquet")))
     assert "partial_sum" in sums and "StateStoreSave" in sums
+
+
+def test_reports_sort_within_tasks_only(spark, folder):
+    from marketbars.sources.files import report_rows
+
+    text = plan(report_rows(queries.source(spark, folder, "yearly_summaries")))
+    assert "hashpartitioning(symbol" in text
+    assert "rangepartitioning" not in text
