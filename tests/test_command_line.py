@@ -35,3 +35,16 @@ def test_validate_and_dedupe_from_the_command_line(spark, tmp_path):
     assert spark.table(prices).count() == 11
     main(["dedupe", "--table", prices, "--location", str(tmp_path / "prices")])
     assert spark.table(prices).count() == 10
+
+
+def test_summary_from_a_request_list(spark, tmp_path):
+    root = fixtures.write(tmp_path / "in", fixtures.CLEAN)
+    prices, summaries = f"p_{uuid.uuid4().hex[:8]}", f"s_{uuid.uuid4().hex[:8]}"
+    main(["merge", "--csv", str(root), "--out", str(tmp_path / "merged")])
+    main(["ingest", "--merged", str(tmp_path / "merged"), "--table", prices, "--location", str(tmp_path / "prices")])
+    # Made-up requests: padded and lower-case entries must select nothing.
+    spark.createDataFrame([("BBB",), (" AAA ",), ("aaa",), (None,)], "stockcode string").write.parquet(
+        str(tmp_path / "requests"))
+    main(["summary", "--prices", prices, "--requests", str(tmp_path / "requests"), "--table", summaries,
+          "--location", str(tmp_path / "summaries")])
+    assert {tuple(r) for r in spark.table(summaries).collect()} == {(2021, 10.100000381469727, "BBB")}
