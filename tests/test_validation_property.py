@@ -51,3 +51,17 @@ def test_validation_matches_plain_python(spark, sample):
     got = {r.line_no: r.reason for r in bad.collect()}
     want = {n: expected_reason(line) for _, n, line in rows if line != "" and expected_reason(line)}
     assert got == want
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(lines, min_size=0, max_size=8), min_size=1, max_size=3))
+def test_file_reader_and_line_parser_agree(spark, tmp_path_factory, deliveries):
+    from marketbars.sources import files
+
+    root = tmp_path_factory.mktemp("deliveries")
+    for k, body in enumerate(deliveries):
+        path = root / f"S{k}.csv"
+        path.write_text("\n".join(["Date,Open,High,Low,Close,AdjClose,Volume", *body]) + "\n", newline="")
+    from_files = files.read_bar_csv(spark, str(root), with_symbol=True)
+    from_lines = files.parse_bar_lines(files.read_bar_files_as_lines(spark, str(root)))
+    assert sorted(map(tuple, from_files.collect()), key=str) == sorted(map(tuple, from_lines.collect()), key=str)
