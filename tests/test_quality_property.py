@@ -43,3 +43,52 @@ def test_overlaps_and_conflicts_match_brute_force(spark, table_rows, batch_rows)
         if versions > 1:
             want[key] = (n, versions)
     assert got == want
+
+
+def _feed_rows(draws):
+    import datetime as dt
+
+    base = dt.datetime(2026, 3, 2, 23, 30, tzinfo=dt.timezone.utc)
+    rows = []
+    for uid, (sym, day, minutes, price) in enumerate(draws, start=1):
+        rows.append((uid, sym, day, price, price, price, price, price, 5, base + dt.timedelta(minutes=minutes)))
+    return rows
+
+
+update = st.tuples(
+    st.sampled_from(["QVZ", "^KVX"]), st.sampled_from(["2026-03-02", "2026-03-01", "2026-02-30"]),
+    st.sampled_from([0, 0, 15, 45, 60 * 30]), st.sampled_from([None, 1.5, 3.0]),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(update, min_size=1, max_size=20), st.lists(st.integers(0, 19), max_size=6))
+def test_feed_operators_match_brute_force(spark, draws, repeats):
+    import datetime as dt
+
+    from marketbars.operators.feed import late_updates, latest_bars
+    from marketbars.schemas import BAR_UPDATES
+
+    rows = _feed_rows(draws)
+    rows += [rows[i] for i in repeats if i < len(rows)]
+    df = spark.createDataFrame(rows, BAR_UPDATES)
+
+    got = {(r.stockcode, r.date): r.update_id for r in latest_bars(df).collect()}
+    want = {}
+    for r in rows:
+        key = (r[1], r[2])
+        if key not in want or (r[9], r[0]) > (want[key][9], want[key][0]):
+            want[key] = r
+    assert got == {k: v[0] for k, v in want.items()}
+
+    got = {r.update_id: r.days_late for r in late_updates(df).collect()}
+    want = {}
+    for r in rows:
+        try:
+            day = dt.date.fromisoformat(r[2])
+        except ValueError:
+            continue
+        late = (r[9].astimezone(dt.timezone.utc).date() - day).days
+        if late >= 1:
+            want[r[0]] = late
+    assert got == want
