@@ -191,3 +191,21 @@ def test_stream_paths_accept_folders_and_files():
     assert sources.stream_path("s3a://bucket/feed") == "s3a://bucket/{feed}"
     assert sources.stream_path("s3a://bucket") == "s3a://bucket"
     assert sources.stream_path("/data/day=*") == "/data/day=*"
+
+
+def test_feed_dedupe_replayed_batch_adds_nothing(spark, folder, tmp_path):
+    feed_dir = str(tmp_path / "feed")
+    paths = split(os.path.join(folder, "bar_updates.parquet"), feed_dir, 2)
+    land(paths, 2, feed_dir)
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "ck")
+    streams.feed_dedupe(sources.feed_stream(spark, feed_dir, 1), sink, checkpoint).awaitTermination()
+    first = files.read_parquet(spark, sink).count()
+    last = max(int(n) for n in os.listdir(os.path.join(checkpoint, "commits")) if n.isdigit())
+    for leftover in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(checkpoint, "commits", leftover)):
+            os.remove(os.path.join(checkpoint, "commits", leftover))
+    streams.feed_dedupe(sources.feed_stream(spark, feed_dir, 1), sink, checkpoint).awaitTermination()
+    assert files.read_parquet(spark, sink).count() == first
+    assert_same(files.read_parquet(spark, sink).select(
+        "stockcode", "date", "open", "high", "low", "close", "adjclose", "volume", "received_at", "update_id"
+    ), folder, sql.DISTINCT_UPDATES)
