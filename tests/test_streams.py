@@ -209,3 +209,18 @@ def test_feed_dedupe_replayed_batch_adds_nothing(spark, folder, tmp_path):
     assert_same(files.read_parquet(spark, sink).select(
         "stockcode", "date", "open", "high", "low", "close", "adjclose", "volume", "received_at", "update_id"
     ), folder, sql.DISTINCT_UPDATES)
+
+
+def test_feed_to_prices_replayed_batch_changes_nothing(spark, folder, tmp_path):
+    feed_dir = str(tmp_path / "feed")
+    paths = split(os.path.join(folder, "bar_updates.parquet"), feed_dir, 2)
+    land(paths, 2, feed_dir)
+    prices = queries.load_table(spark, queries.source(spark, folder, "stock_prices"), "prices")
+    checkpoint = str(tmp_path / "ck")
+    streams.feed_to_prices(sources.feed_stream(spark, feed_dir, 1), prices, checkpoint).awaitTermination()
+    last = max(int(n) for n in os.listdir(os.path.join(checkpoint, "commits")) if n.isdigit())
+    for leftover in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(checkpoint, "commits", leftover)):
+            os.remove(os.path.join(checkpoint, "commits", leftover))
+    streams.feed_to_prices(sources.feed_stream(spark, feed_dir, 1), prices, checkpoint).awaitTermination()
+    assert_same(spark.table(prices), folder, sql.PRICES_WITH_FEED_APPLIED)
