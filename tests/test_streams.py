@@ -224,3 +224,19 @@ def test_feed_to_prices_replayed_batch_changes_nothing(spark, folder, tmp_path):
             os.remove(os.path.join(checkpoint, "commits", leftover))
     streams.feed_to_prices(sources.feed_stream(spark, feed_dir, 1), prices, checkpoint).awaitTermination()
     assert_same(spark.table(prices), folder, sql.PRICES_WITH_FEED_APPLIED)
+
+
+def test_stream_yearly_avg_replayed_batch_does_not_double_count(spark, folder, tmp_path):
+    bars_dir = str(tmp_path / "bars")
+    paths = split(os.path.join(folder, "merged_bars.parquet"), bars_dir, 2)
+    land(paths, 2, bars_dir)
+    summary = unique_name("summaries")
+    tables.create_table(spark, summary, SUMMARY, str(tmp_path / "summary"))
+    checkpoint = str(tmp_path / "ck")
+    streams.stream_yearly_avg(sources.bars_stream(spark, bars_dir, 1), summary, checkpoint).awaitTermination()
+    last = max(int(n) for n in os.listdir(os.path.join(checkpoint, "commits")) if n.isdigit())
+    for leftover in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(checkpoint, "commits", leftover)):
+            os.remove(os.path.join(checkpoint, "commits", leftover))
+    streams.stream_yearly_avg(sources.bars_stream(spark, bars_dir, 1), summary, checkpoint).awaitTermination()
+    assert_same(spark.table(summary), folder, sql.MEANS_OF_MERGED_BY_SYMBOL)
