@@ -240,3 +240,20 @@ def test_stream_yearly_avg_replayed_batch_does_not_double_count(spark, folder, t
             os.remove(os.path.join(checkpoint, "commits", leftover))
     streams.stream_yearly_avg(sources.bars_stream(spark, bars_dir, 1), summary, checkpoint).awaitTermination()
     assert_same(spark.table(summary), folder, sql.MEANS_OF_MERGED_BY_SYMBOL)
+
+
+def test_feed_yearly_avg_replayed_batch_changes_nothing(spark, folder, tmp_path):
+    feed_dir = str(tmp_path / "feed")
+    paths = split(os.path.join(folder, "bar_updates.parquet"), feed_dir, 2)
+    land(paths, 2, feed_dir)
+    bars, summary = unique_name("bars"), unique_name("summaries")
+    tables.create_table(spark, bars, CURRENT_BARS, str(tmp_path / "bars"), partition_by=CURRENT_BARS_PARTITIONS)
+    tables.create_table(spark, summary, SUMMARY, str(tmp_path / "summary"))
+    checkpoint = str(tmp_path / "ck")
+    streams.feed_yearly_avg(sources.feed_stream(spark, feed_dir, 1), bars, summary, checkpoint).awaitTermination()
+    last = max(int(n) for n in os.listdir(os.path.join(checkpoint, "commits")) if n.isdigit())
+    for leftover in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(checkpoint, "commits", leftover)):
+            os.remove(os.path.join(checkpoint, "commits", leftover))
+    streams.feed_yearly_avg(sources.feed_stream(spark, feed_dir, 1), bars, summary, checkpoint).awaitTermination()
+    assert_same(spark.table(summary), folder, sql.MEANS_OF_CURRENT_BARS)
