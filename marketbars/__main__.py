@@ -89,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--prices-location", required=True)
     feed.add_argument("--checkpoint", required=True)
     feed.add_argument("--every", help="processing-time trigger, e.g. '1 minute'; default: catch up and stop")
+    feed.add_argument("--max-files", type=int, help="at most this many new feed files per micro-batch")
     return p
 
 
@@ -128,7 +129,7 @@ def main(argv: list[str] | None = None) -> None:
         jobs.csv_report_job(spark, args.csv, args.out)
     elif args.command == "feed":
         tables.open_table(spark, args.prices, PRICE_TABLE, args.prices_location)
-        updates = sources.feed_stream(spark, args.feed)
+        updates = sources.feed_stream(spark, args.feed, args.max_files)
         query = streams.feed_to_prices(updates, args.prices, args.checkpoint, processing_time=args.every)
         query.awaitTermination()
     log.info("%s finished in %.2f s", args.command, time.perf_counter() - start)
