@@ -48,3 +48,20 @@ def test_summary_from_a_request_list(spark, tmp_path):
     main(["summary", "--prices", prices, "--requests", str(tmp_path / "requests"), "--table", summaries,
           "--location", str(tmp_path / "summaries")])
     assert {tuple(r) for r in spark.table(summaries).collect()} == {(2021, 10.100000381469727, "BBB")}
+
+
+def test_feed_command_upserts_the_latest_bars(spark, tmp_path):
+    import datetime as dt
+
+    from marketbars.schemas import BAR_UPDATES
+
+    at = dt.datetime(2024, 1, 2, 15, 0, tzinfo=dt.timezone.utc)
+    # Made-up feed: a later update supersedes an earlier one; a repeated delivery changes nothing.
+    first = [(1, "AAA", "2024-01-02", 1.0, 1.0, 1.0, 1.0, 1.0, 10, at)]
+    later = [(2, "AAA", "2024-01-02", 2.0, 2.0, 2.0, 2.0, 2.0, 20, at + dt.timedelta(minutes=5)), first[0]]
+    for k, rows in enumerate([first, later]):
+        spark.createDataFrame(rows, BAR_UPDATES).coalesce(1).write.parquet(str(tmp_path / "feed" / f"drop-{k}"))
+    prices = f"p_{uuid.uuid4().hex[:8]}"
+    main(["feed", "--feed", str(tmp_path / "feed"), "--prices", prices, "--prices-location", str(tmp_path / "prices"),
+          "--checkpoint", str(tmp_path / "ck"), "--max-files", "1"])
+    assert [tuple(r) for r in spark.table(prices).collect()] == [("2024-01-02", 2.0, 2.0, 2.0, 2.0, 2.0, 20, "AAA")]
