@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, Window as W
 
@@ -29,7 +28,7 @@ from marketbars.llm.words import mixed, shingle_sets
 
 SIMILAR = 75  # per cent of the union that two linked sets share
 PREFIX, PREFIX_SHARED = 40, 15  # per cent of a set; follow from SIMILAR as said above
-POSTINGS_A_PACK = 1 << 21
+POSTINGS_A_PACK = 1 << 20
 TEXTS_A_CELL = 64
 PROBE_COST = 0.01  # of looking up a long list against merging it
 
@@ -184,10 +183,10 @@ def _candidates(df: DataFrame, id: str, text: str, sets: DataFrame) -> DataFrame
 
         yield from _packed(rows(), slices)
 
-    @F.pandas_udf("sig long, shingles array<long>")
-    def described(texts: pd.Series) -> pd.DataFrame:
-        found = list(shingle_sets(pa.array(texts, pa.large_string())))
-        return pd.DataFrame({"sig": np.array([signature(s) for s in found], np.int64), "shingles": found})
+    @F.arrow_udf("sig long, shingles array<long>")
+    def described(texts: pa.Array) -> pa.Array:
+        found = list(shingle_sets(texts))
+        return pa.StructArray.from_arrays([pa.array([signature(s) for s in found], pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["sig", "shingles"])
 
     some = _shared_counts(df.select(whole_text(text)).mapInArrow(prefixes, PACK)).where(100 * F.col("shared") >= PREFIX_SHARED * F.col("n"))
     one_each = kept(sets.join(some.select("sig"), "sig").groupBy("sig").agg(F.min("row_hash").alias("row_hash")))
@@ -269,10 +268,10 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", cell_s
     The result is exact but for collisions of 64-bit hashes.
     """
 
-    @F.pandas_udf("n long, sig long")
-    def measured(texts: pd.Series) -> pd.DataFrame:
-        found = [(len(s), signature(s)) for s in shingle_sets(pa.array(texts, pa.large_string()))]
-        return pd.DataFrame(found, columns=["n", "sig"], dtype=np.int64)
+    @F.arrow_udf("n long, sig long")
+    def measured(texts: pa.Array) -> pa.Array:
+        found = np.array([(len(s), signature(s)) for s in shingle_sets(texts)], np.int64).reshape(-1, 2)
+        return pa.StructArray.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["n", "sig"])
 
     sets = kept(df.select(F.col(id).alias("id"), F.xxhash64(id).alias("row_hash"), measured(whole_text(text)).alias("d")).select("id", "row_hash", "d.*"))
     groups = components(_links(_blocks(_candidates(df, id, text, sets.where("n > 0"))), cell_size)).toDF("sig", "group")

@@ -14,17 +14,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from marketbars.llm.frames import whole_text
-from marketbars.llm.words import LETTERS_AND_DIGITS, word_hashes
+from marketbars.llm.words import LETTERS_AND_DIGITS, by_size, word_hashes
 
 SLOTS = 1 << 18  # words are counted by hash, so the model has a fixed size
 DRIFT = 0.02  # what an ordinary word takes off a segment
 MARGIN = 2.5  # standard deviations taken off a word's log-odds
 MOST_LABELLED = 20_000
+PASSAGES = "array<struct<first_word:int,end_word:int,score:double>>"
 
 
 def word_scores(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
@@ -120,9 +120,11 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id: str = "doc_id",
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros((2, SLOTS), np.int64)
         for batch in batches:
-            slots, at = _slots(batch.column(0))
-            for y, lo, hi in zip(batch.column(1).to_pylist(), at[:-1].tolist(), at[1:].tolist()):
-                n[int(y > 0)][np.unique(slots[lo:hi])] += 1
+            labels = iter(batch.column(1).to_pylist())
+            for part in by_size(batch.column(0)):
+                slots, at = _slots(part)
+                for lo, hi in zip(at[:-1].tolist(), at[1:].tolist()):
+                    n[int(next(labels) > 0)][np.unique(slots[lo:hi])] += 1
         used = np.flatnonzero(n.any(axis=0))
         yield pa.RecordBatch.from_pydict({"slot": used, "clean": n[0][used], "toxic": n[1][used]})
 
@@ -154,17 +156,22 @@ def find_passages(df: DataFrame, model: ToxicityModel, text: str = "text") -> Da
     """
     held = df.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("n_words int, passages array<struct<first_word:int,end_word:int,score:double>>, toxicity double")
-    def scanned(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf(f"n_words int, passages {PASSAGES}, toxicity double")
+    def scanned(texts: pa.Array) -> pa.Array:
         m = held.value
-        slots, at = _slots(pa.array(texts, pa.large_string()))
-        scores = m.scores[slots]
-        some = np.concatenate([[0], np.cumsum(scores > 0)])
-        found = [segments(scores[lo:hi]) if some[hi] > some[lo] else [] for lo, hi in zip(at[:-1].tolist(), at[1:].tolist())]
-        n = np.diff(at)
-        evidence = np.array([m.evidence(f, k) for f, k in zip(found, n)], float)
-        rows = [[{"first_word": b, "end_word": e, "score": s} for b, e, s in f] for f in found]
-        return pd.DataFrame({"n_words": n.astype(np.int32), "passages": rows, "toxicity": m.score(evidence)})
+        n_words, passages, evidence = [], [], []
+        for part in by_size(texts):
+            slots, at = _slots(part)
+            scores = m.scores[slots]
+            some = np.concatenate([[0], np.cumsum(scores > 0)])
+            for lo, hi in zip(at[:-1].tolist(), at[1:].tolist()):
+                found = segments(scores[lo:hi]) if some[hi] > some[lo] else []
+                n_words.append(hi - lo)
+                evidence.append(m.evidence(found, hi - lo))
+                passages.append([{"first_word": b, "end_word": e, "score": s} for b, e, s in found])
+        kind = pa.list_(pa.struct([("first_word", pa.int32()), ("end_word", pa.int32()), ("score", pa.float64())]))
+        columns = [pa.array(n_words, pa.int32()), pa.array(passages, kind), pa.array(m.score(np.array(evidence, float)))]
+        return pa.StructArray.from_arrays(columns, ["n_words", "passages", "toxicity"])
 
     made = ("n_words", "passages", "toxicity")
     return df.drop(*made).withColumn("_said", scanned(whole_text(text))).select("*", *[F.col(f"_said.{c}") for c in made]).drop("_said")

@@ -64,6 +64,18 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
+def by_size(column: pa.Array | pa.ChunkedArray, most: int = 2 * PIECE_BYTES) -> Iterator[pa.Array]:
+    """The column in slices of about `most` bytes of text, or of one longer text."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    lo = 0
+    while lo < len(column):
+        hi = max(lo + 1, int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + most, "right")))
+        yield column.slice(lo, hi - lo)
+        lo = hi
+
+
 def _words_of_piece(data: np.ndarray, breaks: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(hash, first byte) of each word in `data`; no word goes across a break."""
     codes = table[data]
@@ -111,6 +123,11 @@ def shingle_sets(column: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
 
     Fewer than five words make one shingle of them all; no word makes none.
     """
+    for part in by_size(column):
+        yield from _shingle_sets(part)
+
+
+def _shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     words, at = word_hashes(column)
     runs = np.zeros(0, np.uint64)
     if len(words) >= SHINGLE_WORDS:
