@@ -28,7 +28,7 @@ from marketbars.llm.words import mixed, shingle_sets
 
 SIMILAR = 75  # per cent of the union that two linked sets share
 PREFIX, PREFIX_SHARED = 40, 15  # per cent of a set; follow from SIMILAR as said above
-POSTINGS_A_PACK = 1 << 20
+POSTINGS_A_PACK = 1 << 19
 TEXTS_A_CELL = 64
 PROBE_COST = 0.01  # of looking up a long list against merging it
 
@@ -172,7 +172,7 @@ def _candidates(df: DataFrame, id: str, text: str, sets: DataFrame) -> DataFrame
     slices = 4 * shuffle_partitions(df)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _packed(((signature(s), len(s), s[: -(-PREFIX * len(s) // 100)]) for b in batches for s in shingle_sets(b.column(0))), slices)
+        yield from _packed(((signature(s), len(s), s[: -(-PREFIX * len(s) // 100)].copy()) for b in batches for s in shingle_sets(b.column(0))), slices)
 
     def wholes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 21  # numpy's temporary arrays take about 40 bytes for each of these
+PIECE_BYTES = 1 << 19  # numpy's temporary arrays take about 40 bytes for each of these
 SHINGLE_WORDS = 5
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 _rng = np.random.default_rng(20240501)
