@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, Window as W
 
-from marketbars.llm.bloom import may_be_in
+from marketbars.llm.bloom import filter_of
 from marketbars.llm.components import components
 from marketbars.llm.frames import kept, shuffle_partitions, whole_text
 from marketbars.llm.words import mixed, shingle_sets
@@ -183,16 +183,18 @@ def _candidates(df: DataFrame, id: str, text: str, sets: DataFrame) -> DataFrame
 
         yield from _packed(rows(), slices)
 
-    @F.arrow_udf("sig long, shingles array<long>")
-    def described(texts: pa.Array) -> pa.Array:
-        found = list(shingle_sets(texts))
-        return pa.StructArray.from_arrays([pa.array([signature(s) for s in found], pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["sig", "shingles"])
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            b = b.filter(pa.array(wanted.value.may_have(b.column(0).to_numpy())))
+            found = list(shingle_sets(b.column(1)))
+            sigs = pa.array([signature(s) for s in found], pa.int64())
+            yield pa.RecordBatch.from_arrays([b.column(0), sigs, pa.array(found, pa.list_(pa.int64()))], names=["row_hash", "sig", "shingles"])
 
     some = _shared_counts(df.select(whole_text(text)).mapInArrow(prefixes, PACK)).where(100 * F.col("shared") >= PREFIX_SHARED * F.col("n"))
     one_each = kept(sets.join(some.select("sig"), "sig").groupBy("sig").agg(F.min("row_hash").alias("row_hash")))
-    wanted = may_be_in(one_each, "row_hash")
-    texts = df.select(F.xxhash64(id).alias("row_hash"), whole_text(text).alias("text")).where(wanted("row_hash"))
-    full = texts.select("row_hash", described("text").alias("d")).select("row_hash", "d.*").join(one_each, ["sig", "row_hash"], "left_semi")
+    wanted = df.sparkSession.sparkContext.broadcast(filter_of(one_each, "row_hash"))
+    texts = df.select(F.xxhash64(id).alias("row_hash"), whole_text(text).alias("text")).mapInArrow(described, "row_hash long, sig long, shingles array<long>")
+    full = texts.join(one_each.withColumnRenamed("row_hash", "chosen"), "sig").where("row_hash = chosen")
     full = kept(full.dropDuplicates(["sig"]).select("sig", "shingles"))
     again = _shared_counts(full.mapInArrow(wholes, PACK)).where(100 * F.col("shared") >= SIMILAR * F.col("n"))
     return kept(full.join(again.select("sig", "n", "popularity"), "sig"))
