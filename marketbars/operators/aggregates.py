@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from marketbars.functions.dates import year_of_date
-from marketbars.operators.transforms import project_year_price, rename_column, tag_symbol
 
 MEAN_COLUMN = "average_adj_close_price"
 
@@ -66,16 +65,3 @@ def sort_by_year(summary: DataFrame) -> DataFrame:
     """Order summary rows by symbol, then year ascending with the null year first."""
     keys = [F.col("stockcode").asc_nulls_first()] if "stockcode" in summary.columns else []
     return summary.orderBy(*keys, F.col("year").asc_nulls_first())
-
-
-def symbol_yearly_avg(bars: DataFrame, symbol: str) -> DataFrame:
-    """One symbol's yearly means from its bars, which need not carry a symbol column.
-
-    For a single delivered file read without tagging: (year,
-    average_adj_close_price, stockcode) ordered by year, null year first,
-    with `symbol` as a trailing column.  Over many symbols, tag the bars and
-    use `yearly_avg_price` instead - one pass for all of them.
-    """
-    means = project_year_price(bars).groupBy("year").agg(F.avg("adjclose"))
-    means = rename_column(means, "avg(adjclose)", MEAN_COLUMN)
-    return tag_symbol(sort_by_year(means), symbol)

@@ -26,7 +26,7 @@ def validated_merge_job(spark: SparkSession, lines: DataFrame, out_path: str, qu
     `files.read_bar_files_as_lines`.  Both outputs replace their folders, so a
     rerun gives the same datasets.
     """
-    with tables.staged(lines) as taken:
+    with tables.staged(lines) as (taken, _):
         good, bad = quality.validate_lines(taken)
         files.write_parquet_overwrite(bad, quarantine_path)
         files.write_parquet_overwrite(files.parse_bar_lines(good), out_path)
@@ -82,9 +82,10 @@ def summary_refresh(
     every symbol counts as requested.
     """
     tables.create_table(spark, summary_table, SUMMARY, summary_location, provider=provider)
+    tables.finish_rewrite(spark, summary_table)
     # The fresh means are small (symbols x years); staging them once also
     # tells which requested symbols still have price rows.
-    with tables.staged(summaries(spark.table(price_table), symbols)) as fresh:
+    with tables.staged(summaries(spark.table(price_table), symbols)) as (fresh, _):
         existing = spark.table(summary_table).select(PARTITION_COLUMN).distinct()
         if symbols is not None:
             wanted = (
@@ -136,13 +137,13 @@ def ingest_upsert(spark: SparkSession, batch: DataFrame, price_table: str) -> No
 
 def dedupe_table(spark: SparkSession, table: str) -> None:
     """Rewrite, in place, only the partitions of `table` that hold repeated rows, each row once."""
+    tables.finish_rewrite(spark, table)
     current = spark.table(table)
     repeated = (
         current.groupBy(*current.columns).count().where(F.col("count") > 1).select(PARTITION_COLUMN).distinct()
     )
     cleaned = current.join(requested_symbols(repeated), PARTITION_COLUMN, "left_semi").distinct()
-    with tables.staged(cleaned) as rows:
-        tables.replace_partitions(rows, table)
+    tables.rewrite_partitions(cleaned, table)
 
 
 def yearly_avg_incremental(spark: SparkSession, batch: DataFrame, price_table: str, summary_table: str) -> None:
@@ -153,7 +154,8 @@ def yearly_avg_incremental(spark: SparkSession, batch: DataFrame, price_table: s
     rows; every other summary row stays.  The result equals a full
     recomputation.
     """
-    with tables.staged(batch) as batch:
+    tables.finish_rewrite(spark, summary_table)
+    with tables.staged(batch) as (batch, _):
         tables.append(batch, price_table)
         touched = batch.select(PARTITION_COLUMN, year_of_date("date").alias("year")).distinct()
         symbols = requested_symbols(touched)
@@ -164,5 +166,4 @@ def yearly_avg_incremental(spark: SparkSession, batch: DataFrame, price_table: s
         old = spark.table(summary_table).join(symbols, PARTITION_COLUMN, "left_semi")
         on_old = [old[PARTITION_COLUMN] == touched[PARTITION_COLUMN], old["year"].eqNullSafe(touched["year"])]
         kept = old.join(touched, on_old, "left_anti")
-        with tables.staged(kept.unionByName(fresh)) as new_rows:
-            tables.replace_partitions(new_rows, summary_table)
+        tables.rewrite_partitions(kept.unionByName(fresh), summary_table)

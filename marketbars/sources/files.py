@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from marketbars.functions.symbols import decoded_path, symbol_of_file, symbol_of_path
-from marketbars.operators.transforms import tag_symbol
 from marketbars.schemas import RAW_BARS, SUMMARY, ddl
 from marketbars.sources.tables import dynamic_overwrite
 
@@ -23,6 +22,28 @@ CSV_OPTIONS = {
 DELIVERED_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 
+# Every field is read as text first, because Spark's own number parsing also takes
+# 'NaN', 'Infinity', '1.5f' and hexadecimal forms.
+TEXT_BARS = T.StructType([T.StructField(f.name, T.StringType()) for f in RAW_BARS.fields])
+DECIMAL_NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
+WHOLE_NUMBER = r"^[+-]?\d+$"
+
+
+def typed_fields(prefix: str = "") -> list[Column]:
+    """The bar columns from their text: fields that are not numbers, or out of range, become null."""
+
+    def typed(field: T.StructField) -> Column:
+        text = F.col(prefix + field.name)
+        if isinstance(field.dataType, T.StringType):
+            return text.alias(field.name)
+        if isinstance(field.dataType, T.IntegerType):
+            return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("int")).alias(field.name)
+        number = F.when(text.rlike(DECIMAL_NUMBER), F.trim(text).try_cast(field.dataType))
+        return F.when(F.abs(number) < float("inf"), number).alias(field.name)
+
+    return [typed(f) for f in RAW_BARS.fields]
+
+
 def read_bar_csv(spark: SparkSession, paths: str | Sequence[str], with_symbol: bool = False) -> DataFrame:
     """Read delivered bar files into the seven typed columns, never inferring a schema.
 
@@ -34,10 +55,9 @@ def read_bar_csv(spark: SparkSession, paths: str | Sequence[str], with_symbol: b
     without the final '.csv' - one scan for any number of files and symbols.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.schema(RAW_BARS).options(**CSV_OPTIONS, **DELIVERED_FILES).csv(paths)
-    if with_symbol:
-        df = tag_symbol(df, symbol_of_file(F.col("_metadata.file_name")))
-    return df
+    df = spark.read.schema(TEXT_BARS).options(**CSV_OPTIONS, **DELIVERED_FILES).csv(paths)
+    symbol = [symbol_of_file(F.col("_metadata.file_name")).alias("stockcode")] if with_symbol else []
+    return df.select(*typed_fields(), *symbol)
 
 
 def read_bar_files_as_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -64,11 +84,11 @@ def parse_bar_lines(lines: DataFrame) -> DataFrame:
     position, bad fields are null.
     """
     text = F.regexp_replace("line", r"\r$", "")
-    parsed = F.from_csv(text, F.lit(ddl(RAW_BARS)), {"mode": "PERMISSIVE"})
+    parsed = F.from_csv(text, F.lit(ddl(TEXT_BARS)), {"mode": "PERMISSIVE"})
     return (
         lines.where((F.col("line_no") != 1) & (text != ""))
         .select(parsed.alias("bar"), symbol_of_path("file_name").alias("stockcode"))
-        .select("bar.*", "stockcode")
+        .select(*typed_fields("bar."), "stockcode")
     )
 
 

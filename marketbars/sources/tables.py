@@ -16,7 +16,7 @@ import contextlib
 import logging
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from marketbars.schemas import PARTITION_COLUMN, ddl
 from marketbars.operators.transforms import conform, requested_symbols
@@ -29,8 +29,17 @@ OVERWRITE_MODE_KEY = "spark.sql.sources.partitionOverwriteMode"
 FILE_PROVIDERS = ("parquet", "orc", "csv", "json", "avro", "text")
 
 
+# Beside a table's partitions while some of them are being replaced: where the new rows are
+# staged.  Readers skip the name, as they do every name that starts with an underscore.
+PENDING_REWRITE = "_pending_rewrite"
+
+# Casts that keep every value.
+EXACT_WIDENING = {("float", "double"), ("tinyint", "smallint"), ("tinyint", "int"), ("tinyint", "bigint"), ("smallint", "int"),
+                  ("smallint", "bigint"), ("int", "bigint"), ("smallint", "double"), ("int", "double")}
+
+
 class SchemaMismatch(ValueError):
-    """An existing table's columns differ from the ones a job expects."""
+    """A table's or a batch's columns differ from the ones a job expects."""
 
 
 @contextlib.contextmanager
@@ -63,16 +72,19 @@ def create_table(
     """Create a table partitioned by `partition_by` (one column or several) unless it exists.
 
     Creating again keeps the rows.  An existing table whose columns (names,
-    order or types) differ from `schema` raises `SchemaMismatch`, because
-    appending to it would silently misplace or drop data.
+    order or types) or partitioning differ raises `SchemaMismatch`, because
+    writing to it would silently misplace or drop data.
     """
+    wanted = [partition_by] if isinstance(partition_by, str) else list(partition_by)
     if spark.catalog.tableExists(name):
         existing = spark.table(name).schema
         if not _same_columns(existing, schema):
             raise SchemaMismatch(f"table {name} has columns {existing.simpleString()}, expected {schema.simpleString()}")
+        if (parts := partition_columns(spark, name)) != wanted:
+            raise SchemaMismatch(f"table {name} is partitioned by {parts}, expected {wanted}")
         return
     location = location.replace("'", "\\'")
-    parts = ", ".join([partition_by] if isinstance(partition_by, str) else partition_by)
+    parts = ", ".join(wanted)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING {provider} "
         f"PARTITIONED BY ({parts}) LOCATION '{location}'"
@@ -112,17 +124,80 @@ def _prepare(rows: DataFrame, table: str) -> DataFrame:
 
 
 def append(rows: DataFrame, table: str) -> None:
-    """Append rows, matched by column name and cast to the table's types; nothing is deduplicated."""
-    _prepare(rows, table).write.insertInto(table, overwrite=False)
+    """Append rows, matched by column name; nothing is deduplicated.
+
+    Types may only widen.  Any other type, a column the table lacks or an empty
+    symbol raises an error, so that no value is lost or changed on the way.
+    """
+    finish_rewrite(rows.sparkSession, table)
+    _prepare(_checked(rows, table), table).write.insertInto(table, overwrite=False)
+
+
+def _checked(rows: DataFrame, table: str) -> DataFrame:
+    """`rows`, unless they do not fit the table exactly; an empty symbol fails the job that reads it."""
+    target = {f.name.lower(): f.dataType.simpleString() for f in rows.sparkSession.table(table).schema.fields}
+    for name, kind in rows.dtypes:
+        into = target.get(name.lower())
+        if into is None:
+            raise SchemaMismatch(f"table {table} has no column {name}")
+        if kind != into and (kind, into) not in EXACT_WIDENING and kind != "void":
+            raise SchemaMismatch(f"column {name} is {kind}, which does not fit {table}'s {into} exactly")
+    symbol = F.col(PARTITION_COLUMN)
+    return rows.withColumn(PARTITION_COLUMN, F.when(symbol == "", F.raise_error(F.lit(f"an empty {PARTITION_COLUMN} cannot be stored"))).otherwise(symbol))
 
 
 def replace_partitions(rows: DataFrame, table: str) -> None:
-    """Replace the partitions that `rows` holds; partitions it does not hold are untouched."""
+    """Replace the partitions that `rows` holds; partitions it does not hold are untouched.
+
+    A stop half-way can leave a partition without its rows, so `rows` must be
+    there to be written again.  Use `rewrite_partitions` for rows that come from
+    the table itself.
+    """
     spark = rows.sparkSession
+    if not partition_columns(spark, table):
+        raise SchemaMismatch(f"table {table} has no partitions; an overwrite would replace all of it")
     with dynamic_overwrite(spark):
         _prepare(rows, table).write.insertInto(table, overwrite=True)
 
 
+def _pending(spark: SparkSession, table: str):
+    """(file system, path) of the table's record of an unfinished rewrite."""
+    about = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{about['Location'].rstrip('/')}/{PENDING_REWRITE}")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def rewrite_partitions(rows: DataFrame, table: str) -> None:
+    """Replace the partitions that `rows` holds, so that a stop at any moment loses nothing.
+
+    The rows are staged first and their place is recorded beside the table.  After
+    a stop, the next write to the table finishes the replacement from there.
+    """
+    spark = rows.sparkSession
+    with staged(rows) as (copy, where):
+        fs, record = _pending(spark, table)
+        out = fs.create(record, True)
+        out.write(bytearray(f"{where}\n".encode()))
+        out.close()
+        replace_partitions(copy, table)
+        fs.delete(record, False)
+
+
+def finish_rewrite(spark: SparkSession, table: str) -> None:
+    """Complete a replacement of partitions that a stop interrupted, if there is one."""
+    fs, record = _pending(spark, table)
+    if not fs.exists(record):
+        return
+    stream = fs.open(record)
+    where = bytes(stream.readAllBytes()).decode()
+    stream.close()
+    if where.endswith("\n"):  # else the stop came before any partition was touched
+        log.warning("finishing an interrupted rewrite of %s from %s", table, where.strip())
+        recover_partitions(spark, table)
+        replace_partitions(spark.read.parquet(where.strip()), table)
+    fs.delete(record, False)
+
+
 def clear_partitions(spark: SparkSession, table: str, values: Sequence[str]) -> None:
     """Empty the given partitions of a table (those with no replacement rows)."""
     schema = spark.table(table).schema
@@ -138,8 +213,8 @@ def clear_partitions(spark: SparkSession, table: str, values: Sequence[str]) ->
 
 
 @contextlib.contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Within the block, `rows` as a Parquet copy in the shared checkpoint folder.
+def staged(rows: DataFrame) -> Iterator[tuple[DataFrame, str]]:
+    """Within the block, `rows` as a Parquet copy in the shared checkpoint folder, and the copy's path.
 
     The copy cuts the lineage: needed before overwriting a table the rows
     were read from, and a retried task reads the same rows again instead of
@@ -155,7 +230,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     path = scratch_path(spark, "stage")
     rows.write.parquet(path)
     try:
-        yield spark.read.schema(rows.schema).parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path), path
     except BaseException:
         log.warning("step failed; its staged rows are kept at %s", path)
         raise
@@ -174,20 +249,20 @@ def upsert(
     evaluated once (it may be an expensive micro-batch): it is staged first
     unless the caller already holds it staged (`batch_is_staged`).
     """
+    finish_rewrite(batch.sparkSession, table)
     current = batch.sparkSession.table(table)
     rows = conform(batch, current.schema).distinct()
     if batch_is_staged:
         _merge_into(rows, table, key)
     else:
-        with staged(rows) as incoming:
+        with staged(rows) as (incoming, _):
             _merge_into(incoming, table, key)
 
 
 def _merge_into(incoming: DataFrame, table: str, key: Sequence[str]) -> None:
     spark = incoming.sparkSession
     kept = unreplaced_rows(spark.table(table), incoming, key, partition_columns(spark, table))
-    with staged(kept.unionByName(incoming)) as merged:
-        replace_partitions(merged, table)
+    rewrite_partitions(kept.unionByName(incoming), table)
 
 
 def unreplaced_rows(current: DataFrame, incoming: DataFrame, key: Sequence[str], parts: Sequence[str]) -> DataFrame:

@@ -103,7 +103,7 @@ def feed_yearly_avg(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("year", year_of_date("date"))
-        with tables.staged(dated) as changed:
+        with tables.staged(dated) as (changed, _):
             tables.upsert(changed, bars_table, key=("stockcode", "date"), batch_is_staged=True)
             touched = changed.select(PARTITION_COLUMN, "year").distinct()
             symbols = requested_symbols(touched)

@@ -7,8 +7,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from marketbars.functions.symbols import symbol_of_file
-from marketbars.schemas import BAR_UPDATES, RAW_BARS, TAGGED_BARS
-from marketbars.sources.files import CSV_OPTIONS
+from marketbars.schemas import BAR_UPDATES, TAGGED_BARS
+from marketbars.sources.files import CSV_OPTIONS, DELIVERED_FILES, TEXT_BARS, typed_fields
 
 _GLOB_CHARS = set("{}[]*?\\")
 
@@ -50,12 +50,13 @@ def bars_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivered per-symbol CSV files arriving anywhere below `folder`, tagged with their symbol.
 
+    Only '.csv' files are taken, so files still being written under another name wait.
     The seven-column schema is fixed and bound by position; each file is
     taken once, and the files already taken are recorded in the query's
     checkpoint.
     """
-    reader = spark.readStream.schema(RAW_BARS).options(**CSV_OPTIONS).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(TEXT_BARS).options(**CSV_OPTIONS, **DELIVERED_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.csv(folder)
-    return raw.select(*RAW_BARS.fieldNames(), symbol_of_file(F.col("_metadata.file_name")).alias("stockcode"))
+    return raw.select(*typed_fields(), symbol_of_file(F.col("_metadata.file_name")).alias("stockcode"))

@@ -113,9 +113,10 @@ def test_a_folder_is_read_to_any_depth(spark, tmp_path):
 
 
 def test_one_symbol_from_one_untagged_file(spark, tmp_path):
-    from marketbars.operators.aggregates import symbol_yearly_avg
+    from marketbars.operators.aggregates import yearly_avg_price
+    from marketbars.operators.transforms import tag_symbol
 
     root = fixtures.write(tmp_path, {"AAA.csv": fixtures.CLEAN["AAA.csv"]})
-    got = symbol_yearly_avg(files.read_bar_csv(spark, root), "AAA")
+    got = yearly_avg_price(tag_symbol(files.read_bar_csv(spark, root), "AAA"))
     assert got.columns == ["year", "average_adj_close_price", "stockcode"]
     assert [tuple(r) for r in got.collect()] == [(2021, 15.0, "AAA"), (2022, 30.5, "AAA")]

@@ -218,7 +218,7 @@ def test_staged_copy_is_kept_when_the_step_fails(spark):
     root = shared_dir(spark).replace("file:", "")
     before = {n for n in os.listdir(root) if n.startswith("stage-")}
     with pytest.raises(RuntimeError):
-        with tables.staged(spark.createDataFrame(BARS, PRICE_TABLE)) as rows:
+        with tables.staged(spark.createDataFrame(BARS, PRICE_TABLE)) as (rows, _):
             assert rows.count() == len(BARS)
             raise RuntimeError("stopped")
     kept = {n for n in os.listdir(root) if n.startswith("stage-")} - before
