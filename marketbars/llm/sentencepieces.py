@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -43,21 +42,33 @@ class PieceModel:
         if "\n" in self.pieces or p.decode(p.encode(probe)) != probe or any(" " in x.lstrip(" ") for x in self.pieces):
             raise ValueError("the model rewrites texts or has pieces that go across a word's start")
         self.lead = len(p.encode("\n"))
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}  # ids as 32-bit numbers
+        self.spelt = [b""] * p.get_piece_size()
+        for piece, i in self.pieces.items():
+            self.spelt[i] = piece.encode()
+        for i in filter(p.is_byte, range(p.get_piece_size())):
+            self.spelt[i] = bytes([int(p.id_to_piece(i)[1:-1], 16)])
         self.is_pair = lru_cache(1 << 18)(self._is_pair)
 
     def _raw(self, parts: list[str]) -> list[list[int]]:
         """Ids without the space that the library puts in front: nothing merges across a line feed."""
         return [ids[self.lead :] for ids in self.library.encode(["\n" + x for x in parts], num_threads=1)]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a text that starts and ends at borders of pieces."""
         words = _words(text)
         if len(self.words) > REMEMBERED:
             self.words.clear()
         if new := list(set(words).difference(self.words)):
-            self.words.update(zip(new, self._raw(new)))
-        return list(chain.from_iterable(map(self.words.__getitem__, words)))
+            self.words.update((word, np.array(ids, np.int32).tobytes()) for word, ids in zip(new, self._raw(new)))
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that whole encodings spell; the library spells ids that make no valid text."""
+        try:
+            return b"".join(map(self.spelt.__getitem__, ids.tolist())).decode().removeprefix(" ")
+        except UnicodeDecodeError:
+            return self.library.decode(ids.tolist())
 
     def _is_pair(self, a: str, b: str) -> bool:
         """Whether `a` and `b` may follow each other; with `b` empty, whether `a` is a piece by itself."""
@@ -184,7 +195,7 @@ def encode_pieces(df: DataFrame, model_file: str, text: str = "text", into: str
     @F.pandas_udf("array<int>")
     def encoded(texts: pd.Series) -> pd.Series:
         m = model_for(model.value)
-        return pd.Series([np.array(m.encode(" " + t) if t else [], np.int32) for t in texts])
+        return pd.Series([m.encode(" " + t) if t else np.zeros(0, np.int32) for t in texts])
 
     short = df.where(~giant).withColumn(into, encoded(whole_text(text)))
     long = kept(df.where(giant).withColumn("_row", F.monotonically_increasing_id()))
@@ -244,7 +255,7 @@ def _encode_giants(rows: DataFrame, model, text: str, chunk_chars: int) -> DataF
     @F.pandas_udf("array<int>")
     def between(part: pd.Series, start: pd.Series, stop: pd.Series, over: pd.Series) -> pd.Series:
         m = model_for(model.value)
-        return pd.Series([np.array(m.encode(p[a:b]) + m.encode(p[b:c]), np.int32) for p, a, b, c in zip(part, start, stop, over)])
+        return pd.Series([np.concatenate([m.encode(p[a:b]), m.encode(p[b:c])]) for p, a, b, c in zip(part, start, stop, over)])
 
     end = F.col("begin") + F.col("width")
     return (
@@ -261,7 +272,7 @@ def decode_pieces(df: DataFrame, model_file: str, pieces: str = "pieces", into:
 
     @F.pandas_udf("string")
     def decoded(ids: pd.Series) -> pd.Series:
-        library = model_for(model.value).library
-        return pd.Series(library.decode([[] if x is None else x.tolist() for x in ids], num_threads=1), dtype=object)
+        m = model_for(model.value)
+        return pd.Series(["" if x is None else m.decode(x) for x in ids], dtype=object)
 
     return df.withColumn(into, decoded(F.col(pieces)))
