@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from marketbars.functions.dates import year_of_date
+from marketbars.functions.dates import calendar_date, year_of_date
 
 MEAN_COLUMN = "average_adj_close_price"
 
@@ -39,6 +39,17 @@ def yearly_avg_price(bars: DataFrame) -> DataFrame:
     )
 
 
+def monthly_avg_price(bars: DataFrame) -> DataFrame:
+    """(year, month, average_adj_close_price, stockcode): the yearly mean's finer grain, by the same rules."""
+    day = calendar_date("date")
+    return (
+        bars.select("stockcode", F.year(day).alias("year"), F.month(day).alias("month"), F.col("adjclose").cast("double").alias("adjclose"))
+        .groupBy("stockcode", "year", "month")
+        .agg(F.avg("adjclose").alias(MEAN_COLUMN))
+        .select("year", "month", MEAN_COLUMN, "stockcode")
+    )
+
+
 def yearly_sums(bars: DataFrame) -> DataFrame:
     """Per symbol and year, the sum and count of non-null adjusted closes.
 

@@ -7,7 +7,7 @@ small record per task instead of pairs of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from marketbars.functions.dates import calendar_date
 from marketbars.functions.symbols import symbol_of_path
@@ -25,6 +25,30 @@ def _row_counts(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias(name))
 
 
+def _weekdays_before(day: Column) -> Column:
+    """Mondays to Fridays from a fixed Monday up to the day before `day`, by arithmetic."""
+    n = F.datediff(day, F.lit("1969-12-29").cast("date"))
+    return 5 * F.floor(n / 7) + F.least(F.pmod(n, F.lit(7)), F.lit(5))
+
+
+def symbol_coverage(bars: DataFrame) -> DataFrame:
+    """(stockcode, first_day, last_day, bars, missing_weekdays) for every symbol.
+
+    Repeated rows of one day are one bar, dates that are not real days count
+    nowhere, and holidays count as missing weekdays.
+    """
+    days = bars.select("stockcode", calendar_date("date").alias("day")).distinct()
+    found = days.groupBy("stockcode").agg(
+        F.min("day").alias("first"), F.max("day").alias("last"), F.count("day").alias("bars"),
+        F.count(F.when(F.dayofweek("day").between(2, 6), 1)).alias("on_weekdays"),
+    )
+    span = _weekdays_before(F.date_add("last", 1)) - _weekdays_before(F.col("first"))
+    return found.select(
+        "stockcode", F.col("first").cast("string").alias("first_day"), F.col("last").cast("string").alias("last_day"),
+        "bars", F.coalesce(span - F.col("on_weekdays"), F.lit(0)).cast("long").alias("missing_weekdays"),
+    )
+
+
 def conflicting_bars(prices: DataFrame) -> DataFrame:
     """Symbol-days that hold more than one different bar.
 

@@ -48,6 +48,16 @@ def yearly_avg_price(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.yearly_avg_price(source(spark, folder, "stock_prices"))
 
 
+def monthly_avg_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Every symbol's mean adjusted close per calendar month."""
+    return aggregates.monthly_avg_price(source(spark, folder, "stock_prices"))
+
+
+def symbol_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which days the price table holds of each symbol, and how many weekdays it lacks in between."""
+    return quality.symbol_coverage(source(spark, folder, "stock_prices"))
+
+
 def avg_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Mean adjusted close per year over all merged bars, symbols ignored."""
     return aggregates.avg_by_year(source(spark, folder, "merged_bars"))

@@ -168,3 +168,17 @@ FROM cur
 MEANS_OF_CURRENT_BARS = yearly_means(CURRENT_BARS)
 
 MEANS_OF_MERGED_BY_SYMBOL = yearly_means("SELECT * FROM merged_bars")
+
+MONTHLY_MEANS_BY_SYMBOL = f"""
+SELECT {YEAR} AS year, CAST(month({DATE_OF.format(col="date")}) AS INTEGER) AS month, avg(adjclose) AS average_adj_close_price, stockcode
+FROM stock_prices GROUP BY ALL
+"""
+
+DAYS_HELD_BY_SYMBOL = f"""
+WITH days AS (SELECT DISTINCT stockcode, {DATE_OF.format(col="date")} AS day FROM stock_prices),
+held AS (SELECT stockcode, min(day) AS a, max(day) AS b, count(day) AS bars, count(*) FILTER (isodow(day) < 6) AS w FROM days GROUP BY 1)
+SELECT stockcode, CAST(a AS VARCHAR) AS first_day, CAST(b AS VARCHAR) AS last_day, bars,
+       CASE WHEN a IS NULL THEN 0
+            ELSE CAST(len(list_filter(range(a, b + INTERVAL 1 DAY, INTERVAL 1 DAY), lambda d: isodow(d) < 6)) AS BIGINT) - w END AS missing_weekdays
+FROM held
+"""
