@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, functions as F
 from marketbars.llm.frames import kept, whole_text
 
 CHUNK_CHARS = 1 << 16
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 17
 Border = tuple[int, int]  # characters that the piece across a border has before and after it
 NO_PIECE: Border = (0, 0)
 
@@ -48,7 +48,7 @@ class PieceModel:
             self.spelt[i] = piece.encode()
         for i in filter(p.is_byte, range(p.get_piece_size())):
             self.spelt[i] = bytes([int(p.id_to_piece(i)[1:-1], 16)])
-        self.is_pair = lru_cache(1 << 18)(self._is_pair)
+        self.is_pair = lru_cache(1 << 16)(self._is_pair)
 
     def _raw(self, parts: list[str]) -> list[list[int]]:
         """Ids without the space that the library puts in front: nothing merges across a line feed."""
@@ -192,10 +192,12 @@ def encode_pieces(df: DataFrame, model_file: str, text: str = "text", into: str
     df = df.drop(into)
     giant = F.length(whole_text(text)) > chunk_chars
 
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def encoded(texts: pa.Array) -> pa.Array:
         m = model_for(model.value)
-        return pd.Series([m.encode(" " + t) if t else np.zeros(0, np.int32) for t in texts])
+        found = [m.encode(" " + t) if t else np.zeros(0, np.int32) for t in (x.as_py() for x in texts)]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.zeros(0, np.int32)])))
 
     short = df.where(~giant).withColumn(into, encoded(whole_text(text)))
     long = kept(df.where(giant).withColumn("_row", F.monotonically_increasing_id()))
