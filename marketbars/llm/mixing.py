@@ -41,15 +41,18 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float = 3.0
 
 
 def mix_sources(
-    df: DataFrame, weights: Sequence[float], id: str = "doc_id", text: str = "text", source: str = "source", most: float = 3.0, seed: int = 0
+    df: DataFrame, weights: Sequence[float], id: str = "doc_id", text: str = "text", source: str = "source", most: float = 3.0, seed: int = 0, draws: int = 32
 ) -> DataFrame:
     """Every row of `df` without its text, plus size, source_size, target and copies.
 
     size counts the text's words, 0 for null.  A document is to appear copies times:
     its source's rate (target / source_size) rounded down, plus one more with a
-    probability equal to the fraction.  That draw depends on the id and the seed
-    only, so reruns agree and rows that share an id share the draw.  Sources without
-    words have a target of 0 and no copies.  Columns with the new names are replaced.
+    probability equal to the fraction.  Of `draws` such draws over a source's documents,
+    the one that comes nearest to the source's target holds, so that sources of few or
+    very uneven documents meet theirs too.  A draw depends on the id, the seed and its
+    number only, so reruns agree and rows of one source that share an id share the draw.
+    Sources without words have a target of 0 and no copies.  Columns with the new names
+    are replaced.
     """
     made = ("size", "source_size", "target", "copies")
     rest = [c for c in df.columns if c != text and c not in made]
@@ -57,9 +60,19 @@ def mix_sources(
     sizes = rows.groupBy(F.col("_source").alias("source")).agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, most).withColumnRenamed("source", "_of")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    extra = hashed_share(F.col(id), F.lit(seed)) < rate - F.floor(rate)
-    joined = rows.join(targets, F.col("_source").eqNullSafe(F.col("_of")))
-    return joined.select(*rest, "size", "source_size", "target", (F.floor(rate) + extra.cast("long")).alias("copies"))
+    targets = kept(targets.withColumn("_whole", F.floor(rate)).withColumn("_fraction", rate - F.floor(rate)))
+
+    def extra(draw):
+        return hashed_share(F.col(id), F.lit(seed), draw) < F.col("_fraction")
+
+    in_source = F.col("_source").eqNullSafe(F.col("_of"))
+    words = [F.sum(F.when(extra(F.lit(k)), F.col("size")).otherwise(0)) for k in range(draws)]
+    drawn = rows.join(targets.select("_of", "_fraction"), in_source).groupBy(F.col("_of").alias("_drawn")).agg(F.array(*words).alias("_words"))
+    misses = F.transform("_words", lambda x: F.abs(x + F.col("_whole") * F.col("source_size") - F.col("target")))
+    nearest = (F.array_position(misses, F.array_min(misses)) - 1).cast("int")
+    chosen = targets.join(drawn, F.col("_of").eqNullSafe(F.col("_drawn"))).withColumn("_draw", nearest).drop("_words", "_drawn")
+    copies = F.col("_whole") + extra(F.col("_draw")).cast("long")
+    return rows.join(chosen, in_source).select(*rest, "size", "source_size", "target", copies.alias("copies"))
 
 
 def repeat_rows(df: DataFrame, copies: DataFrame, id: str = "doc_id") -> DataFrame:
