@@ -62,3 +62,17 @@ def late_updates(updates: DataFrame) -> DataFrame:
         .where(F.col("days_late") >= 1)
         .distinct()
     )
+
+
+def bar_changes(updates: DataFrame) -> DataFrame:
+    """(stockcode, date, revisions, close_change): how often the feed revised each bar and how far its close moved.
+
+    Repeated deliveries are removed first.  The change runs from the first non-null
+    close to the last; it is null when no update has one.
+    """
+    once = updates.select("stockcode", "date", "update_id", "received_at", F.col("close").cast("double").alias("close")).distinct()
+    with_close = F.when(F.col("close").isNotNull(), recency())
+    return once.groupBy("stockcode", "date").agg(
+        (F.count(F.lit(1)) - 1).alias("revisions"),
+        (F.max_by("close", with_close) - F.min_by("close", with_close)).alias("close_change"),
+    )

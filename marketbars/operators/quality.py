@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from marketbars.functions.dates import calendar_date
 from marketbars.functions.symbols import symbol_of_path
+from marketbars.operators.aggregates import MEAN_COLUMN, yearly_avg_price
 from marketbars.operators.transforms import requested_symbols, widen_prices
 
 KEY = ("stockcode", "date")
@@ -141,3 +142,30 @@ def validate_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "file_name", F.col("line_no").cast("int").alias("line_no"), symbol_of_path("file_name").alias("stockcode"), "reason"
     )
     return good, bad
+
+
+MISSING, ORPHAN, STALE, REPEATED = "missing", "orphan", "stale", "repeated"
+
+
+def summary_audit(prices: DataFrame, summary: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Symbol-years where a summary table disagrees with the prices, with the first problem that holds.
+
+    Output (stockcode, year, problem, summary_rows, average_adj_close_price), the mean
+    being the one the prices give now.  A summary mean is stale when it differs from
+    that by more than `tolerance` of it.  The least and the greatest summary mean of a
+    symbol-year tell whether any is stale, so repeats are never compared row by row.
+    """
+    fresh = yearly_avg_price(prices).select(F.col("stockcode").alias("s"), F.col("year").alias("y"), F.col(MEAN_COLUMN).alias("mean"), F.lit(True).alias("priced"))
+    held = summary.groupBy("stockcode", "year").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(MEAN_COLUMN).alias("means"), F.min(MEAN_COLUMN).alias("least"), F.max(MEAN_COLUMN).alias("most")
+    )
+    both = fresh.join(held, (F.col("s") == held["stockcode"]) & F.col("y").eqNullSafe(held["year"]), "full_outer")
+    apart = F.greatest(F.abs(F.col("least") - F.col("mean")), F.abs(F.col("most") - F.col("mean"))) > tolerance * F.abs("mean")
+    stale = F.when(F.col("mean").isNull(), F.col("means") > 0).otherwise((F.col("means") < F.col("rows")) | apart)
+    problem = (
+        F.when(F.col("rows").isNull(), MISSING).when(F.col("priced").isNull(), ORPHAN).when(stale, STALE).when(F.col("rows") > 1, REPEATED)
+    )
+    return both.select(
+        F.coalesce("s", "stockcode").alias("stockcode"), F.when(F.col("priced"), F.col("y")).otherwise(F.col("year")).alias("year"),
+        problem.alias("problem"), F.coalesce("rows", F.lit(0)).cast("long").alias("summary_rows"), F.col("mean").alias(MEAN_COLUMN),
+    ).where(F.col("problem").isNotNull())

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketbars.functions.dates import year_of_date
 from marketbars.operators import quality
-from marketbars.operators.aggregates import yearly_avg_price
+from marketbars.operators.aggregates import yearly_avg_price, yearly_performance
 from marketbars.operators.transforms import Symbols, filter_symbols, requested_symbols
-from marketbars.schemas import PARTITION_COLUMN, PRICE_TABLE, SUMMARY
+from marketbars.schemas import PARTITION_COLUMN, PERFORMANCE, PRICE_TABLE, SUMMARY
 from marketbars.sources import files, tables
 
 
@@ -26,19 +26,19 @@ def validated_merge_job(spark: SparkSession, lines: DataFrame, out_path: str, qu
     `files.read_bar_files_as_lines`.  Both outputs replace their folders, so a
     rerun gives the same datasets.
     """
-    with tables.staged(lines) as (taken, _):
-        good, bad = quality.validate_lines(taken)
-        files.write_parquet_overwrite(bad, quarantine_path)
-        files.write_parquet_overwrite(files.parse_bar_lines(good), out_path)
+    good, bad = quality.validate_lines(lines)
+    files.write_parquet_overwrite(bad, quarantine_path)
+    files.write_parquet_overwrite(files.parse_bar_lines(good), out_path)
 
 
-def merge_job(spark: SparkSession, csv_paths: str | Sequence[str], out_path: str) -> None:
+def merge_job(spark: SparkSession, csv_paths: str | Sequence[str], out_path: str, symbols: DataFrame | None = None) -> None:
     """Delivered per-symbol CSV files -> one Parquet dataset of tagged bars, replacing the folder.
 
     One multi-file scan with the fixed seven-column schema; each row is tagged
-    with its file's symbol; nothing is dropped or deduplicated.
+    with its file's symbol; nothing is dropped or deduplicated.  `symbols`
+    (file, stockcode) names the symbols of files whose names do not tell them.
     """
-    bars = files.read_bar_csv(spark, csv_paths, with_symbol=True)
+    bars = files.read_bar_csv(spark, csv_paths, with_symbol=True, symbols=symbols)
     files.write_parquet_overwrite(bars, out_path)
 
 
@@ -100,6 +100,12 @@ def summary_refresh(
     tables.clear_partitions(spark, summary_table, stale)
 
 
+def yearly_performance_job(spark: SparkSession, price_table: str, table: str, location: str) -> None:
+    """Every symbol's yearly return, volatility and deepest fall -> a table that replaces the earlier result."""
+    tables.create_table(spark, table, PERFORMANCE, location)
+    tables.replace_table(yearly_performance(spark.table(price_table)), table)
+
+
 def csv_report_job(spark: SparkSession, csv_paths: str | Sequence[str], report_root: str) -> None:
     """Delivered CSV files -> yearly mean reports, one headered CSV folder per symbol.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from marketbars.functions import dates
 from marketbars.operators import aggregates, feed, quality, transforms
 from marketbars.plans import jobs
-from marketbars.schemas import CURRENT_BARS, CURRENT_BARS_PARTITIONS, PRICE_TABLE, SUMMARY
+from marketbars.schemas import CURRENT_BARS, CURRENT_BARS_PARTITIONS, PERFORMANCE, PRICE_TABLE, SUMMARY
 from marketbars.session import scratch_path, unique_name
 from marketbars.sources import files, tables
 from marketbars.streaming import jobs as stream_jobs, sources as stream_sources
@@ -58,6 +58,19 @@ def symbol_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return quality.symbol_coverage(source(spark, folder, "stock_prices"))
 
 
+def weekly_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily bars rolled up into one bar per symbol and week."""
+    return aggregates.weekly_bars(source(spark, folder, "stock_prices"))
+
+
+def yearly_performance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly return, volatility and deepest fall of every symbol, read back from their table."""
+    prices = load_table(spark, source(spark, folder, "stock_prices"), "prices")
+    name, location = new_table(spark, "performance", PERFORMANCE)
+    jobs.yearly_performance_job(spark, prices, name, location)
+    return spark.table(name).select("stockcode", "year", "days", "total_return", "volatility", "max_drawdown")
+
+
 def avg_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Mean adjusted close per year over all merged bars, symbols ignored."""
     return aggregates.avg_by_year(source(spark, folder, "merged_bars"))
@@ -242,6 +255,20 @@ def validate_bars(spark: SparkSession, folder: str) -> DataFrame:
     return files.read_parquet(spark, quarantine)
 
 
+def validated_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged dataset of the delivered lines that pass every check; the others go to a quarantine."""
+    merged = scratch_path(spark, "merged")
+    jobs.validated_merge_job(spark, source(spark, folder, "bar_lines"), merged, scratch_path(spark, "quarantine"))
+    return files.read_parquet(spark, merged)
+
+
+def summary_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Problems of the summary table after the requested symbols' fresh means were appended to it."""
+    prices = source(spark, folder, "stock_prices")
+    fresh = jobs.summaries(prices, source(spark, folder, "symbol_requests"))
+    return quality.summary_audit(prices, transforms.union_all(source(spark, folder, "yearly_summaries"), fresh))
+
+
 # --- the live feed, in batch ------------------------------------------------------------
 
 
@@ -256,6 +283,11 @@ def late_feed_updates(spark: SparkSession, folder: str) -> DataFrame:
     return feed.late_updates(source(spark, folder, "bar_updates"))
 
 
+def feed_bar_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the feed revised each bar, and by how much its close moved."""
+    return feed.bar_changes(source(spark, folder, "bar_updates"))
+
+
 # --- streams ----------------------------------------------------------------------------
 
 

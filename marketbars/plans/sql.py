@@ -182,3 +182,53 @@ SELECT stockcode, CAST(a AS VARCHAR) AS first_day, CAST(b AS VARCHAR) AS last_da
             ELSE CAST(len(list_filter(range(a, b + INTERVAL 1 DAY, INTERVAL 1 DAY), lambda d: isodow(d) < 6)) AS BIGINT) - w END AS missing_weekdays
 FROM held
 """
+
+DAY = DATE_OF.format(col="date")
+
+WEEKLY_BARS = f"""
+WITH d AS (SELECT stockcode, {DAY} AS day, max(open) AS open, max(high) AS high, min(low) AS low, max(close) AS close,
+                  max(adjclose) AS adjclose, max(volume) AS volume FROM stock_prices WHERE {DAY} IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(CAST(date_trunc('week', day) AS DATE) AS VARCHAR) AS date, first(open ORDER BY day) FILTER (open IS NOT NULL) AS open,
+       max(high) AS high, min(low) AS low, last(close ORDER BY day) FILTER (close IS NOT NULL) AS close,
+       last(adjclose ORDER BY day) FILTER (adjclose IS NOT NULL) AS adjclose, CAST(sum(volume) AS BIGINT) AS volume, stockcode
+FROM d GROUP BY ALL
+"""
+
+YEARLY_PERFORMANCE = f"""
+WITH d AS (SELECT stockcode, {DAY} AS day, max(adjclose) AS p FROM stock_prices WHERE {DAY} IS NOT NULL AND adjclose > 0 GROUP BY 1, 2),
+m AS (SELECT *, CAST(year(day) AS INTEGER) AS year, lag(p) OVER (PARTITION BY stockcode ORDER BY day) AS b,
+             max(p) OVER (PARTITION BY stockcode, year(day) ORDER BY day) AS top FROM d)
+SELECT stockcode, year, count(*) AS days, last(p ORDER BY day) / coalesce(first(b ORDER BY day), first(p ORDER BY day)) - 1 AS total_return,
+       stddev_samp(p / b - 1) AS volatility, max((top - p) / top) AS max_drawdown
+FROM m GROUP BY 1, 2
+"""
+
+PASSING_LINES = f"""
+WITH l AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS line FROM bar_lines),
+     g AS (SELECT file_name, string_split(line, ',') AS f FROM l
+           WHERE line_no <> 1 AND line <> '' AND (file_name, line_no) NOT IN (SELECT (file_name, line_no) FROM ({QUARANTINED_LINES})))
+SELECT f[1] AS date, TRY_CAST(f[2] AS FLOAT) AS open, TRY_CAST(f[3] AS FLOAT) AS high, TRY_CAST(f[4] AS FLOAT) AS low,
+       TRY_CAST(f[5] AS FLOAT) AS close, TRY_CAST(f[6] AS FLOAT) AS adjclose, CAST(f[7] AS INTEGER) AS volume,
+       regexp_replace(regexp_extract(file_name, '[^/]*$'), '\\.csv$', '') AS stockcode
+FROM g
+"""
+
+SUMMARY_PROBLEMS = f"""
+WITH p AS ({YEARLY_MEANS_BY_SYMBOL}), s AS ({SUMMARIES_PLUS_REQUESTED_MEANS}),
+keys AS (SELECT stockcode, year FROM p UNION SELECT stockcode, year FROM s),
+j AS (SELECT k.stockcode, k.year, p.stockcode IS NOT NULL AS priced, p.average_adj_close_price AS m, count(s.stockcode) AS n,
+             coalesce(bool_or(s.stockcode IS NOT NULL AND ((s.average_adj_close_price IS NULL) <> (p.average_adj_close_price IS NULL)
+                      OR abs(s.average_adj_close_price - p.average_adj_close_price) > 1e-6 * abs(p.average_adj_close_price))), false) AS stale
+      FROM keys k LEFT JOIN p ON p.stockcode = k.stockcode AND p.year IS NOT DISTINCT FROM k.year
+                  LEFT JOIN s ON s.stockcode = k.stockcode AND s.year IS NOT DISTINCT FROM k.year GROUP BY ALL)
+SELECT stockcode, year, CASE WHEN n = 0 THEN 'missing' WHEN NOT priced THEN 'orphan' WHEN stale THEN 'stale' WHEN n > 1 THEN 'repeated' END AS problem,
+       n AS summary_rows, m AS average_adj_close_price
+FROM j WHERE problem IS NOT NULL
+"""
+
+BAR_CHANGES = """
+WITH u AS (SELECT DISTINCT stockcode, date, update_id, received_at, CAST(close AS DOUBLE) AS close FROM bar_updates)
+SELECT stockcode, date, count(*) - 1 AS revisions,
+       last(close ORDER BY received_at, update_id) FILTER (close IS NOT NULL) - first(close ORDER BY received_at, update_id) FILTER (close IS NOT NULL) AS close_change
+FROM u GROUP BY 1, 2
+"""

@@ -35,6 +35,13 @@ SUMMARY = T.StructType(
     ]
 )
 
+# Each symbol's return, volatility and deepest fall per year, partitioned by stockcode.
+PERFORMANCE = T.StructType(
+    [T.StructField("year", T.IntegerType()), T.StructField("days", T.LongType())]
+    + [T.StructField(c, T.DoubleType()) for c in ("total_return", "volatility", "max_drawdown")]
+    + [T.StructField("stockcode", T.StringType())]
+)
+
 # The live feed of bar snapshots.
 BAR_UPDATES = T.StructType(
     [

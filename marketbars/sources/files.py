@@ -44,7 +44,7 @@ def typed_fields(prefix: str = "") -> list[Column]:
     return [typed(f) for f in RAW_BARS.fields]
 
 
-def read_bar_csv(spark: SparkSession, paths: str | Sequence[str], with_symbol: bool = False) -> DataFrame:
+def read_bar_csv(spark: SparkSession, paths: str | Sequence[str], with_symbol: bool = False, symbols: DataFrame | None = None) -> DataFrame:
     """Read delivered bar files into the seven typed columns, never inferring a schema.
 
     Fields are bound by position: date as text, five FLOAT prices, an INT
@@ -53,11 +53,24 @@ def read_bar_csv(spark: SparkSession, paths: str | Sequence[str], with_symbol: b
     `paths` are files, globs or folders (read to any depth, '.csv' files only).
     With `with_symbol`, each row also gets `stockcode`, its file's base name
     without the final '.csv' - one scan for any number of files and symbols.
+    `symbols` (file, stockcode), one row a full file path, overrides that name;
+    files it lacks keep theirs.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     df = spark.read.schema(TEXT_BARS).options(**CSV_OPTIONS, **DELIVERED_FILES).csv(paths)
-    symbol = [symbol_of_file(F.col("_metadata.file_name")).alias("stockcode")] if with_symbol else []
-    return df.select(*typed_fields(), *symbol)
+    symbol = symbol_of_file(F.col("_metadata.file_name")).alias("stockcode")
+    if symbols is None:
+        return df.select(*typed_fields(), *([symbol] if with_symbol else []))
+    named = symbols.select(_without_scheme(F.col("file")).alias("_file"), F.col("stockcode").alias("_named"))
+    bars = df.select(*typed_fields(), symbol, _without_scheme(decoded_path("_metadata.file_path")).alias("_of"))
+    return bars.join(named, F.col("_of") == F.col("_file"), "left").select(
+        *RAW_BARS.fieldNames(), F.coalesce("_named", "stockcode").alias("stockcode")
+    )
+
+
+def _without_scheme(path: Column) -> Column:
+    """A local file's path in one spelling, whether given as '/a', 'file:/a' or 'file:///a'; others stay."""
+    return F.regexp_replace(path, "^file:/+", "/")
 
 
 def read_bar_files_as_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

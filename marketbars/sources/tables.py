@@ -43,14 +43,14 @@ class SchemaMismatch(ValueError):
 
 
 @contextlib.contextmanager
-def dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
-    """Within the block, an overwrite replaces only the partitions it writes.
+def dynamic_overwrite(spark: SparkSession, mode: str = "dynamic") -> Iterator[None]:
+    """Within the block, an overwrite replaces only the partitions it writes (or, if "static", the whole table).
 
     The session key is what `insertInto` honours (a writer option is ignored
     there), so it is set for the block and restored afterwards.
     """
     before = spark.conf.get(OVERWRITE_MODE_KEY, "static")
-    spark.conf.set(OVERWRITE_MODE_KEY, "dynamic")
+    spark.conf.set(OVERWRITE_MODE_KEY, mode)
     try:
         yield
     finally:
@@ -160,6 +160,12 @@ def replace_partitions(rows: DataFrame, table: str) -> None:
         _prepare(rows, table).write.insertInto(table, overwrite=True)
 
 
+def replace_table(rows: DataFrame, table: str) -> None:
+    """Replace all rows of a table; `rows` must not come from the table itself."""
+    with dynamic_overwrite(rows.sparkSession, "static"):
+        _prepare(rows, table).write.insertInto(table, overwrite=True)
+
+
 def _pending(spark: SparkSession, table: str):
     """(file system, path) of the table's record of an unfinished rewrite."""
     about = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
