@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from marketbars.functions.symbols import decoded_path, symbol_of_file, symbol_of_path
 from marketbars.schemas import RAW_BARS, SUMMARY, ddl
@@ -76,17 +76,21 @@ def _without_scheme(path: Column) -> Column:
 def read_bar_files_as_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Delivered files as (file_name, line_no, line) rows, for line-level checks.
 
-    Each file is read whole and split on LF, so line numbers are exact; a
-    trailing CR stays on its line.  Delivered bar files are small (one symbol,
-    up to a year of days), which keeps one file per row cheap.
+    Lines end with LF; a trailing CR stays on its line.  A large file is read in
+    several splits: each numbers its own lines, and the line counts of the splits
+    before it in the file are added.  An empty last line gives no row.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    whole = spark.read.options(**DELIVERED_FILES).text(paths, wholetext=True).select(
-        decoded_path(F.col("_metadata.file_path")).alias("file_name"), "value"
+    lines = spark.read.options(**DELIVERED_FILES, lineSep="\n").text(paths).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"),
+    )
+    splits = lines.groupBy("file", "split").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(starts, ["file", "split"]).select(
+        decoded_path("file").alias("file_name"), (F.col("id") + F.col("shift")).cast("int").alias("line_no"), "line"
     )
-    return whole.select(
-        "file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
 def parse_bar_lines(lines: DataFrame) -> DataFrame:

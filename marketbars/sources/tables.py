@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from marketbars.schemas import PARTITION_COLUMN, ddl
 from marketbars.operators.transforms import conform, requested_symbols
+from marketbars.session import remove_scratch, scratch_path, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -166,13 +167,65 @@ def replace_table(rows: DataFrame, table: str) -> None:
         _prepare(rows, table).write.insertInto(table, overwrite=True)
 
 
-def _pending(spark: SparkSession, table: str):
-    """(file system, path) of the table's record of an unfinished rewrite."""
+def _about(spark: SparkSession, table: str) -> tuple[str, str]:
+    """(location, provider) of a table."""
     about = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{about['Location'].rstrip('/')}/{PENDING_REWRITE}")
+    return about["Location"].rstrip("/"), about["Provider"].lower()
+
+
+def _on_store(spark: SparkSession, name: str):
+    """(file system, path) of a file or folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def _pending(spark: SparkSession, table: str):
+    """(file system, path) of the table's record of an unfinished rewrite."""
+    return _on_store(spark, f"{_about(spark, table)[0]}/{PENDING_REWRITE}")
+
+
+def append_once(rows: DataFrame, table: str, batch: str) -> None:
+    """Append rows to a file-based table under a batch name; a batch that is already there adds nothing.
+
+    The rows are first written in full beside the table's partitions, then their files
+    are moved in one by one.  After a stop, the same call moves only the files that are
+    left, or writes the rows anew if they were not complete.  The emptied folder stays
+    as the sign that the batch is in the table.  Only file names pass through the driver.
+    """
+    spark = rows.sparkSession
+    finish_rewrite(spark, table)
+    location, provider = _about(spark, table)
+    if provider not in FILE_PROVIDERS:
+        raise ValueError(f"table {table} is not made of files but of {provider}")
+    place = f"{location}/_batch-{batch}"
+    fs, folder = _on_store(spark, place)
+    tries = [f.getPath().toString() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    complete = next((t for t in tries if fs.exists(_on_store(spark, f"{t}/_SUCCESS")[1])), None)
+    if complete is None:
+        complete = unique_name(f"{place}/try")
+        writer = _prepare(_checked(rows, table), table).write.format(provider).partitionBy(*partition_columns(spark, table))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(complete)
+    move_files(spark, complete, location)
+    recover_partitions(spark, table)
+    spark.catalog.refreshTable(table)
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move every data file below `source` to the same place below `target`."""
+    fs, root = _on_store(spark, source)
+    top = len(fs.makeQualified(root).toString()) + 1
+    found, names = fs.listFiles(root, True), []
+    while found.hasNext():
+        names.append(found.next().getPath())
+    for path in names:
+        if path.getName()[0] in "_.":
+            continue
+        into = _on_store(spark, f"{target}/{path.toString()[top:]}")[1]
+        fs.mkdirs(into.getParent())
+        if not fs.rename(path, into):
+            raise OSError(f"could not move {path.toString()} to {into.toString()}")
+
+
 def rewrite_partitions(rows: DataFrame, table: str) -> None:
     """Replace the partitions that `rows` holds, so that a stop at any moment loses nothing.
 
@@ -230,8 +283,6 @@ def staged(rows: DataFrame) -> Iterator[tuple[DataFrame, str]]:
     replacement stopped half-way - the copy may be the only complete copy of
     the rows being rewritten, so it is kept and its location logged.
     """
-    from marketbars.session import remove_scratch, scratch_path
-
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
     rows.write.parquet(path)

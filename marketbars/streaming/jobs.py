@@ -8,6 +8,8 @@ arrived and ends, which suits scheduled catch-up runs.
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,16 +18,27 @@ from marketbars.operators.aggregates import mean_of_sums, yearly_avg_price, year
 from marketbars.operators.feed import latest_bars
 from marketbars.operators.transforms import requested_symbols
 from marketbars.schemas import PARTITION_COLUMN
+from marketbars.session import RECOMMENDED
 from marketbars.sources import tables
 
 
-def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def _start(spark: SparkSession, writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
+    """Start a stream whose state lives in RocksDB, not in executor memory, unless the session names another store."""
     writer = writer.option("checkpointLocation", checkpoint)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if spark.conf.get(STATE_STORE_KEY, None):
+        return writer.start()
+    spark.conf.set(STATE_STORE_KEY, RECOMMENDED[STATE_STORE_KEY])
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(STATE_STORE_KEY)
 
 
 def feed_dedupe(
@@ -36,11 +49,11 @@ def feed_dedupe(
     The ids already seen live in the checkpointed state store, so neither a
     repeated delivery nor a restart brings an update back; the file sink's
     commit log makes the output exactly-once.  The state holds one entry per
-    update id; on a large feed use the RocksDB state store provider.
+    update id.
     """
     deduped = updates.dropDuplicates(["update_id"])
     writer = deduped.writeStream.format("parquet").option("path", sink_path).outputMode("append")
-    return _start(writer, checkpoint, available_now, processing_time)
+    return _start(updates.sparkSession, writer, checkpoint, available_now, processing_time)
 
 
 def feed_to_prices(
@@ -61,7 +74,7 @@ def feed_to_prices(
         tables.upsert(batch, price_table, key=("stockcode", "date"))
 
     writer = current.writeStream.outputMode("update").foreachBatch(apply)
-    return _start(writer, checkpoint, available_now, processing_time)
+    return _start(updates.sparkSession, writer, checkpoint, available_now, processing_time)
 
 
 def stream_yearly_avg(
@@ -79,7 +92,7 @@ def stream_yearly_avg(
         tables.upsert(mean_of_sums(batch), summary_table, key=("stockcode", "year"))
 
     writer = sums.writeStream.outputMode("update").foreachBatch(apply)
-    return _start(writer, checkpoint, available_now, processing_time)
+    return _start(bars.sparkSession, writer, checkpoint, available_now, processing_time)
 
 
 def feed_yearly_avg(
@@ -113,17 +126,7 @@ def feed_yearly_avg(
             tables.upsert(fresh, summary_table, key=("stockcode", "year"))
 
     writer = current.writeStream.outputMode("update").foreachBatch(apply)
-    return _start(writer, checkpoint, available_now, processing_time)
-
-
-def _already_done(spark: SparkSession, marker: str) -> bool:
-    try:
-        spark.read.parquet(marker).limit(1).collect()
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return False
-        raise
+    return _start(updates.sparkSession, writer, checkpoint, available_now, processing_time)
 
 
 def csv_stream_ingest(
@@ -133,18 +136,16 @@ def csv_stream_ingest(
 
     The file source records the files each micro-batch took in the
     checkpoint, so a restart neither skips nor re-reads a committed file.
-    Each appended batch leaves a marker next to the checkpoint; a batch that
-    Spark replays after a stop between the append and its own commit is
-    recognised by the marker and not appended twice.
+    Each batch is appended under the stream's id, which belongs to the
+    checkpoint, and its own number.  A batch that Spark replays after a stop
+    at any moment is completed, never appended twice.
     """
+    stream_id: Future[str] = Future()  # known once the stream has started
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        marker = f"{checkpoint}/appended/batch={batch_id}"
-        if _already_done(spark, marker):
-            return
-        tables.append(batch, price_table)
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
+        tables.append_once(batch, price_table, f"{stream_id.result()}-{batch_id}")
 
     writer = files.writeStream.foreachBatch(apply)
-    return _start(writer, checkpoint, available_now, processing_time)
+    query = _start(files.sparkSession, writer, checkpoint, available_now, processing_time)
+    stream_id.set_result(query.id)
+    return query
