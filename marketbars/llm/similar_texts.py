@@ -229,16 +229,14 @@ def _links(found: DataFrame, cell_size: int) -> DataFrame:
     it.  Then only sets outside the block's largest group are listed, in parts, and
     every part is asked by all sets of the block.
     """
-    share = F.least(F.lit(1.0), F.lit(cell_size / 2) / F.col("size"))
-    sizes = found.groupBy("block").agg(
-        F.count("*").alias("size"),
-        F.percentile_approx(F.col("popularity") / F.col("n"), F.array(*[F.lit(1 - 2.0**-k) for k in range(1, 31)]), F.lit(10000)).alias("ranks"),
-    )
+    sizes = found.groupBy("block").agg(F.count("*").alias("size"))
     sets = found.join(sizes, "block").withColumn("cells", F.ceil(F.col("size") / cell_size).cast("int"))
-    sets = sets.withColumn("own", F.pmod(F.xxhash64("sig"), F.col("cells")).cast("int"))
-    level = F.greatest(F.lit(0), F.least(F.lit(29), F.ceil(-F.log2(share)).cast("int") - 1))
-    central = (F.col("cells") == 1) | (F.col("popularity") / F.col("n") >= F.get("ranks", level))
-    sets = kept(sets.withColumn("listed", central).drop("ranks"))
+    sets = kept(sets.withColumn("own", F.pmod(F.xxhash64("sig"), F.col("cells")).cast("int")))
+    # sets of equal popularity are common, so a hash decides between them; each task passes on its first few only
+    place = F.row_number().over(W.partitionBy("block").orderBy(F.desc(F.col("popularity") / F.col("n")), F.xxhash64("sig", F.lit(2)), "sig"))
+    central = sets.where("cells > 1").select("block", "sig", "popularity", "n").withColumn("place", place).where(F.col("place") <= max(1, cell_size // 2))
+    sets = sets.join(central.select("sig", F.lit(True).alias("central")), "sig", "left")
+    sets = kept(sets.withColumn("listed", (F.col("cells") == 1) | F.col("central").isNotNull()).drop("central"))
     in_cells = F.when(F.col("listed"), F.sequence(F.lit(0), F.col("cells") - 1)).otherwise(F.array("own"))
     first = kept(
         _search(

@@ -125,6 +125,20 @@ def test_similar_groups_against_all_pairs(spark, odd, cell_size):
     assert similar_texts.similar_groups(odd.limit(0)).count() == 0
 
 
+def test_form_letters_do_not_meet_in_one_group(spark, monkeypatch):
+    largest, search = [], similar_texts._search
+
+    def watched(cells):
+        largest.append(cells.groupBy("block", "cell").count().agg(F.max("count")).first()[0])
+        return search(cells)
+
+    monkeypatch.setattr(similar_texts, "_search", watched)
+    letter = story(7, 80)
+    df = spark.createDataFrame([(k, f"{letter} number{k}") for k in range(400)], "doc_id long, text string")
+    assert {r.component_id for r in similar_texts.similar_groups(df, cell_size=16).collect()} == {0}
+    assert max(n or 0 for n in largest) < 60
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
