@@ -126,7 +126,7 @@ def pseudonymise(df: DataFrame, key: str, text: str = "text", undo: bool = False
     value = whole_text(text)
     x = F.col
     rows = df.drop("n_replaced").withColumn(
-        "_found", F.when(value.contains("@") | value.rlike(r"\d\d\d"), F.regexp_extract_all(value, F.lit(FOUND), 0)).otherwise(F.array().cast("array<string>"))
+        "_found", F.when(value.rlike(r"[@\d]"), F.regexp_extract_all(value, F.lit(FOUND), 0)).otherwise(F.array().cast("array<string>"))
     )
     rows = rows.withColumn("_values", F.transform("_found", lambda v: F.struct(v.alias("value"), _kind(v).alias("kind"))))
     rows = rows.withColumn("_values", F.transform("_values", lambda v: F.struct(v["value"], v["kind"], _as_digits(v).alias("digits"))))

@@ -84,6 +84,20 @@ def test_pseudonyms_keep_formats_and_can_be_undone(spark, odd, empty):
     assert pseudonyms.pseudonymise(odd, "k").where("n_replaced > 0").count() == 0 == pseudonyms.pseudonymise(empty, "k").count()
 
 
+def _alone(spark, texts):
+    """For each text its pseudonymised form, and that form undone."""
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    made = pseudonyms.pseudonymise(df, "a key")
+    return [[r.text for r in d.orderBy("doc_id").collect()] for d in (made, pseudonyms.pseudonymise(made, "a key", undo=True))]
+
+
+def test_each_kind_of_personal_value_alone_in_a_text(spark):
+    # invented personal data
+    values = ["10.20.30.40", "+33 6 12 34 56 78", "jo@mail.example.com", "2019-02-28", "212-555-7713", "123-45-6789", "4111111111111111"]
+    made, back = _alone(spark, [f"it is {v} here" for v in values])
+    assert all(v not in m for v, m in zip(values, made)) and back == [f"it is {v} here" for v in values]
+
+
 @pytest.mark.parametrize("filter_bytes", [8, 1 << 16])
 def test_exact_duplicates_against_groups(spark, odd, filter_bytes):
     texts = [story(k % 37) for k in range(100)] + [None, "", "a", "A"]
