@@ -27,8 +27,12 @@ PHONE = (
 )
 COUNTRY = r"^\+\d{1,3}(?=\D)"  # stays as it is
 SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
-CARD = r"(?<!\d)(?<!\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d)"
-FOUND = "|".join((MAIL, DATE, ADDRESS, PHONE, SOCIAL, CARD, r"(?<!\d)\d{13,19}(?!\d)"))
+OTHERS = "|".join((MAIL, DATE, ADDRESS, PHONE, SOCIAL))
+
+# Where one number ends and the next begins shows only in the check digit, so the
+# usual groupings are tried at every place, and any other one on a whole run of digits.
+CARD = r"(?<!\d)(?=(\d{4}(?:[ -]\d{4}){3}(?!\d)|\d{4}[ -]\d{6}[ -]\d{4,5}(?!\d)|\d{13,19}(?!\d)))"
+CARD_RUN = r"(?<!\d)(?<!\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d|(?:\.\d{1,3}){3})"
 
 # The days from 1900-01-01 to 2099-12-31 are 17 times 4297, so they are a two-digit number.
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)
@@ -56,16 +60,20 @@ def permuted(values: Column, radices: Column, key: str, undo: bool = False) -> C
     return F.aggregate(F.array(*map(F.lit, order[::-1] if undo else order)), values, one_round)
 
 
-def _kind(value: Column) -> Column:
-    """Which check a found value passes; other long numbers, such as article codes, pass none."""
+def _is_card(value: Column) -> Column:
     digits = F.regexp_replace(value, r"[ -]", "")
+    return digits.rlike(r"^\d{13,19}$") & F.call_function("luhn_check", digits)
+
+
+def _kind(value: Column) -> Column:
+    """Which check a found value passes; dates that no calendar has pass none."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (
         F.when(value.contains("@"), "mail")
         .when(whole(DATE) & value.try_cast("date").isNotNull(), "date")
         .when(whole(ADDRESS), "address")
         .when(whole(PHONE) | whole(SOCIAL), "number")
-        .when(digits.rlike(r"^\d{13,19}$") & F.call_function("luhn_check", digits), "card")
+        .when(_is_card(value), "card")
     )
 
 
@@ -118,24 +126,31 @@ def pseudonymise(df: DataFrame, key: str, text: str = "text", undo: bool = False
 
     Found are mail addresses (the part before the @ is replaced), dates as
     yyyy-MM-dd, IPv4 addresses, telephone and social security numbers, and card
-    numbers with a valid check digit, which stay valid.  Equal values get equal
+    numbers with a valid check digit, which stay valid, also beside other numbers.  Equal values get equal
     pseudonyms in all rows, tables and runs with the same key, and `undo` with that
-    key restores them.  A null text stays null.  Every row gives one row; a column
+    key restores them, unless a pseudonym and the digits beside it happen to make
+    another valid card number.  A null text stays null.  Every row gives one row; a column
     named n_replaced is replaced.
     """
     value = whole_text(text)
     x = F.col
-    rows = df.drop("n_replaced").withColumn(
-        "_found", F.when(value.rlike(r"[@\d]"), F.regexp_extract_all(value, F.lit(FOUND), 0)).otherwise(F.array().cast("array<string>"))
-    )
+    none = F.array().cast("array<string>")
+    may_hold = value.rlike(r"\d(?:[ -]?\d){12}")
+    cards = F.when(may_hold, F.filter(F.regexp_extract_all(value, F.lit(CARD), 1), _is_card)).otherwise(none)
+    runs = F.when(may_hold, F.filter(F.regexp_extract_all(value, F.lit(CARD_RUN), 0), lambda run: _is_card(run) & ~run.rlike(OTHERS))).otherwise(none)
+    rows = df.drop("n_replaced").withColumns({"_cards": cards, "_runs": runs})
+    rest = F.filter("_runs", lambda run: ~F.exists("_cards", lambda card: run.contains(card)))
+    spelt = F.transform(F.array_distinct(F.concat("_cards", rest)), lambda card: F.concat(F.lit(r"|(?<!\d)"), card, F.lit(r"(?!\d)")))
+    rows = rows.withColumn("_pattern", F.concat(F.lit(OTHERS), F.array_join(spelt, "")))
+    rows = rows.withColumn("_found", F.when(value.rlike(r"[@\d]"), F.regexp_extract_all(value, x("_pattern"), F.lit(0))).otherwise(none))
     rows = rows.withColumn("_values", F.transform("_found", lambda v: F.struct(v.alias("value"), _kind(v).alias("kind"))))
     rows = rows.withColumn("_values", F.transform("_values", lambda v: F.struct(v["value"], v["kind"], _as_digits(v).alias("digits"))))
     rows = rows.withColumn(
         "_values",
         F.transform("_values", lambda v: F.struct(v["value"], v["kind"], v["digits"], permuted(v["digits"]["d"], v["digits"]["radix"], key, undo).alias("moved"))),
     )
-    between = F.split(value, FOUND, -1)
+    between = F.split(value, x("_pattern"), -1)
     joined = F.array_join(F.zip_with(between, F.transform("_values", _as_text), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     return rows.withColumns(
         {text: F.when(F.size("_found") == 0, x(text)).otherwise(joined), "n_replaced": F.size(F.filter("_values", lambda v: v["kind"].isNotNull()))}
-    ).drop("_found", "_values")
+    ).drop("_cards", "_runs", "_pattern", "_found", "_values")

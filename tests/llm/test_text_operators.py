@@ -98,6 +98,19 @@ def test_each_kind_of_personal_value_alone_in_a_text(spark):
     assert all(v not in m for v, m in zip(values, made)) and back == [f"it is {v} here" for v in values]
 
 
+def test_card_numbers_beside_other_numbers(spark):
+    # invented card numbers, as used in payment tests
+    plain, grouped, short, odd_groups = "4111111111111111", "4111 1111 1111 1111", "3782 822463 10005", "41111 11111 111111"
+    texts = [f"{plain} 12/27", f"{grouped} 12/27 123", f"{grouped} 737", f"3 {grouped}", f"2024 {grouped}", f"{grouped} 2019-02-28", f"{plain} 10.20.30.40"]
+    texts += [f"{short} 12/27", f"{grouped} {plain}", odd_groups, "1234 212-555-7713"]
+    made, _ = _alone(spark, texts)
+    for text, now in zip(texts, made):
+        assert re.sub(r"\d", "0", text.split(" 10.20")[0]) == re.sub(r"\d", "0", now)[: len(text.split(" 10.20")[0])]
+        assert not any(v in now for v in (plain, grouped, short, odd_groups, "2019-02-28", "10.20.30.40", "212-555")), (text, now)
+    alone = _alone(spark, [grouped])[0][0]
+    assert made[1] == f"{alone} 12/27 123" and made[2] == f"{alone} 737" and made[3] == f"3 {alone}" and made[4] == f"2024 {alone}"
+
+
 @pytest.mark.parametrize("filter_bytes", [8, 1 << 16])
 def test_exact_duplicates_against_groups(spark, odd, filter_bytes):
     texts = [story(k % 37) for k in range(100)] + [None, "", "a", "A"]
