@@ -2,8 +2,8 @@
 
 Every paragraph earns points for its length and commas and passes them to the
 elements around it, less with each level.  An element's points are discounted by
-the share of its text that is links.  The best element holds the article; its
-siblings that score well are kept too.
+the share of its text that is links.  The best element holds the article.  An
+article or main element around it is kept whole; elsewhere its siblings are kept too.
 """
 
 from __future__ import annotations
@@ -28,9 +28,10 @@ HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 LIST_LIKE = {"ul", "ol", "dl", "table", "tr", "body", "html", "div"}
 
-# Elements that never hold article text, by their tag, their role, or a word in their class or id.
-NOT_TEXT = set("script style noscript template title nav footer aside form button select textarea iframe object svg canvas audio video dialog menu".split())
+# Elements that never hold article text, by their tag or role.
+NOT_TEXT = set("script style noscript template title nav footer aside button select textarea iframe object svg canvas audio video dialog menu".split())
 NOT_TEXT_ROLES = set("navigation banner complementary contentinfo search dialog alert alertdialog menu menubar form toolbar".split())
+# Words in the class or id of elements that, like forms, hold none unless the page's text is inside them.
 NOT_TEXT_WORDS = set(
     "ad ads adv advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notification alert"
     " popup modal overlay newsletter subscribe subscription signup login comment comments disqus respond replies sidebar rail widget widgets related recommended"
@@ -45,7 +46,7 @@ class PageTree(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.skipped = ["html"], [-1], [False]
+        self.tags, self.parents, self.skipped, self.doubtful = ["html"], [-1], [False], [False]
         self.open: list[tuple[str, int]] = [("", 0)]
         self.count: Counter[str] = Counter()
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
@@ -84,12 +85,17 @@ class PageTree(HTMLParser):
         for name, value in attrs:
             if name == "role" and (value or "").lower() in NOT_TEXT_ROLES or name == "hidden" or name == "aria-hidden" and value == "true":
                 return True
-            if name in ("class", "id") and value and not NOT_TEXT_WORDS.isdisjoint(w.lower() for w in WORD.findall(value)):
-                return True
             if name == "style" and value and "display:none" in value.replace(" ", "").lower():
                 return True
         return False
 
+    def _is_doubtful(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag in ("html", "body"):
+            return False
+        return tag == "form" or any(
+            name in ("class", "id") and value and not NOT_TEXT_WORDS.isdisjoint(w.lower() for w in WORD.findall(value)) for name, value in attrs
+        )
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
             self.parts.append(" ") if tag != "hr" else self._end_block()
@@ -104,10 +110,12 @@ class PageTree(HTMLParser):
             self._close({"a"}, BLOCKS)
         at = self.open[-1][1]
         skipped = self.skipped[at] or self._is_skipped(tag, attrs)
-        if tag in BLOCKS or skipped and not self.skipped[at]:
+        doubtful = not skipped and self._is_doubtful(tag, attrs)
+        if tag in BLOCKS or doubtful or skipped and not self.skipped[at]:
             self.tags.append(tag)
             self.parents.append(at)
             self.skipped.append(skipped)
+            self.doubtful.append(doubtful)
             at = len(self.tags) - 1
         self.open.append((tag, at))
         self.count[tag] += 1
@@ -134,14 +142,40 @@ class PageTree(HTMLParser):
         self._end_block()
 
 
+def _without_doubtful(tree: PageTree) -> list[tuple[int, str, int]]:
+    """The page's blocks but those in doubtful elements that hold neither its article nor most of its paragraph text."""
+    if not any(tree.doubtful):
+        return tree.blocks
+    n = len(tree.tags)
+    length, in_paragraph = [0] * n, [False] * n
+    for k in range(n):
+        in_paragraph[k] = tree.tags[k] == "p" or k > 0 and in_paragraph[tree.parents[k]]
+    for at, text, in_links in tree.blocks:
+        length[at] += len(text) - in_links if in_paragraph[at] else 0
+    for k in range(n - 1, 0, -1):
+        length[tree.parents[k]] += length[k]
+    # comments and teasers are often articles too, but marked as such or shorter
+    articles = [k for k in range(n) if tree.tags[k] in ("article", "main") and not tree.doubtful[k] and length[k]]
+    opened, k = set(), max(articles, key=lambda k: length[k], default=-1)
+    while k >= 0:
+        opened.add(k)
+        k = tree.parents[k]
+    out = [False] * n
+    for k in range(1, n):
+        closed = tree.doubtful[k] and tree.tags[k] not in ARTICLE_HOLDERS and k not in opened and 2 * length[k] <= length[0]
+        out[k] = out[tree.parents[k]] or closed
+    return [b for b in tree.blocks if not out[b[0]]]
+
+
 def main_text(html: str) -> str:
     """The article's blocks, one a line."""
     tree = PageTree()
     tree.feed(html)
     tree.finish()
+    blocks = _without_doubtful(tree)
     n = len(tree.tags)
     points, length, linked, links = [0.0] * n, [0] * n, [0] * n, [0] * n
-    for at, text, in_links in tree.blocks:
+    for at, text, in_links in blocks:
         length[at] += len(text)
         linked[at] += in_links
         links[at] += in_links > 0
@@ -175,7 +209,7 @@ def main_text(html: str) -> str:
     for k in range(n):
         is_menu = tree.tags[k] in LIST_LIKE and k != best and links[k] >= 3 and density[k] > 0.6
         kept[k] = not is_menu and (stays(k) or k > 0 and kept[tree.parents[k]])
-    return "\n".join(text for at, text, _ in tree.blocks if kept[at])
+    return "\n".join(text for at, text, _ in blocks if kept[at])
 
 
 def extract_text(df: DataFrame, html: str = "html", into: str = "text") -> DataFrame:

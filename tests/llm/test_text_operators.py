@@ -184,6 +184,17 @@ def test_page_text_keeps_the_article_only(spark):
     assert found[1].n_chars == len(article)
 
 
+LONG = [f"Paragraph {k} of the story, with commas, is long enough to count as text of its own." for k in range(10)]
+
+
+def test_page_text_inside_layout_wrappers_and_forms():
+    many = "".join(f"<p>{t}</p>" for t in LONG)
+    extra = '<div class="sidebar"><p>Other news, in short.</p></div><div class="comments"><article class="comment"><p>Nice.</p></article></div>'
+    for start, end in (("<div class='page has-sidebar'>", "</div>"), ("<form action='/'>", "</form>")):
+        for inner in (f"<article>{many}</article>", f"<div>{many}</div>"):
+            assert page_text.main_text(f"<body>{start}{inner}{extra}{end}</body>").split("\n") == LONG, (start, inner[:5])
+
+
 def test_nearest_vectors_against_all_products(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-20, 20, (300, 10)).astype(float)
