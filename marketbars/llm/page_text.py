@@ -197,17 +197,27 @@ def main_text(html: str) -> str:
     if not length[best]:
         return ""
 
+    around, k = [], best
+    while k >= 0:
+        around.append(k)
+        k = tree.parents[k]
+    whole = [k for k in around if tree.tags[k] == "article"] or [k for k in around if tree.tags[k] == "main"]
+
+    top = whole[-1] if whole else best
+
     def stays(k: int) -> bool:
-        if k == best:
+        if k == top:
             return True
-        if tree.parents[k] != tree.parents[best]:
+        if tree.parents[k] != tree.parents[top] or density[k] >= 0.3:
             return False
+        if not whole:
+            return True
         is_text = tree.tags[k] in HEADINGS or tree.tags[k] == "p" and length[k] > 80
-        return density[k] < 0.3 and (is_text or score[k] >= max(2.0, 0.2 * score[best]))
+        return top == best and (is_text or score[k] >= max(2.0, 0.2 * score[best]))  # an article in several parts
 
     kept = [False] * n
     for k in range(n):
-        is_menu = tree.tags[k] in LIST_LIKE and k != best and links[k] >= 3 and density[k] > 0.6
+        is_menu = tree.tags[k] in LIST_LIKE and k not in around and links[k] >= 3 and density[k] > 0.6
         kept[k] = not is_menu and (stays(k) or k > 0 and kept[tree.parents[k]])
     return "\n".join(text for at, text, _ in blocks if kept[at])
 

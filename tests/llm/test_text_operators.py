@@ -187,6 +187,14 @@ def test_page_text_keeps_the_article_only(spark):
 LONG = [f"Paragraph {k} of the story, with commas, is long enough to count as text of its own." for k in range(10)]
 
 
+def test_page_text_keeps_short_parts_of_an_article():
+    many = "".join(f"<p>{t}</p>" for t in LONG)
+    parts = f"<section>{many}</section><section><p>A short end.</p></section><blockquote>Quoted.</blockquote><pre>x = 1</pre>"
+    for holder in ("article", "main", "div"):
+        page = f"<body><nav>Menu</nav><{holder}>{parts}</{holder}></body>"
+        assert page_text.main_text(page).split("\n") == [*LONG, "A short end.", "Quoted.", "x = 1"], holder
+
+
 def test_page_text_inside_layout_wrappers_and_forms():
     many = "".join(f"<p>{t}</p>" for t in LONG)
     extra = '<div class="sidebar"><p>Other news, in short.</p></div><div class="comments"><article class="comment"><p>Nice.</p></article></div>'
