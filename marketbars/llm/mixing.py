@@ -75,11 +75,12 @@ def mix_sources(
     return rows.join(chosen, in_source).select(*rest, "size", "source_size", "target", copies.alias("copies"))
 
 
-def repeat_rows(df: DataFrame, copies: DataFrame, id: str = "doc_id") -> DataFrame:
-    """`df` with each row as often as `copies` (id, copies) says, with all its columns.
+def repeat_rows(df: DataFrame, copies: DataFrame, id: str = "doc_id", source: str = "source") -> DataFrame:
+    """`df` with each row as often as `copies`, made by `mix_sources`, says, with all its columns.
 
-    Ids must be unique in `copies`; rows with an id that it lacks are left out.
+    Rows of one source that share an id, null included, have the same number of copies,
+    so each is repeated by itself.  Rows that `copies` lacks are left out.
     """
-    times = copies.select(F.col(id).alias("_id"), F.col("copies").alias("_copies")).where("_copies > 0")
-    met = df.join(times, F.col(id).eqNullSafe(F.col("_id")))
+    times = copies.where("copies > 0").select(F.col(id).alias("_id"), F.col(source).alias("_source"), F.col("copies").alias("_copies")).distinct()
+    met = df.join(times, F.col(id).eqNullSafe(F.col("_id")) & F.col(source).eqNullSafe(F.col("_source")))
     return met.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*df.columns)

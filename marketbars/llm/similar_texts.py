@@ -282,6 +282,12 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", cell_s
 
 
 def drop_similar(df: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of `df` with the smallest id of their group of similar texts, with all their columns."""
-    gone = similar_groups(df, id, text).where(~F.col(id).eqNullSafe(F.col("component_id"))).select(F.col(id).alias("_gone")).distinct()
-    return df.join(gone, F.col(id).eqNullSafe(F.col("_gone")), "left_anti")
+    """One row of `df` for each group of similar texts, the one with the smallest id, with all its columns.
+
+    A null id comes last, and rows that share an id are told apart by their text.
+    Only rows that share both stay or go together.
+    """
+    row = F.struct(F.col(id).isNull().alias("no_id"), F.col(id).alias("id"), F.xxhash64(whole_text(text)).alias("text_hash"))
+    rows = df.withColumn("_row", row)
+    gone = similar_groups(rows, "_row", text).where("_row != component_id").select("_row").distinct()
+    return rows.join(gone, "_row", "left_anti").select(*df.columns)

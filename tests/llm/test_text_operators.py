@@ -166,6 +166,15 @@ def test_form_letters_do_not_meet_in_one_group(spark, monkeypatch):
     assert max(n or 0 for n in largest) < 60
 
 
+def test_near_copies_go_row_by_row(spark):
+    near = story(5, 100)
+    rows = [(1, near), (None, near + " more"), (None, story(6)), (None, story(8)), (2, near + " again"), (2, story(9)), (1, near + " too")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in similar_texts.drop_similar(df).collect()]
+    assert len(left) == 4 and {(None, story(6)), (None, story(8)), (2, story(9))} < set(left)
+    assert [k for k, t in left if t.startswith(near)] == [1]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -251,6 +260,15 @@ def test_mix_reaches_targets(spark, odd, empty):
     assert mixing.repeat_rows(df, copies).count() == mix["copies"].sum()
 
 
+def test_rows_without_or_with_shared_ids_are_repeated_by_themselves(spark):
+    rows = [(k if k > 20 else None if k % 2 else 7, f"text {k}", "ab"[k % 3 == 0]) for k in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    copies = mixing.mix_sources(df, (1, 3))
+    repeated = mixing.repeat_rows(df, copies)
+    assert repeated.count() == copies.agg(F.sum("copies")).first()[0]
+    assert repeated.groupBy("text").count().agg(F.max("count")).first()[0] <= 3
+
+
 def test_language_of_held_out_texts(spark, odd, empty):
     samples = {"aa": "banana mango papaya guava lemon", "bb": "schiff strasse brücke fluss wasser", "cc": "río montaña niño español año"}
     rng = np.random.default_rng(5)
