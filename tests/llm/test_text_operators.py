@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketbars.llm import bloom, components, exact_duplicates, language, mixing, page_text, pseudonyms, sentencepieces, similar_texts, token_counts, toxicity, vector_search
 
 WORDS = "the river ran over old stones while seven grey herons stood and watched small fish turn in the slow green water below".split()
@@ -282,6 +283,11 @@ def test_language_of_held_out_texts(spark, odd, empty):
     assert language.train_language_model(empty.withColumn("lang", F.lit(None).cast("string")), "doc_id").languages == ["und"]
 
 
+def test_documents_without_any_language_label_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "río", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identified(spark, docs, "").collect()} == {1, 4}
+
+
 def test_bloom_filter_never_misses():
     filter, values = bloom.BloomFilter(64), np.arange(1000, dtype=np.int64) * 7919
     filter.add(values)
