@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketbars.llm import exact_duplicates as exact
-from marketbars.llm import language, mixing, page_text, pseudonyms, sentencepieces, similar_texts, token_counts, toxicity, vector_search
+from marketbars.llm import language, mixing, page_text, pseudonyms, repeated_passages, sentencepieces, similar_texts, token_alignment, token_counts, toxicity, vector_search
 
 WEIGHTS = (1, 2, 3)
-WORD_VOCABULARY, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
+WORD_VOCABULARY, BYTE_VOCABULARY, PIECE_MODEL = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
+PASSAGE_BYTES = 400
 DEMO_KEY = "pseudonyms of the ready-made query; real data needs a secret key"
 
 
@@ -93,3 +94,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _is_in_fold(4, 2)
     model = language.train_language_model(docs.where(~held_out), "doc_id")
     return language.identify_language(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def passage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document also stands elsewhere in the corpus, and a hash of what remains."""
+    found = repeated_passages.repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"), PASSAGE_BYTES)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignment_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a SentencePiece model align in every document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = token_alignment.align_tokens(docs, vocabulary_file(BYTE_VOCABULARY), vocabulary_file(PIECE_MODEL))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
