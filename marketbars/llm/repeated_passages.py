@@ -97,7 +97,7 @@ def pieces_of(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, ...]]
         first, windows = first[inside], windows[inside]
         if not len(first):
             continue
-        name = grams[chosen[first]]
+        name = mixed(grams[chosen[first]])  # least values have few high bits, by which filters deal
         whole = prints.of(first, windows + length - 1)
         text = np.searchsorted(at, first + low, "right") - 1
         again = (name[1:] == name[:-1]) & (whole[1:] == whole[:-1]) & (first[1:] == first[:-1] + windows[:-1]) & (text[1:] == text[:-1])

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ ASKING_A_TASK = 1 << 17
 WORDS_A_LEAF = 24
 WORDS_HELD = 1 << 19
 LETTERS_COMPARED = 1 << 22
+LONG_TEXT = 1 << 20
 
 
 def lower_ascii(text: str) -> str:
@@ -38,6 +39,11 @@ def lower_ascii(text: str) -> str:
     return text.encode().lower().decode()
 
 
+def letter_runs(text: str) -> Iterable[str]:
+    """The runs of letters in a text, small ones only; those of a long text one at a time."""
+    return LETTERS.findall(text) if len(text) < LONG_TEXT else map(re.Match.group, LETTERS.finditer(text))
+
+
 def word_counts(df: DataFrame, text: str = "text", least_letters: int = 1) -> DataFrame:
     """(word, n): how often each run of Latin letters of `least_letters` or more occurs in all texts, A-Z in small letters."""
 
@@ -49,7 +55,7 @@ def word_counts(df: DataFrame, text: str = "text", least_letters: int = 1) -> Da
         seen: Counter[str] = Counter()
         for batch in batches:
             for value in batch.column(0):
-                seen.update(map(re.Match.group, LETTERS.finditer(lower_ascii(value.as_py()))))
+                seen.update(letter_runs(lower_ascii(value.as_py())))
                 if len(seen) > WORDS_HELD:
                     yield told()
                     seen.clear()
