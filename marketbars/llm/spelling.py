@@ -29,7 +29,7 @@ WORDS_A_BOX = 1 << 14
 SAMPLED_WORDS = 1 << 15
 ASKING_A_TASK = 1 << 17
 WORDS_A_LEAF = 24
-WORDS_HELD = 1 << 19
+WORDS_HELD = 1 << 17
 LETTERS_COMPARED = 1 << 22
 LONG_TEXT = 1 << 20
 
