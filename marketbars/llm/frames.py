@@ -18,6 +18,12 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def spread_if_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """`df` stored and, if it has few rows, marked to be copied to every task instead of shuffling what it is joined with."""
+    df = kept(df)
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

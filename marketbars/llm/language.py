@@ -153,7 +153,7 @@ def train_language_model(labelled: DataFrame, id: str, text: str = "text", lang:
             at = np.flatnonzero(m.weights.any(axis=1))
             yield pd.DataFrame({"languages": [m.languages], "slots": [at], "weights": [m.weights[at].ravel()], "temperature": [m.temperature]})
 
-    found = sample.coalesce(1).mapInPandas(fitted, "languages array<string>, slots array<int>, weights array<double>, temperature double").first()
+    found = sample.repartition(1).mapInPandas(fitted, "languages array<string>, slots array<int>, weights array<double>, temperature double").first()
     if not found:
         return LanguageModel([UNKNOWN], np.zeros((SLOTS + 1, 1)), 1.0)
     weights = np.zeros((SLOTS + 1, len(found["languages"])))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F, Window as W
 
-from marketbars.llm.frames import hashed_share, kept, whole_text, word_count
+from marketbars.llm.frames import hashed_share, kept, spread_if_small, whole_text, word_count
 
 
 def _ranked(sources: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def mix_sources(
     sizes = rows.groupBy(F.col("_source").alias("source")).agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, most).withColumnRenamed("source", "_of")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    targets = kept(targets.withColumn("_whole", F.floor(rate)).withColumn("_fraction", rate - F.floor(rate)))
+    targets = spread_if_small(targets.withColumn("_whole", F.floor(rate)).withColumn("_fraction", rate - F.floor(rate)))
 
     def extra(draw):
         return hashed_share(F.col(id), F.lit(seed), draw) < F.col("_fraction")
@@ -70,7 +70,7 @@ def mix_sources(
     drawn = rows.join(targets.select("_of", "_fraction"), in_source).groupBy(F.col("_of").alias("_drawn")).agg(F.array(*words).alias("_words"))
     misses = F.transform("_words", lambda x: F.abs(x + F.col("_whole") * F.col("source_size") - F.col("target")))
     nearest = (F.array_position(misses, F.array_min(misses)) - 1).cast("int")
-    chosen = targets.join(drawn, F.col("_of").eqNullSafe(F.col("_drawn"))).withColumn("_draw", nearest).drop("_words", "_drawn")
+    chosen = spread_if_small(targets.join(drawn, F.col("_of").eqNullSafe(F.col("_drawn"))).withColumn("_draw", nearest).drop("_words", "_drawn"))
     copies = F.col("_whole") + extra(F.col("_draw")).cast("long")
     return rows.join(chosen, in_source).select(*rest, "size", "source_size", "target", copies.alias("copies"))
 

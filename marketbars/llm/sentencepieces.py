@@ -6,8 +6,8 @@ back.  So the encoding is the one path of weight 0 through a graph in which ever
 other step weighs minus infinity, and the best path can be found with a max-plus
 scan.  A giant text is cut into chunks.  Each chunk yields a transfer matrix: from
 which piece across its left border can which piece across its right border be
-reached.  The matrices are combined from left to right, which settles the piece
-across every border, and then each chunk is encoded by itself between its borders.
+reached.  Neighbouring matrices are combined pairwise, which settles the piece across
+every border, and then each chunk is encoded by itself between its borders.
 """
 
 from __future__ import annotations
@@ -16,15 +16,15 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from marketbars.llm.frames import kept, whole_text
 
 CHUNK_CHARS = 1 << 16
-REMEMBERED = 1 << 17
+REMEMBERED_CHARS = 1 << 20
 Border = tuple[int, int]  # characters that the piece across a border has before and after it
+Transfer = list[tuple[Border, Border]]  # which piece across the right border follows which across the left one
 NO_PIECE: Border = (0, 0)
 
 
@@ -43,6 +43,7 @@ class PieceModel:
             raise ValueError("the model rewrites texts or has pieces that go across a word's start")
         self.lead = len(p.encode("\n"))
         self.words: dict[str, bytes] = {}  # ids as 32-bit numbers
+        self.held = 0
         self.spelt = [b""] * p.get_piece_size()
         for piece, i in self.pieces.items():
             self.spelt[i] = piece.encode()
@@ -57,10 +58,12 @@ class PieceModel:
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text that starts and ends at borders of pieces."""
         words = _words(text)
-        if len(self.words) > REMEMBERED:
+        if self.held > REMEMBERED_CHARS:
             self.words.clear()
+            self.held = 0
         if new := list(set(words).difference(self.words)):
             self.words.update((word, np.array(ids, np.int32).tobytes()) for word, ids in zip(new, self._raw(new)))
+            self.held += sum(map(len, new))
         return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -101,7 +104,7 @@ class PieceModel:
                     open_[end, stop] = open_.get((end, stop), 0) | entries
         return done
 
-    def transfer(self, text: str, begin: int, end: int, first: bool) -> list[tuple[Border, Border]]:
+    def transfer(self, text: str, begin: int, end: int, first: bool) -> Transfer:
         """The entries of weight 0 of a chunk's matrix.
 
         `text` is the chunk from `begin` to `end` with `longest` characters around it.
@@ -153,19 +156,31 @@ def _word_starts(text: str, lo: int, hi: int) -> list[int]:
     return [] if first is None else [first, found(range(hi - 1, first - 1, -1))]
 
 
-def settle_borders(transfers: list[list[tuple[Border, Border]]]) -> list[Border]:
+def _combined(transfers: list[Transfer]) -> tuple:
+    """(matrix, left half, right half) of neighbouring chunks; halves are combined in the same way, as max-plus products may be."""
+    if len(transfers) == 1:
+        return transfers[0], None, None
+    left, right = _combined(transfers[: len(transfers) // 2]), _combined(transfers[len(transfers) // 2 :])
+    onward: dict[Border, list[Border]] = {}
+    for into, out in right[0]:
+        onward.setdefault(into, []).append(out)
+    return [(into, out) for into, middle in left[0] for out in onward.get(middle, ())], left, right
+
+
+def _traced(node: tuple, into: Border, out: Border) -> list[Border]:
+    """The piece across each chunk's right border on the one path between two borders."""
+    matrix, left, right = node
+    if left is None:
+        return [out]
+    ends = {middle for middle, last in right[0] if last == out}
+    middle = next(m for first, m in left[0] if first == into and m in ends)
+    return _traced(left, into, middle) + _traced(right, middle, out)
+
+
+def settle_borders(transfers: list[Transfer]) -> list[Border]:
     """The piece across each chunk's right border on the one path through all matrices; the last has nothing after it."""
-    back: list[dict[Border, Border]] = []
-    open_ = {NO_PIECE}
-    for matrix in transfers:
-        back.append({out: into for into, out in matrix if into in open_})
-        open_ = set(back[-1])
-    at = next(b for b in open_ if b[1] == 0)
-    settled = []
-    for steps in reversed(back):
-        settled.append(at)
-        at = steps[at]
-    return settled[::-1]
+    whole = _combined(transfers)
+    return _traced(whole, NO_PIECE, next(out for into, out in whole[0] if into == NO_PIECE and out[1] == 0))
 
 
 @lru_cache(maxsize=1)
@@ -174,6 +189,11 @@ def model_for(model: bytes) -> PieceModel:
     return PieceModel(model)
 
 
+def _as_read(text: str) -> Column:
+    """The text as the library reads it: null is empty and a lower block (U+2581), its sign for a space, is one."""
+    return F.replace(whole_text(text), F.lit("▁"), F.lit(" "))
+
+
 def _read(path: str) -> bytes:
     with open(path, "rb") as f:
         return f.read()
@@ -199,7 +219,7 @@ def encode_pieces(df: DataFrame, model_file: str, text: str = "text", into: str
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.zeros(0, np.int32)])))
 
-    short = df.where(~giant).withColumn(into, encoded(whole_text(text)))
+    short = df.where(~giant).withColumn(into, encoded(_as_read(text)))
     long = kept(df.where(giant).withColumn("_row", F.monotonically_increasing_id()))
     if long.isEmpty():
         return short
@@ -209,20 +229,20 @@ def encode_pieces(df: DataFrame, model_file: str, text: str = "text", into: str
 def _encode_giants(rows: DataFrame, model, text: str, chunk_chars: int) -> DataFrame:
     """(_row, _ids) for giant texts."""
     around = 64  # more than any piece's length
-    size = F.length("_t")
-    chunks = kept(
-        rows.select("_row", F.concat(F.lit(" "), whole_text(text)).alias("_t"))
-        .withColumn("_n", F.floor(size / chunk_chars).cast("int"))  # the last chunk takes the rest, so none is short
-        .select("_row", "_t", "_n", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("k"))
-        .select(
-            "_row",
-            "k",
-            F.least(F.lit(around), F.col("k") * chunk_chars).alias("begin"),
-            F.when(F.col("k") < F.col("_n") - 1, chunk_chars).otherwise(size - F.col("k") * chunk_chars).alias("width"),
-            F.col("_t").substr(F.greatest(F.lit(0), F.col("k") * chunk_chars - around) + 1, F.lit(2 * (chunk_chars + around))).alias("part"),
-        )
-        .repartition("_row", "k")
-    )
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+                whole = " " + value.as_py()
+                last = len(whole) // chunk_chars - 1  # takes the rest, so no chunk is short
+                for k in range(last + 1):
+                    at, end = k * chunk_chars, (k + 1) * chunk_chars if k < last else len(whole)
+                    low = max(0, at - around)
+                    made = {"_row": [row], "k": pa.array([k], pa.int32()), "begin": pa.array([at - low], pa.int32()), "width": pa.array([end - at], pa.int32()), "part": [whole[low : end + around]]}
+                    yield pa.RecordBatch.from_pydict(made)
+
+    chunks = rows.select("_row", _as_read(text)).mapInArrow(cut, "_row long, k int, begin int, width int, part string")
+    chunks = kept(chunks.repartition("_row", "k"))
 
     def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = model_for(model.value)
@@ -254,10 +274,11 @@ def _encode_giants(rows: DataFrame, model, text: str, chunk_chars: int) -> DataF
         .applyInArrow(borders, "_row long, k int, from int, back int, over int")
     )
 
-    @F.pandas_udf("array<int>")
-    def between(part: pd.Series, start: pd.Series, stop: pd.Series, over: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def between(part: pa.Array, start: pa.Array, stop: pa.Array, over: pa.Array) -> pa.Array:
         m = model_for(model.value)
-        return pd.Series([np.concatenate([m.encode(p[a:b]), m.encode(p[b:c])]) for p, a, b, c in zip(part, start, stop, over)])
+        rows = zip(*(x.to_pylist() for x in (part, start, stop, over)))
+        return pa.array([np.concatenate([m.encode(p[a:b]), m.encode(p[b:c])]) for p, a, b, c in rows], pa.list_(pa.int32()))
 
     end = F.col("begin") + F.col("width")
     return (
@@ -272,9 +293,9 @@ def decode_pieces(df: DataFrame, model_file: str, pieces: str = "pieces", into:
     """`df` plus the text that an array of SentencePiece ids spells; null and empty arrays give the empty text."""
     model = df.sparkSession.sparkContext.broadcast(_read(model_file))
 
-    @F.pandas_udf("string")
-    def decoded(ids: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")  # of the same kind as the encoding, so that one worker does both
+    def decoded(ids: pa.Array) -> pa.Array:
         m = model_for(model.value)
-        return pd.Series(["" if x is None else m.decode(x) for x in ids], dtype=object)
+        return pa.array([m.decode(x.values.to_numpy()) if x.is_valid else "" for x in ids], pa.string())
 
     return df.withColumn(into, decoded(F.col(pieces)))

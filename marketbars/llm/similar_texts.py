@@ -23,13 +23,14 @@ from pyspark.sql import DataFrame, functions as F, Window as W
 
 from marketbars.llm.bloom import filter_of
 from marketbars.llm.components import components
-from marketbars.llm.frames import kept, shuffle_partitions, whole_text
+from marketbars.llm.frames import kept, shuffle_partitions, spread_if_small, whole_text
 from marketbars.llm.words import mixed, shingle_sets
 
 SIMILAR = 75  # per cent of the union that two linked sets share
 PREFIX, PREFIX_SHARED = 40, 15  # per cent of a set; follow from SIMILAR as said above
 POSTINGS_A_PACK = 1 << 19
-TEXTS_A_CELL = 64
+SHINGLES_A_CELL = 1 << 17
+CENTRAL_TEXTS = 32
 PROBE_COST = 0.01  # of looking up a long list against merging it
 
 
@@ -221,44 +222,52 @@ def _search(cells: DataFrame) -> DataFrame:
     return cells.groupBy("block", "cell").applyInArrow(searched, "a long, b long")
 
 
-def _links(found: DataFrame, cell_size: int) -> DataFrame:
+def _dealt(sets: DataFrame, listed_parts: str, asking_parts: str) -> DataFrame:
+    """Every set in each cell where it is needed: listed in its part, asking in its own, so that all pairs of parts meet."""
+    cell = F.concat_ws("-", "part", "own")
+    part, own = (F.pmod(F.xxhash64("sig", F.lit(k)), F.col(n)).cast("int") for k, n in ((1, listed_parts), (0, asking_parts)))
+    listed = sets.where("is_listed").withColumn("part", part).withColumn("own", F.explode(F.sequence(F.lit(0), F.col(asking_parts) - 1)))
+    asking = sets.withColumn("own", own).withColumn("part", F.explode(F.sequence(F.lit(0), F.col(listed_parts) - 1)))
+    return listed.select("block", cell.alias("cell"), "sig", "shingles", F.lit(True).alias("listed"), F.lit(False).alias("asks")).union(
+        asking.select("block", cell.alias("cell"), "sig", "shingles", F.lit(False).alias("listed"), F.lit(True).alias("asks"))
+    )
+
+
+def _placed(found: DataFrame, cell_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """(sets of blocks that fit into one cell, the others with the number of cells they need)."""
+    cells = found.groupBy("block").agg(F.ceil(F.sum("n") / cell_shingles).cast("int").alias("cells")).where("cells > 1")
+    sets = kept(found.join(spread_if_small(cells), "block", "left"))
+    alone = sets.where("cells is null").select("block", F.lit("").alias("cell"), "sig", "shingles", F.lit(True).alias("listed"), F.lit(True).alias("asks"))
+    return alone, sets.where("cells is not null")
+
+
+def _links(found: DataFrame, cell_shingles: int) -> DataFrame:
     """(a, b) links that connect every two sets that any chain of links connects.
 
-    A small block is one cell.  A large one is cut: first all its sets ask the few
-    whose shingles are the most popular, which gathers copies of one text around
-    it.  Then only sets outside the block's largest group are listed, in parts, and
-    every part is asked by all sets of the block.
+    A block of up to `cell_shingles` is one cell.  A larger one is cut: first all its
+    sets ask the few whose shingles are the most popular, which gathers copies of one
+    text around them.  Then only sets outside the block's largest group are listed, in
+    parts, and every part is asked by all sets of the block.
     """
-    sizes = found.groupBy("block").agg(F.count("*").alias("size"))
-    sets = found.join(sizes, "block").withColumn("cells", F.ceil(F.col("size") / cell_size).cast("int"))
-    sets = kept(sets.withColumn("own", F.pmod(F.xxhash64("sig"), F.col("cells")).cast("int")))
+    alone, large = _placed(found, cell_shingles)
+    links = _search(alone)
+    if large.isEmpty():
+        return links
     # sets of equal popularity are common, so a hash decides between them; each task passes on its first few only
     place = F.row_number().over(W.partitionBy("block").orderBy(F.desc(F.col("popularity") / F.col("n")), F.xxhash64("sig", F.lit(2)), "sig"))
-    central = sets.where("cells > 1").select("block", "sig", "popularity", "n").withColumn("place", place).where(F.col("place") <= max(1, cell_size // 2))
-    sets = sets.join(central.select("sig", F.lit(True).alias("central")), "sig", "left")
-    sets = kept(sets.withColumn("listed", (F.col("cells") == 1) | F.col("central").isNotNull()).drop("central"))
-    in_cells = F.when(F.col("listed"), F.sequence(F.lit(0), F.col("cells") - 1)).otherwise(F.array("own"))
-    first = kept(
-        _search(
-            sets.withColumn("cell", F.explode(in_cells)).select("block", "cell", "sig", "shingles", "listed", (F.col("cell") == F.col("own")).alias("asks"))
-        )
-    )
-    large = sets.where("cells > 1")
-    if large.isEmpty():
-        return first
-    grouped = kept(large.join(components(first).toDF("sig", "group"), "sig", "left").withColumn("group", F.coalesce("group", "sig")).drop("listed"))
-    main = grouped.groupBy("block", "group").agg(F.count("*").alias("in_group")).groupBy("block").agg(F.max_by("group", F.struct("in_group", "group")).alias("main"))
-    rest = grouped.join(main, "block").where(F.col("group") != F.col("main"))
-    parts = rest.groupBy("block").agg(F.ceil(F.count("*") / cell_size).cast("int").alias("parts"))
-    rest = rest.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("sig", F.lit(1)), F.col("parts")).cast("int"))
-    cell = F.concat_ws("-", "part", "cell")
-    listed = rest.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1))).select("block", cell.alias("cell"), "sig", "shingles", F.lit(True).alias("listed"), F.lit(False).alias("asks"))
-    asking = grouped.join(parts, "block").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("cell", F.col("own"))
-    asking = asking.select("block", cell.alias("cell"), "sig", "shingles", F.lit(False).alias("listed"), F.lit(True).alias("asks"))
-    return first.union(_search(listed.union(asking)))
-
-
-def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", cell_size: int = TEXTS_A_CELL) -> DataFrame:
+    central = large.select("block", "sig", "popularity", "n").withColumn("place", place).where(F.col("place") <= CENTRAL_TEXTS)
+    central = spread_if_small(central.select("sig", F.lit(True).alias("is_listed")))
+    first = kept(_search(_dealt(large.join(central, "sig", "left").fillna(False, "is_listed").withColumn("parts", F.lit(1)), "parts", "cells")))
+    grouped = kept(large.join(components(first).toDF("sig", "group"), "sig", "left").withColumn("group", F.coalesce("group", "sig")))
+    sizes = grouped.groupBy("block", "group").agg(F.count("*").alias("in_group"), F.sum("n").alias("n"))
+    largest = F.max_by("group", F.struct("in_group", "group")).alias("main")
+    blocks = sizes.groupBy("block").agg(largest, (F.sum("n") - F.max_by("n", F.struct("in_group", "group"))).alias("rest"))
+    blocks = blocks.where("rest > 0").select("block", "main", F.ceil(F.col("rest") / cell_shingles).cast("int").alias("parts"))
+    left = grouped.join(spread_if_small(blocks), "block").withColumn("is_listed", F.col("group") != F.col("main"))
+    return links.union(first).union(_search(_dealt(left, "parts", "cells")))
+
+
+def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", cell_shingles: int = SHINGLES_A_CELL) -> DataFrame:
     """(id, n_shingles, component_id) for every row of `df`.
 
     Words are what stands between blanks, with A-Z in small letters.  component_id is
@@ -274,7 +283,7 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", cell_s
         return pa.StructArray.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["n", "sig"])
 
     sets = kept(df.select(F.col(id).alias("id"), F.xxhash64(id).alias("row_hash"), measured(whole_text(text)).alias("d")).select("id", "row_hash", "d.*"))
-    groups = components(_links(_blocks(_candidates(df, id, text, sets.where("n > 0"))), cell_size)).toDF("sig", "group")
+    groups = components(_links(_blocks(_candidates(df, id, text, sets.where("n > 0"))), cell_shingles)).toDF("sig", "group")
     placed = kept(sets.where("n > 0").join(groups, "sig", "left").select("id", "n", F.coalesce("group", "sig").alias("group")))
     least = placed.groupBy("group").agg(F.min("id").alias("component_id"))
     alone = sets.where("n = 0").select("id", "n", F.col("id").alias("component_id"))

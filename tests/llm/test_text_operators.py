@@ -59,12 +59,13 @@ def test_pieces_equal_the_library_and_decode_again(spark, odd):
     from sentencepiece import SentencePieceProcessor
 
     library = SentencePieceProcessor(model_file=model)
-    texts = [*ODD, story(1, 300), "nospaceatall" * 60, " " * 300, "3.14159" * 50 + "  a\n\nb"]
+    texts = [*ODD, story(1, 300), "nospaceatall" * 60, " " * 300, "3.14159" * 50 + "  a\n\nb", "▁a▁▁b ▁ c▁" * 40, "▁"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pieces = sentencepieces.encode_pieces(df, model, chunk_chars=100)
     for r in sentencepieces.decode_pieces(pieces, model, into="back").collect():
         assert list(r.pieces) == library.encode(r.text or "")
-        assert r.back == (r.text or "")
+        assert r.back == (r.text or "").replace("▁", " ")
+    assert sentencepieces.encode_pieces(df.limit(0), model).count() == 0
     assert sentencepieces.encode_pieces(odd, model).count() == odd.count()
 
 
@@ -127,8 +128,20 @@ def test_exact_duplicates_against_groups(spark, odd, filter_bytes):
     assert exact_duplicates.exact_duplicates(odd.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("cell_size", [4, 64])
-def test_similar_groups_against_all_pairs(spark, odd, cell_size):
+def test_large_blocks_are_copied_few_times(spark):
+    rng = np.random.default_rng(5)
+    rows = [(k, 80, 80 * 900, [*map(int, rng.integers(0, 10**6, 80))], 1) for k in range(900)]
+    found = spark.createDataFrame(rows, "sig long, n long, popularity long, shingles array<long>, block long")
+    alone, large = similar_texts._placed(found, 24_000)
+    assert alone.count() == 0 and large.first().cells == 3
+    placed = similar_texts._dealt(large.withColumn("is_listed", F.lit(True)), "cells", "cells")
+    assert placed.count() == 2 * 3 * 900  # not the square of the block
+    sizes = [r["count"] for r in placed.groupBy("cell").count().collect()]
+    assert len(sizes) == 9 and max(sizes) < 800
+
+
+@pytest.mark.parametrize("cell_shingles", [300, 1 << 17])
+def test_similar_groups_against_all_pairs(spark, odd, cell_shingles):
     texts = ODD + [story(k) for k in range(5)]
     for k in range(40):  # copies of one text with one to twelve words changed
         words = story(99, 120).split()
@@ -148,7 +161,7 @@ def test_similar_groups_against_all_pairs(spark, odd, cell_size):
                 a, b = sorted((group[i], group[j]))
                 group = [a if g == b else g for g in group]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_texts.similar_groups(df, cell_size=cell_size).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_texts.similar_groups(df, cell_shingles=cell_shingles).collect()}
     assert found == {k: (len(sets[k]), group[k]) for k in range(len(texts))}
     assert similar_texts.similar_groups(odd.limit(0)).count() == 0
 
@@ -163,7 +176,7 @@ def test_form_letters_do_not_meet_in_one_group(spark, monkeypatch):
     monkeypatch.setattr(similar_texts, "_search", watched)
     letter = story(7, 80)
     df = spark.createDataFrame([(k, f"{letter} number{k}") for k in range(400)], "doc_id long, text string")
-    assert {r.component_id for r in similar_texts.similar_groups(df, cell_size=16).collect()} == {0}
+    assert {r.component_id for r in similar_texts.similar_groups(df, cell_shingles=2000).collect()} == {0}
     assert max(n or 0 for n in largest) < 60
 
 
