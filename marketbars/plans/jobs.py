@@ -66,7 +66,7 @@ def summary_job(
     Earlier summary rows are kept as they are; a symbol without price rows adds nothing.
     """
     tables.create_table(spark, summary_table, SUMMARY, summary_location, provider=provider)
-    tables.append(summaries(spark.table(price_table), symbols), summary_table)
+    tables.append(summaries(tables.read_table(spark, price_table), symbols), summary_table)
 
 
 def summary_refresh(
@@ -85,7 +85,7 @@ def summary_refresh(
     tables.finish_rewrite(spark, summary_table)
     # The fresh means are small (symbols x years); staging them once also
     # tells which requested symbols still have price rows.
-    with tables.staged(summaries(spark.table(price_table), symbols)) as (fresh, _):
+    with tables.staged(summaries(tables.read_table(spark, price_table), symbols)) as (fresh, _):
         existing = spark.table(summary_table).select(PARTITION_COLUMN).distinct()
         if symbols is not None:
             wanted = (
@@ -103,7 +103,7 @@ def summary_refresh(
 def yearly_performance_job(spark: SparkSession, price_table: str, table: str, location: str) -> None:
     """Every symbol's yearly return, volatility and deepest fall -> a table that replaces the earlier result."""
     tables.create_table(spark, table, PERFORMANCE, location)
-    tables.replace_table(yearly_performance(spark.table(price_table)), table)
+    tables.replace_table(yearly_performance(tables.read_table(spark, price_table)), table)
 
 
 def csv_report_job(spark: SparkSession, csv_paths: str | Sequence[str], report_root: str) -> None:

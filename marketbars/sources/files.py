@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from marketbars.functions.symbols import decoded_path, symbol_of_file, symbol_of_path
 from marketbars.schemas import RAW_BARS, SUMMARY, ddl
 from marketbars.sources.tables import dynamic_overwrite
 
-CSV_OPTIONS = {
-    "header": "true",       # line 1 of each file is skipped, its names are not checked
-    "mode": "PERMISSIVE",   # a bad field becomes null, the row stays
-    "enforceSchema": "true",
-}
-
-
 # A folder of deliveries is read to any depth (e.g. inbox/<drop date>/<SYMBOL>.csv),
 # taking only '.csv' files and never turning folder names into columns.
 DELIVERED_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
@@ -44,6 +40,35 @@ def typed_fields(prefix: str = "") -> list[Column]:
     return [typed(f) for f in RAW_BARS.fields]
 
 
+def bars_below_headers(lines: DataFrame, *more: Column) -> DataFrame:
+    """The bars of text files that are read or streamed by lines, with `more` columns; line 1 of each file is its header.
+
+    Spark's CSV reader takes the first line that is not blank for the header, which
+    loses a bar where line 1 is empty.  Tasks read a file's lines in order, so the first
+    line of a file is the one at which the file changes.
+    """
+    begins = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path")).alias("_file")
+    rows = lines.select(begins, F.col("value").alias("line"), *more)
+
+    def below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
+        for batch in batches:
+            if batch.num_rows:
+                file = pc.fill_null(batch.column(0), 0).to_numpy()
+                first = (file != np.append(before, file[:-1])) & (file != 0)
+                before = file[-1]
+                yield batch.filter(pa.array(~first))
+
+    return _parsed(rows.mapInArrow(below, rows.schema), *rows.columns[2:])
+
+
+def _parsed(lines: DataFrame, *more: str | Column) -> DataFrame:
+    """The typed bars of CSV lines; a carriage return at the end does not count, and an empty line gives no row."""
+    text = F.regexp_replace("line", r"\r$", "")
+    bars = lines.where(text != "").select(F.from_csv(text, F.lit(ddl(TEXT_BARS)), {"mode": "PERMISSIVE"}).alias("_bar"), *more)
+    return bars.select(*typed_fields("_bar."), *bars.columns[1:])
+
+
 def read_bar_csv(spark: SparkSession, paths: str | Sequence[str], with_symbol: bool = False, symbols: DataFrame | None = None) -> DataFrame:
     """Read delivered bar files into the seven typed columns, never inferring a schema.
 
@@ -57,12 +82,12 @@ def read_bar_csv(spark: SparkSession, paths: str | Sequence[str], with_symbol: b
     files it lacks keep theirs.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.schema(TEXT_BARS).options(**CSV_OPTIONS, **DELIVERED_FILES).csv(paths)
+    lines = spark.read.options(**DELIVERED_FILES, lineSep="\n").text(paths)
     symbol = symbol_of_file(F.col("_metadata.file_name")).alias("stockcode")
     if symbols is None:
-        return df.select(*typed_fields(), *([symbol] if with_symbol else []))
+        return bars_below_headers(lines, *([symbol] if with_symbol else []))
     named = symbols.select(_without_scheme(F.col("file")).alias("_file"), F.col("stockcode").alias("_named"))
-    bars = df.select(*typed_fields(), symbol, _without_scheme(decoded_path("_metadata.file_path")).alias("_of"))
+    bars = bars_below_headers(lines, symbol, _without_scheme(decoded_path("_metadata.file_path")).alias("_of"))
     return bars.join(named, F.col("_of") == F.col("_file"), "left").select(
         *RAW_BARS.fieldNames(), F.coalesce("_named", "stockcode").alias("stockcode")
     )
@@ -100,13 +125,7 @@ def parse_bar_lines(lines: DataFrame) -> DataFrame:
     lines came from: header and empty lines give no row, fields bind by
     position, bad fields are null.
     """
-    text = F.regexp_replace("line", r"\r$", "")
-    parsed = F.from_csv(text, F.lit(ddl(TEXT_BARS)), {"mode": "PERMISSIVE"})
-    return (
-        lines.where((F.col("line_no") != 1) & (text != ""))
-        .select(parsed.alias("bar"), symbol_of_path("file_name").alias("stockcode"))
-        .select(*typed_fields("bar."), "stockcode")
-    )
+    return _parsed(lines.where("line_no != 1"), symbol_of_path("file_name").alias("stockcode"))
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -257,6 +257,12 @@ def finish_rewrite(spark: SparkSession, table: str) -> None:
     fs.delete(record, False)
 
 
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """A table's rows, after completing a rewrite that a stop interrupted."""
+    finish_rewrite(spark, table)
+    return spark.table(table)
+
+
 def clear_partitions(spark: SparkSession, table: str, values: Sequence[str]) -> None:
     """Empty the given partitions of a table (those with no replacement rows)."""
     schema = spark.table(table).schema

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from marketbars.functions.symbols import symbol_of_file
 from marketbars.schemas import BAR_UPDATES, TAGGED_BARS
-from marketbars.sources.files import CSV_OPTIONS, DELIVERED_FILES, TEXT_BARS, typed_fields
+from marketbars.sources.files import DELIVERED_FILES, bars_below_headers
 
 _GLOB_CHARS = set("{}[]*?\\")
 
@@ -55,8 +55,7 @@ def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     taken once, and the files already taken are recorded in the query's
     checkpoint.
     """
-    reader = spark.readStream.schema(TEXT_BARS).options(**CSV_OPTIONS, **DELIVERED_FILES)
+    reader = spark.readStream.options(**DELIVERED_FILES, lineSep="\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.csv(folder)
-    return raw.select(*typed_fields(), symbol_of_file(F.col("_metadata.file_name")).alias("stockcode"))
+    return bars_below_headers(reader.text(folder), symbol_of_file(F.col("_metadata.file_name")).alias("stockcode"))

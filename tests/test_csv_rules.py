@@ -55,6 +55,23 @@ def test_lines_parse_like_files(spark, tmp_path):
     assert lines.where(F.col("line_no") == 1).count() == 4
 
 
+def test_only_line_one_is_the_header(spark, tmp_path):
+    from marketbars.streaming import sources
+
+    # made-up files: an empty line 1, a line of blanks, only a header, nothing at all
+    texts = {"A.csv": "\n2020-01-02,1,1,1,1,1,1\n", "B.csv": "Date\n  \n\n2020-01-03,2,2,2,2,2,2", "C.csv": "Date,Open\n", "D.csv": "", "E.csv": "\r\n2020-01-04,3,3,3,3,3,3\r\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    want = [("A", "2020-01-02", 1), ("B", "2020-01-03", 2), ("B", None, None), ("E", "2020-01-04", 3)]
+    from_files = files.read_bar_csv(spark, str(tmp_path), with_symbol=True)
+    from_lines = files.parse_bar_lines(files.read_bar_files_as_lines(spark, str(tmp_path)))
+    landed = sources.landing_stream(spark, str(tmp_path)).writeStream.format("memory").queryName("landed").trigger(availableNow=True).start()
+    landed.awaitTermination()
+    for bars in (from_files, from_lines, spark.table("landed")):
+        got = [(r.stockcode, (r.date or "").strip() or None, r.volume) for r in bars.collect()]
+        assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_validation_quarantines_with_first_reason(spark, tmp_path):
     from marketbars.operators.quality import validate_lines
 

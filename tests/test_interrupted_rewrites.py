@@ -49,6 +49,24 @@ def test_upsert_after_a_stop(spark, prices, monkeypatch):
     assert rows_of(spark, prices) == sorted([BARS[0], BARS[2], tuple(batch.first())])
 
 
+def test_jobs_that_read_a_table_finish_its_rewrite_first(spark, prices, monkeypatch):
+    summary, performance = unique_name("summary"), unique_name("performance")
+    batch = spark.createDataFrame(BARS[1:2], PRICE_TABLE)
+    want = [(2020, 1.5, "A"), (2020, 3.0, "B")]
+    runs = [
+        lambda: jobs.summary_job(spark, prices, None, summary, scratch_path(spark, summary)),
+        lambda: jobs.summary_refresh(spark, prices, ["A", "B"], summary, scratch_path(spark, summary)),
+        lambda: jobs.yearly_performance_job(spark, prices, performance, scratch_path(spark, performance)),
+    ]
+    for run in runs:
+        stop_while_overwriting(monkeypatch, spark)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.ingest_upsert(spark, batch, prices)
+        run()
+        assert rows_of(spark, summary) == want
+    assert {r.stockcode for r in spark.table(performance).collect()} == {"A", "B"}
+
+
 def test_deduplication_after_a_stop(spark, prices, monkeypatch):
     tables.append(spark.createDataFrame(BARS[:1], PRICE_TABLE), prices)
     stop_while_overwriting(monkeypatch, spark)
