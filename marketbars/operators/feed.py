@@ -76,3 +76,18 @@ def bar_changes(updates: DataFrame) -> DataFrame:
         (F.count(F.lit(1)) - 1).alias("revisions"),
         (F.max_by("close", with_close) - F.min_by("close", with_close)).alias("close_change"),
     )
+
+
+def half_hour_bars(updates: DataFrame) -> DataFrame:
+    """(stockcode, bar_start, open, high, low, close, updates) from the closes that arrived in each half hour, UTC.
+
+    Updates without a close and corrections of earlier days do not count.  Open and
+    close are the first and last by received_at, ties ordered by update_id.  Repeated
+    deliveries must be gone, or `updates` counts them.
+    """
+    counting = F.col("close").isNotNull() & (calendar_date("date") == utc_date("received_at"))
+    start = F.timestamp_seconds(F.floor(F.unix_micros("received_at") / 1_800_000_000) * 1800)
+    return updates.where(counting).groupBy("stockcode", start.alias("bar_start")).agg(
+        F.min_by("close", recency()).alias("open"), F.max("close").alias("high"), F.min("close").alias("low"),
+        F.max_by("close", recency()).alias("close"), F.count(F.lit(1)).alias("updates"),
+    )

@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketbars.functions.dates import year_of_date
-from marketbars.operators import quality
+from marketbars.operators import history, quality
 from marketbars.operators.aggregates import yearly_avg_price, yearly_performance
 from marketbars.operators.transforms import Symbols, filter_symbols, requested_symbols
-from marketbars.schemas import PARTITION_COLUMN, PERFORMANCE, PRICE_TABLE, SUMMARY
+from marketbars.schemas import BAR_HISTORY, PARTITION_COLUMN, PERFORMANCE, PRICE_SKETCHES, PRICE_TABLE, SUMMARY
 from marketbars.sources import files, tables
 
 
@@ -106,6 +106,18 @@ def yearly_performance_job(spark: SparkSession, price_table: str, table: str, lo
     tables.replace_table(yearly_performance(tables.read_table(spark, price_table)), table)
 
 
+def bar_history_job(updates: DataFrame, table: str, location: str) -> None:
+    """Every state of the feed's bars and when it held -> a table that replaces the earlier result."""
+    tables.create_table(updates.sparkSession, table, BAR_HISTORY, location)
+    tables.replace_table(history.bar_history(updates), table)
+
+
+def price_sketches_job(spark: SparkSession, price_table: str, table: str, location: str) -> None:
+    """One small summary of the prices per symbol and year -> a table that answers quantiles of any years."""
+    tables.create_table(spark, table, PRICE_SKETCHES, location)
+    tables.replace_table(history.price_sketches(tables.read_table(spark, price_table)), table)
+
+
 def csv_report_job(spark: SparkSession, csv_paths: str | Sequence[str], report_root: str) -> None:
     """Delivered CSV files -> yearly mean reports, one headered CSV folder per symbol.
 

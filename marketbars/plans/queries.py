@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketbars.functions import dates
-from marketbars.operators import aggregates, feed, quality, transforms
+from marketbars.operators import aggregates, feed, history, quality, transforms
 from marketbars.plans import jobs
-from marketbars.schemas import CURRENT_BARS, CURRENT_BARS_PARTITIONS, PERFORMANCE, PRICE_TABLE, SUMMARY
+from marketbars.schemas import CURRENT_BARS, CURRENT_BARS_PARTITIONS, INTRADAY_BARS, PERFORMANCE, PRICE_TABLE, SUMMARY
 from marketbars.session import scratch_path, unique_name
 from marketbars.sources import files, tables
 from marketbars.streaming import jobs as stream_jobs, sources as stream_sources
@@ -233,6 +233,25 @@ def dedupe_prices(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(prices)
 
 
+def compact_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The price table after ten appends that left many small files, and their compaction."""
+    prices, _ = new_table(spark, "prices")
+    rows = source(spark, folder, "stock_prices")
+    load = F.pmod(F.xxhash64("date"), F.lit(10))  # each load carries some days of most symbols
+    for k in range(10):
+        tables.append(rows.where(load == k), prices)
+    tables.compact(spark, prices)
+    return spark.table(prices)
+
+
+def price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Price quantiles of every symbol and range of years, answered from a stored summary of each year."""
+    prices = load_table(spark, source(spark, folder, "stock_prices"), "prices")
+    sketches = unique_name("price_sketches")
+    jobs.price_sketches_job(spark, prices, sketches, scratch_path(spark, "price-sketches"))
+    return history.quantiles_of_years(spark.table(sketches))
+
+
 def dedupe_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct summary rows, each once."""
     return quality.dedupe(source(spark, folder, "yearly_summaries"))
@@ -288,6 +307,18 @@ def feed_bar_changes(spark: SparkSession, folder: str) -> DataFrame:
     return feed.bar_changes(source(spark, folder, "bar_updates"))
 
 
+def bar_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state the feed gave a bar, with the span of time in which it held, as a table."""
+    table = unique_name("bar_history")
+    jobs.bar_history_job(source(spark, folder, "bar_updates"), table, scratch_path(spark, "bar-history"))
+    return spark.table(table).select("stockcode", "date", "open", "high", "low", "close", "adjclose", "volume", "valid_from", "valid_to")
+
+
+def live_day_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed update beside the last stored close before its day, and the change since."""
+    return history.day_changes(source(spark, folder, "bar_updates"), source(spark, folder, "stock_prices"))
+
+
 # --- streams ----------------------------------------------------------------------------
 
 
@@ -325,3 +356,11 @@ def feed_yearly_avg(spark: SparkSession, folder: str) -> DataFrame:
     updates = stream_sources.feed_stream(spark, f"{folder}/bar_updates.parquet")
     stream_jobs.feed_yearly_avg(updates, bars, summary, scratch_path(spark, "feed-yearly-checkpoint")).awaitTermination()
     return spark.table(summary)
+
+
+def intraday_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Half-hourly bars per symbol, built while the feed streams in."""
+    bars, _ = new_table(spark, "intraday", INTRADAY_BARS)
+    updates = stream_sources.feed_stream(spark, f"{folder}/bar_updates.parquet")
+    stream_jobs.intraday_bars(updates, bars, scratch_path(spark, "intraday-checkpoint")).awaitTermination()
+    return spark.table(bars).select("stockcode", "bar_start", "open", "high", "low", "close", "updates")

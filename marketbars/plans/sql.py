@@ -232,3 +232,35 @@ SELECT stockcode, date, count(*) - 1 AS revisions,
        last(close ORDER BY received_at, update_id) FILTER (close IS NOT NULL) - first(close ORDER BY received_at, update_id) FILTER (close IS NOT NULL) AS close_change
 FROM u GROUP BY 1, 2
 """
+
+
+HALF_HOUR_BARS = """
+WITH once AS (SELECT DISTINCT update_id, stockcode, date, close, received_at FROM bar_updates)
+SELECT stockcode, time_bucket(INTERVAL '30 minutes', received_at) AS bar_start,
+       arg_min(close, (received_at, update_id)) AS open, max(close) AS high, min(close) AS low,
+       arg_max(close, (received_at, update_id)) AS close, count(*) AS updates
+FROM once WHERE close IS NOT NULL AND date = strftime(received_at, '%Y-%m-%d')
+GROUP BY ALL
+"""
+
+STATES_OF_FEED_BARS = """
+WITH states AS (
+  SELECT stockcode, date, received_at, arg_max(row(open, high, low, close, adjclose, volume), update_id) AS s
+  FROM bar_updates GROUP BY ALL
+), marked AS (
+  SELECT *, lag(s) OVER w IS DISTINCT FROM s OR row_number() OVER w = 1 AS new
+  FROM states WINDOW w AS (PARTITION BY stockcode, date ORDER BY received_at)
+)
+SELECT stockcode, date, s[1], s[2], s[3], s[4], s[5], s[6], received_at AS valid_from,
+       lead(received_at) OVER (PARTITION BY stockcode, date ORDER BY received_at) AS valid_to
+FROM marked WHERE new
+"""
+
+UPDATES_WITH_CLOSE_BEFORE = """
+WITH stored AS (
+  SELECT stockcode, strptime(date, '%Y-%m-%d')::DATE AS day, max(close) AS close FROM stock_prices
+  WHERE try_strptime(date, '%Y-%m-%d') IS NOT NULL AND close > 0 AND isfinite(close) GROUP BY ALL
+), once AS (SELECT DISTINCT update_id, stockcode, date, close::DOUBLE AS close FROM bar_updates)
+SELECT u.update_id, u.stockcode, u.date, u.close, s.day::VARCHAR, s.close, u.close / s.close - 1
+FROM once u ASOF LEFT JOIN stored s ON u.stockcode = s.stockcode AND try_strptime(u.date, '%Y-%m-%d')::DATE > s.day
+"""

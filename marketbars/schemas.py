@@ -42,6 +42,27 @@ PERFORMANCE = T.StructType(
     + [T.StructField("stockcode", T.StringType())]
 )
 
+# Half-hourly bars made from the feed, partitioned by stockcode.
+INTRADAY_BARS = T.StructType(
+    [T.StructField("bar_start", T.TimestampType())]
+    + [T.StructField(c, T.FloatType()) for c in ("open", "high", "low", "close")]
+    + [T.StructField("updates", T.LongType()), T.StructField("stockcode", T.StringType())]
+)
+
+# Every state of a feed bar and when it held, partitioned by stockcode.
+BAR_HISTORY = T.StructType(
+    [T.StructField("date", T.StringType())]
+    + [T.StructField(c, T.FloatType()) for c in PRICE_COLUMNS]
+    + [T.StructField("volume", T.LongType()), T.StructField("valid_from", T.TimestampType()), T.StructField("valid_to", T.TimestampType())]
+    + [T.StructField("stockcode", T.StringType())]
+)
+
+# Mergeable summaries of a symbol's prices in a year, partitioned by stockcode.
+PRICE_SKETCHES = T.StructType(
+    [T.StructField("year", T.IntegerType()), T.StructField("prices", T.LongType())]
+    + [T.StructField("sketch", T.BinaryType()), T.StructField("stockcode", T.StringType())]
+)
+
 # The live feed of bar snapshots.
 BAR_UPDATES = T.StructType(
     [

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import contextlib
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -147,9 +147,11 @@ def _checked(rows: DataFrame, table: str) -> DataFrame:
     return rows.withColumn(PARTITION_COLUMN, F.when(symbol == "", F.raise_error(F.lit(f"an empty {PARTITION_COLUMN} cannot be stored"))).otherwise(symbol))
 
 
-def replace_partitions(rows: DataFrame, table: str) -> None:
+def replace_partitions(rows: DataFrame, table: str, deal: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Replace the partitions that `rows` holds; partitions it does not hold are untouched.
 
+    `deal`, if given, decides which rows one task writes, in place of the usual balance.
+
     A stop half-way can leave a partition without its rows, so `rows` must be
     there to be written again.  Use `rewrite_partitions` for rows that come from
     the table itself.
@@ -158,7 +160,7 @@ def replace_partitions(rows: DataFrame, table: str) -> None:
     if not partition_columns(spark, table):
         raise SchemaMismatch(f"table {table} has no partitions; an overwrite would replace all of it")
     with dynamic_overwrite(spark):
-        _prepare(rows, table).write.insertInto(table, overwrite=True)
+        (conform(deal(rows), spark.table(table).schema) if deal else _prepare(rows, table)).write.insertInto(table, overwrite=True)
 
 
 def replace_table(rows: DataFrame, table: str) -> None:
@@ -226,7 +228,7 @@ def move_files(spark: SparkSession, source: str, target: str) -> None:
             raise OSError(f"could not move {path.toString()} to {into.toString()}")
 
 
-def rewrite_partitions(rows: DataFrame, table: str) -> None:
+def rewrite_partitions(rows: DataFrame, table: str, deal: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Replace the partitions that `rows` holds, so that a stop at any moment loses nothing.
 
     The rows are staged first and their place is recorded beside the table.  After
@@ -238,7 +240,7 @@ def rewrite_partitions(rows: DataFrame, table: str) -> None:
         out = fs.create(record, True)
         out.write(bytearray(f"{where}\n".encode()))
         out.close()
-        replace_partitions(copy, table)
+        replace_partitions(copy, table, *([deal] if deal else []))
         fs.delete(record, False)
 
 
@@ -277,6 +279,36 @@ def clear_partitions(spark: SparkSession, table: str, values: Sequence[str]) ->
         spark.catalog.dropTempView(view)
 
 
+def files_by_symbol(table: DataFrame) -> DataFrame:
+    """(stockcode, files, bytes) of a file-based table, from what Spark knows of the files; no column is read."""
+    files = table.select(PARTITION_COLUMN, "_metadata.file_path", "_metadata.file_size").distinct()
+    return files.groupBy(PARTITION_COLUMN).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+
+
+def compact(spark: SparkSession, table: str, target_bytes: int = 128 << 20) -> None:
+    """Rewrite the symbols that lie in more files than their size needs, without changing any row.
+
+    A symbol that fits into `target_bytes` ends in one file, a larger one in as few files of
+    about that size as hold it.  Other symbols' files stay, so running it again changes
+    nothing.  After a stop at any point the next write to the table, or this job, completes it.
+    """
+    finish_rewrite(spark, table)
+    needed = F.ceil(F.col("bytes") / target_bytes).cast("int")
+    with staged(files_by_symbol(spark.table(table)).withColumn("needed", needed).where("files > needed").select(PARTITION_COLUMN, "needed")) as (plan, _):
+        total, most = plan.agg(F.sum("needed"), F.max("needed")).first()
+        if not total:
+            return
+        tasks = max(most, min(total, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+        def deal(rows: DataFrame) -> DataFrame:
+            values = [F.col(c) for c in rows.columns]
+            part = F.pmod(F.xxhash64(*values), F.col("needed"))  # neighbouring tasks write a symbol's files
+            to = F.pmod(F.xxhash64(PARTITION_COLUMN) + part, F.lit(tasks)).cast("int")
+            return rows.join(plan, PARTITION_COLUMN).repartitionById(tasks, to).select(*values)
+
+        rewrite_partitions(spark.table(table).join(plan, PARTITION_COLUMN, "left_semi"), table, deal)
+
+
 @contextlib.contextmanager
 def staged(rows: DataFrame) -> Iterator[tuple[DataFrame, str]]:
     """Within the block, `rows` as a Parquet copy in the shared checkpoint folder, and the copy's path.

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.functions.dates import year_of_date
 from marketbars.operators.aggregates import mean_of_sums, yearly_avg_price, yearly_sums
-from marketbars.operators.feed import latest_bars
+from marketbars.operators.feed import half_hour_bars, latest_bars
 from marketbars.operators.transforms import requested_symbols
 from marketbars.schemas import PARTITION_COLUMN
 from marketbars.session import RECOMMENDED
@@ -149,3 +149,21 @@ def csv_stream_ingest(
     query = _start(files.sparkSession, writer, checkpoint, available_now, processing_time)
     stream_id.set_result(query.id)
     return query
+
+
+def intraday_bars(
+    updates: DataFrame, bars_table: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None,
+) -> StreamingQuery:
+    """Half-hourly bars per symbol in `bars_table` (the `INTRADAY_BARS` columns), kept current while the feed streams in.
+
+    Two steps keep checkpointed state one after the other: the update ids already seen,
+    so that repeated deliveries count once, and the half hours' bars so far.  Each
+    micro-batch replaces the bars it changed, so a replay after a stop changes nothing.
+    """
+    bars = half_hour_bars(updates.dropDuplicates(["update_id"]))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        tables.upsert(batch, bars_table, key=("stockcode", "bar_start"))
+
+    writer = bars.writeStream.outputMode("update").foreachBatch(apply)
+    return _start(updates.sparkSession, writer, checkpoint, available_now, processing_time)
