@@ -157,7 +157,7 @@ def train_language_model(labelled: DataFrame, id: str, text: str = "text", lang:
     if not found:
         return LanguageModel([UNKNOWN], np.zeros((SLOTS + 1, 1)), 1.0)
     weights = np.zeros((SLOTS + 1, len(found["languages"])))
-    weights[found["slots"]] = np.array(found["weights"]).reshape(len(found["slots"]), -1)
+    weights[found["slots"]] = np.array(found["weights"]).reshape(len(found["slots"]), len(found["languages"]))
     return LanguageModel(found["languages"], weights, found["temperature"])
 
 

@@ -4,6 +4,7 @@ Every paragraph earns points for its length and commas and passes them to the
 elements around it, less with each level.  An element's points are discounted by
 the share of its text that is links.  The best element holds the article.  An
 article or main element around it is kept whole; elsewhere its siblings are kept too.
+The points for length and commas are those of the Readability reader view.
 """
 
 from __future__ import annotations
@@ -31,12 +32,16 @@ LIST_LIKE = {"ul", "ol", "dl", "table", "tr", "body", "html", "div"}
 # Elements that never hold article text, by their tag or role.
 NOT_TEXT = set("script style noscript template title nav footer aside button select textarea iframe object svg canvas audio video dialog menu".split())
 NOT_TEXT_ROLES = set("navigation banner complementary contentinfo search dialog alert alertdialog menu menubar form toolbar".split())
-# Words in the class or id of elements that, like forms, hold none unless the page's text is inside them.
+# Words in the class or id of containers that, like forms, hold none unless the page's text is inside them.
+# Within an article only a whole class name of such words counts.
 NOT_TEXT_WORDS = set(
     "ad ads adv advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notification alert"
     " popup modal overlay newsletter subscribe subscription signup login comment comments disqus respond replies sidebar rail widget widgets related recommended"
     " recommendations share sharing social breadcrumb breadcrumbs menu nav navbar navigation pagination pager footer masthead toolbar skip hidden".split()
 )
+# Words that say nothing about what an element holds.
+NEUTRAL_WORDS = set("area block box container content inner list outer post section wrap wrapper".split())
+ALWAYS_TEXT = HEADINGS | {"p", "pre", "blockquote", "li", "dt", "dd"}
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 ARTICLE_HOLDERS = {"html", "body", "article", "main"}
 
@@ -90,8 +95,12 @@ class PageTree(HTMLParser):
         return False
 
     def _is_doubtful(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in ("html", "body"):
+        if tag in ("html", "body") or tag in ALWAYS_TEXT:
             return False
+        if self.count["article"] or self.count["main"]:  # an article may be about advertising or cookies
+            classes = next((value or "" for name, value in attrs if name == "class"), "")
+            words = [{w.lower() for w in WORD.findall(c)} for c in classes.split()]
+            return tag == "form" or any(not w.isdisjoint(NOT_TEXT_WORDS) and w <= NOT_TEXT_WORDS | NEUTRAL_WORDS for w in words)
         return tag == "form" or any(
             name in ("class", "id") and value and not NOT_TEXT_WORDS.isdisjoint(w.lower() for w in WORD.findall(value)) for name, value in attrs
         )
@@ -136,6 +145,8 @@ class PageTree(HTMLParser):
                 self.linked += len(data.strip())
 
     def finish(self) -> None:
+        if self.rawdata.startswith("<!--"):  # a comment without an end goes on to the end of the page
+            self.rawdata = ""
         self.close()
         while len(self.open) > 1:
             self._pop()
@@ -217,7 +228,7 @@ def main_text(html: str) -> str:
 
     kept = [False] * n
     for k in range(n):
-        is_menu = tree.tags[k] in LIST_LIKE and k not in around and links[k] >= 3 and density[k] > 0.6
+        is_menu = not whole and tree.tags[k] in LIST_LIKE and k not in around and links[k] >= 3 and density[k] > 0.6
         kept[k] = not is_menu and (stays(k) or k > 0 and kept[tree.parents[k]])
     return "\n".join(text for at, text, _ in blocks if kept[at])
 

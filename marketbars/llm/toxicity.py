@@ -47,18 +47,18 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
         return []
     total = np.cumsum(scores)
     found: list[tuple[int, int, float, float]] = []  # begin, end, sum before it, sum at its end
+    lower: list[int] = []  # for each of them the nearest earlier one that starts lower, or -1
     for p in places.tolist():
         begin, before, at = p, float(total[p] - scores[p]), float(total[p])
-        while found:
-            # join with the nearest earlier segment that starts lower, if it also ends lower
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= before:
-                k -= 1
-            if k < 0 or found[k][3] >= at:
-                break
-            begin, before = found[k][0], found[k][2]
-            del found[k:]
+        k = len(found) - 1
+        while k >= 0 and found[k][2] >= before:
+            k = lower[k]
+        while k >= 0 and found[k][3] < at:  # it also ends lower: join all from there on
+            begin, before, at_lower = found[k][0], found[k][2], lower[k]
+            del found[k:], lower[k:]
+            k = at_lower
         found.append((begin, p + 1, before, at))
+        lower.append(k)
     return [(b, e, end - start) for b, e, start, end in found]
 
 

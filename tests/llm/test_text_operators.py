@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marketbars.llm import bloom, components, exact_duplicates, language, mixing, page_text, pseudonyms, sentencepieces, similar_texts, token_counts, toxicity, vector_search
+from marketbars.llm import bloom, components, exact_duplicates, language, mixing, page_text, pseudonyms, repeated_passages, sentencepieces, similar_texts, spelling, token_alignment, token_counts, toxicity, vector_search
 
 WORDS = "the river ran over old stones while seven grey herons stood and watched small fish turn in the slow green water below".split()
 ODD = [None, "", " \n\t ", "a", "é ß 日本 x", "x" * 5000, "one two three four five " * 400]
@@ -218,6 +218,15 @@ def test_page_text_keeps_short_parts_of_an_article():
         assert page_text.main_text(page).split("\n") == [*LONG, "A short end.", "Quoted.", "x = 1"], holder
 
 
+def test_page_text_keeps_articles_about_what_pages_hide():
+    many = "".join(f"<p>{t}</p>" for t in LONG)
+    mine = "<h1 id='cookie-recipes'>Cookies</h1><h2 id='related-work'>Others</h2><section id='advertising'><p>Posters, and how they sold.</p></section>"
+    mine += "<p class='share-price'>It fell.</p><ul><li><a href=a>One source</a><li><a href=b>Another source</a><li><a href=c>A third source</a></ul>"
+    other = "<div class='cookie-notice'>We use cookies.</div><section class='comments'><p>Nice.</p></section><div class='ad'>Buy now.</div>"
+    want = ["Cookies", "Others", "Posters, and how they sold.", "It fell.", "One source", "Another source", "A third source", *LONG]
+    assert page_text.main_text(f"<body><article>{mine}{many}{other}</article><!-- never closed <p>no</p>").split("\n") == want
+
+
 def test_page_text_inside_layout_wrappers_and_forms():
     many = "".join(f"<p>{t}</p>" for t in LONG)
     extra = '<div class="sidebar"><p>Other news, in short.</p></div><div class="comments"><article class="comment"><p>Nice.</p></article></div>'
@@ -305,3 +314,138 @@ def test_bloom_filter_never_misses():
     filter, values = bloom.BloomFilter(64), np.arange(1000, dtype=np.int64) * 7919
     filter.add(values)
     assert filter.may_have(values).all() and not bloom.BloomFilter(1 << 16).may_have(values).any()
+
+
+def all_maximal_segments(scores):
+    """The segments by their definition: the best one, then the same to its left and right."""
+    if not len(scores) or max(scores) <= 0:
+        return []
+    sums = {(a, b): sum(scores[a:b]) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)}
+    top = max(sums.values())
+    a, b = min((k for k, v in sums.items() if v == top), key=lambda k: (k[1] - k[0], k))
+    right = [(x + b, y + b, s) for x, y, s in all_maximal_segments(scores[b:])]
+    return all_maximal_segments(scores[:a]) + [(a, b, top)] + right
+
+
+def test_maximal_segments_against_their_definition():
+    rng = np.random.default_rng(11)
+    for _ in range(150):
+        scores = (rng.integers(-40, 40, rng.integers(0, 14)) + rng.random(1) / 7).astype(float)
+        found = toxicity.segments(scores)
+        assert [(a, b) for a, b, _ in found] == [(a, b) for a, b, _ in all_maximal_segments(scores.tolist())]
+
+
+def repeated_bytes(texts, length):
+    """(spans, remaining bytes) of each text, from all of its windows."""
+    seen = collections.Counter(t[k : k + length] for t in texts for k in range(len(t) - length + 1))
+    out = []
+    for t in texts:
+        gone = [any(seen[t[k : k + length]] > 1 for k in range(max(0, i - length + 1), min(i, len(t) - length) + 1)) for i in range(len(t))]
+        edges = [i for i in range(len(t) + 1) if (gone[i] if i < len(t) else False) != (gone[i - 1] if i else False)]
+        out.append((list(zip(edges[::2], edges[1::2])), bytes(c for c, g in zip(t, gone) if not g)))
+    return out
+
+
+@pytest.mark.parametrize("length,crowd", [(20, 1 << 14), (20, 3), (41, 1 << 14)])
+def test_repeated_passages_against_all_windows(spark, odd, length, crowd):
+    rng = np.random.default_rng(length)
+    base = "".join(rng.choice(list("abcdefgh é"), 300))
+    texts = [None, "", "a", "x" * 300, "ab" * 100, "xyz" * 30]
+    for _ in range(120):
+        (a, b), (n, m) = rng.integers(0, 250, 2), rng.integers(5, 60, 2)
+        texts.append(base[a : a + n] + "".join(rng.choice(list("abcd"), rng.integers(0, 40))) + base[b : b + m])
+    texts += texts[3:20]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: ([tuple(s) for s in r.spans], bytes(r.kept)) for r in repeated_passages.repeated_passages(df, length, crowd=crowd).collect()}
+    assert found == dict(enumerate(repeated_bytes([(t or "").encode() for t in texts], length)))
+    assert repeated_passages.repeated_passages(odd, length).count() == odd.count() and repeated_passages.repeated_passages(odd.limit(0), length).count() == 0
+
+
+def test_spelling_variants_against_all_pairs(spark, odd):
+    rng = np.random.default_rng(8)
+    words = ["".join(rng.choice(list("aeinrsté"), rng.integers(6, 9))) for _ in range(60)]
+    words += [w[:k] + w[k + 1 :] for w in words for k in (0, 3)] + [w[:2] + "ü" + w[3:] for w in words] + [words[0][:-1] + "x"]
+    text = [w for w in words for _ in range(int(rng.choice([1, 5, 6, 30, 200])))]
+    rows = [(k, ", ".join(text[k::7]).upper() if k == 3 else "1".join(text[k::7])) for k in range(7)] + [(8, None), (9, "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    n = {w: c for w, c in collections.Counter(re.findall("[a-zÀ-ÿ]+", " ".join(spelling.lower_ascii(t or "") for _, t in rows))).items() if len(w) >= 6 and c >= 5}
+
+    def near(a, b):
+        a, b = sorted((a, b), key=len)
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        return any(a == b[:k] + b[k + 1 :] for k in range(len(b)))
+
+    others = {w: [o for o in n if o != w and abs(len(o) - len(w)) < 2 and near(o, w)] for w in n}
+    best = {w: min(o, key=lambda x: (-n[x], x), default=None) for w, o in others.items()}
+    form = {w: b if b and n[b] >= 5 * n[w] else None for w, b in best.items()}
+    root = lambda w: root(form[w]) if form[w] else w
+    found = {r.word: (r.form, r.root, r.n, r.n_near, r.form_n) for r in spelling.spelling_variants(df).collect()}
+    assert found == {w: (form[w], root(w), n[w], len(others[w]), n.get(form[w])) for w in n} and any(form.values())
+    assert {r.word for r in spelling.spelling_variants(odd).collect()} == set() == {r.word for r in spelling.spelling_variants(odd.limit(0)).collect()}
+
+
+def aligned_by_hand(texts):
+    """Token counts, groups and id pair counts of each text, from the libraries' own tokens and offsets."""
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    a, b = Tokenizer.from_file(vocabulary("byte_bpe_50k.json")), SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model"))
+    a.encode_special_tokens = True
+    rows = []
+    for text in texts:
+        groups = []
+        if text and "▁" not in text:
+            ids_a, ids_b = a.encode(" " + text, add_special_tokens=False).ids, b.encode(text)
+            sizes = [len(a.id_to_token(i)) for i in ids_a], [1 if b.is_byte(i) else len(b.id_to_piece(i).replace("▁", " ").encode()) for i in ids_b]
+            ends = [np.cumsum(s).tolist() for s in sizes]
+            cuts = sorted(set(ends[0]) & set(ends[1]))
+            groups = [([i for i, e in zip(ids_a, ends[0]) if low < e <= cut], [i for i, e in zip(ids_b, ends[1]) if low < e <= cut]) for low, cut in zip([0, *cuts], cuts)]
+        rows.append(groups)
+    pairs = [[(i, j) for x, y in groups for i in x for j in y] for groups in rows]
+    docs = collections.Counter(p for ps in pairs for p in set(ps))
+    most = {i: max(n for (k, _), n in docs.items() if k == i) for i in {i for i, _ in docs}}
+    out = []
+    for groups, ps in zip(rows, pairs):
+        written = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
+        counts = sum(len(x) for x, _ in groups), sum(len(y) for _, y in groups), len(groups), len(ps)
+        out.append((*counts, hashlib.sha256(written.encode()).hexdigest() if groups else "", sum(docs[p] == most[p[0]] for p in ps), sum(docs[p] for p in ps)))
+    return out
+
+
+def test_token_alignment_against_the_libraries(spark, odd, monkeypatch):
+    rng = np.random.default_rng(2)
+    texts = [*ODD, "a<|endoftext|>b <s> c", "a▁b", "foo\n  ", " 1234567.89" * 40 + "\t\r\n end", story(4, 900)]
+    texts += ["".join(rng.choice(["a", "the", " ", " ", "\n", "\t", "\r", "é", "日", "23", ".", "'s", "😀"], 60)) for _ in range(60)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = dict(enumerate(aligned_by_hand(texts)))
+    files = vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
+    for shared in (token_alignment.PAIRS_SHARED, 150):
+        found = token_alignment.align_tokens(df, *files, pairs_shared=shared).collect()
+        assert {r.doc_id: (r.n_a, r.n_b, r.n_groups, r.n_links, r.groups_sha256, r.n_best, r.count_sum) for r in found} == want
+    assert token_alignment.align_tokens(odd, *files).count() == odd.count() and token_alignment.align_tokens(odd.limit(0), *files).count() == 0
+
+
+def test_long_texts_are_aligned_in_parts(monkeypatch):
+    monkeypatch.setattr(token_alignment, "PORTION_CHARS", 50)
+    text = story(5, 200) + "  x\n y"
+    parts = list(token_alignment._parts(text))
+    assert "".join(parts) == " " + text and len(parts) > 5
+    with open(vocabulary("byte_bpe_50k.json"), encoding="utf-8") as f, open(vocabulary("piece_bpe_32k.model"), "rb") as g:
+        tokenizers = token_alignment.tokenizers_for(f.read(), g.read())
+    doc = token_alignment.Document()
+    for part in parts:
+        token_alignment.align(tokenizers, [(doc, part)])
+    assert doc.result()[:5] == aligned_by_hand([text])[0][:5]
+
+
+def test_the_corpus_pipeline_runs_on_odd_and_empty_tables(spark, tmp_path):
+    # made-up documents in one language, some twice, some without text or id
+    rows = [(k, story(k, 80), "en", f"s{k % 3}", 0) for k in range(30)] + [(90, story(3, 80), "en", "s1", 0), (91, None, "en", None, 0), (None, "", None, "s1", 0)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    for name, some in (("odd", rows), ("empty", [])):
+        spark.createDataFrame(some, schema).write.parquet(str(tmp_path / name / "documents.parquet"))
+        out = corpus_pipeline.run(spark, str(tmp_path / name))
+        assert out.columns == ["doc_id", "source", "pieces"]
+        ids = {r.doc_id for r in out.collect()}
+        assert ids <= {*range(30), 90} and (len(ids) > 15) == bool(some) and not {3, 90} <= ids
