@@ -189,9 +189,10 @@ def test_near_copies_go_row_by_row(spark):
     assert [k for k, t in left if t.startswith(near)] == [1]
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+@pytest.mark.parametrize("links_a_task", [0, components.LINKS_A_TASK])
+def test_components_of_a_long_chain_and_a_star(spark, links_a_task):
     links = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (None, 3)]
-    found = {r.node: r.component for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
+    found = {r.node: r.component for r in components.components(spark.createDataFrame(links, "a long, b long"), links_a_task).collect()}
     assert found == {k: 10 for k in range(10, 41)} | {k: 100 for k in range(100, 130)}
 
 
