@@ -219,7 +219,8 @@ def encode_pieces(df: DataFrame, model_file: str, text: str = "text", into: str
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.zeros(0, np.int32)])))
 
-    short = df.where(~giant).withColumn(into, encoded(_as_read(text)))
+    once = encoded.asNondeterministic()  # else Spark encodes again for every use of the new column
+    short = df.where(~giant).withColumn(into, once(_as_read(text)))
     long = kept(df.where(giant).withColumn("_row", F.monotonically_increasing_id()))
     if long.isEmpty():
         return short
@@ -293,7 +294,7 @@ def decode_pieces(df: DataFrame, model_file: str, pieces: str = "pieces", into:
     """`df` plus the text that an array of SentencePiece ids spells; null and empty arrays give the empty text."""
     model = df.sparkSession.sparkContext.broadcast(_read(model_file))
 
-    @F.arrow_udf("string")  # of the same kind as the encoding, so that one worker does both
+    @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
         m = model_for(model.value)
         return pa.array([m.decode(x.values.to_numpy()) if x.is_valid else "" for x in ids], pa.string())
