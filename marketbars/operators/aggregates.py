@@ -63,6 +63,18 @@ def yearly_sums(bars: DataFrame) -> DataFrame:
     )
 
 
+def day_totals(bars: DataFrame) -> DataFrame:
+    """Sum and count of the non-null adjusted closes of each symbol and date, with the date's year."""
+    price = F.col("adjclose").cast("double")
+    totals = bars.groupBy("stockcode", "date").agg(F.sum(price).alias("adj_sum"), F.count("adjclose").alias("adj_count"))
+    return totals.select("date", "adj_sum", "adj_count", "stockcode", year_of_date("date").alias("year"))
+
+
+def total_by_year(totals: DataFrame) -> DataFrame:
+    """`yearly_sums` of the bars that `day_totals` summed."""
+    return totals.groupBy("stockcode", "year").agg(F.sum("adj_sum").alias("adj_sum"), F.sum("adj_count").alias("adj_count"))
+
+
 def mean_of_sums(sums: DataFrame) -> DataFrame:
     """Summary rows from `yearly_sums`-shaped rows (null mean where the count is 0)."""
     return sums.select(

@@ -169,3 +169,11 @@ def summary_audit(prices: DataFrame, summary: DataFrame, tolerance: float = 1e-6
         F.coalesce("s", "stockcode").alias("stockcode"), F.when(F.col("priced"), F.col("y")).otherwise(F.col("year")).alias("year"),
         problem.alias("problem"), F.coalesce("rows", F.lit(0)).cast("long").alias("summary_rows"), F.col("mean").alias(MEAN_COLUMN),
     ).where(F.col("problem").isNotNull())
+
+
+def last_deliveries(good: DataFrame) -> DataFrame:
+    """Of the good lines of each symbol and date, the one delivered last: by folder, then file, then line."""
+    folder = F.regexp_replace("file_name", "/?[^/]*$", "")
+    bar = [symbol_of_path("file_name").alias("_symbol"), F.substring_index("line", ",", 1).alias("_date")]
+    last = F.max_by(F.struct("file_name", "line_no", "line"), F.struct(folder, "file_name", "line_no"))
+    return good.groupBy(*bar).agg(last.alias("last")).select("last.*")

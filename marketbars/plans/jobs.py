@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketbars.functions.dates import year_of_date
-from marketbars.operators import history, quality
-from marketbars.operators.aggregates import yearly_avg_price, yearly_performance
+from marketbars.operators import history, quality, returns
+from marketbars.operators.aggregates import day_totals, mean_of_sums, total_by_year, yearly_avg_price, yearly_performance
 from marketbars.operators.transforms import Symbols, filter_symbols, requested_symbols
-from marketbars.schemas import BAR_HISTORY, PARTITION_COLUMN, PERFORMANCE, PRICE_SKETCHES, PRICE_TABLE, SUMMARY
+from marketbars.schemas import BAR_HISTORY, CORRELATIONS, PARTITION_COLUMN, PERFORMANCE, PRICE_SKETCHES, PRICE_TABLE, SPLITS, SUMMARY
 from marketbars.sources import files, tables
 
 
@@ -118,6 +118,36 @@ def price_sketches_job(spark: SparkSession, price_table: str, table: str, locati
     tables.replace_table(history.price_sketches(tables.read_table(spark, price_table)), table)
 
 
+def return_correlations_job(spark: SparkSession, price_table: str, table: str, location: str) -> None:
+    """Correlation of the daily returns of every pair of symbols -> a table that replaces the earlier result."""
+    tables.create_table(spark, table, CORRELATIONS, location, partition_by="stockcode_a")
+    with tables.staged(returns.return_histories(tables.read_table(spark, price_table))) as (histories, _):
+        tables.replace_table(returns.return_correlations(histories, histories.count()), table)
+
+
+def split_repair_job(
+    spark: SparkSession, price_table: str, splits_table: str, splits_location: str, repaired_table: str, repaired_location: str,
+) -> None:
+    """Find stock splits the prices were never adjusted for -> a table of them, and one of the prices restated.
+
+    The price table stays as it is, and both results replace earlier ones, so the job may be run again.
+    """
+    tables.create_table(spark, splits_table, SPLITS, splits_location)
+    tables.create_table(spark, repaired_table, PRICE_TABLE, repaired_location)
+    prices = tables.read_table(spark, price_table)
+    tables.replace_table(returns.unadjusted_splits(prices), splits_table)
+    tables.replace_table(returns.adjusted_for_splits(prices, spark.table(splits_table)), repaired_table)
+
+
+def start_live_summary(spark: SparkSession, price_table: str, totals_table: str, summary_table: str) -> None:
+    """Fill the two tables that `streaming.jobs.live_summary` keeps current, from one pass over the stored prices.
+
+    Run it once before the stream starts; after a stop, run it again.
+    """
+    tables.replace_table(day_totals(tables.read_table(spark, price_table)), totals_table)
+    tables.replace_table(mean_of_sums(total_by_year(spark.table(totals_table))), summary_table)
+
+
 def csv_report_job(spark: SparkSession, csv_paths: str | Sequence[str], report_root: str) -> None:
     """Delivered CSV files -> yearly mean reports, one headered CSV folder per symbol.
 
@@ -175,13 +205,34 @@ def yearly_avg_incremental(spark: SparkSession, batch: DataFrame, price_table: s
     tables.finish_rewrite(spark, summary_table)
     with tables.staged(batch) as (batch, _):
         tables.append(batch, price_table)
-        touched = batch.select(PARTITION_COLUMN, year_of_date("date").alias("year")).distinct()
-        symbols = requested_symbols(touched)
-        prices = spark.table(price_table).join(symbols, PARTITION_COLUMN, "left_semi")
-        prices = prices.withColumn("_year", year_of_date("date"))
-        on_touched = [prices[PARTITION_COLUMN] == touched[PARTITION_COLUMN], prices["_year"].eqNullSafe(touched["year"])]
-        fresh = yearly_avg_price(prices.join(touched, on_touched, "left_semi").drop("_year"))
-        old = spark.table(summary_table).join(symbols, PARTITION_COLUMN, "left_semi")
-        on_old = [old[PARTITION_COLUMN] == touched[PARTITION_COLUMN], old["year"].eqNullSafe(touched["year"])]
-        kept = old.join(touched, on_old, "left_anti")
-        tables.rewrite_partitions(kept.unionByName(fresh), summary_table)
+        refresh_years_of(batch, price_table, summary_table)
+
+
+def refresh_years_of(batch: DataFrame, price_table: str, summary_table: str) -> None:
+    """Replace the summary rows of the symbols and years that a batch holds by fresh means of the price table."""
+    spark = batch.sparkSession
+    touched = batch.select(PARTITION_COLUMN, year_of_date("date").alias("year")).distinct()
+    symbols = requested_symbols(touched)
+    prices = spark.table(price_table).join(symbols, PARTITION_COLUMN, "left_semi")
+    prices = prices.withColumn("_year", year_of_date("date"))
+    on_touched = [prices[PARTITION_COLUMN] == touched[PARTITION_COLUMN], prices["_year"].eqNullSafe(touched["year"])]
+    fresh = yearly_avg_price(prices.join(touched, on_touched, "left_semi").drop("_year"))
+    old = spark.table(summary_table).join(symbols, PARTITION_COLUMN, "left_semi")
+    on_old = [old[PARTITION_COLUMN] == touched[PARTITION_COLUMN], old["year"].eqNullSafe(touched["year"])]
+    kept = old.join(touched, on_old, "left_anti")
+    tables.rewrite_partitions(kept.unionByName(fresh), summary_table)
+
+
+def daily_load_job(spark: SparkSession, lines: DataFrame, price_table: str, summary_table: str, quarantine_path: str) -> None:
+    """Delivered lines -> quarantine of bad lines, corrected price table and fresh yearly means of what they touch.
+
+    The last good line of each symbol and date replaces the stored bars of that day.
+    Every step replaces what it writes, so the job may be run again, also after it
+    stopped at any point, and gives the same tables.
+    """
+    good, bad = quality.validate_lines(lines)
+    files.write_parquet_overwrite(bad, quarantine_path)
+    tables.finish_rewrite(spark, summary_table)
+    with tables.staged(files.parse_bar_lines(quality.last_deliveries(good))) as (bars, _):
+        tables.upsert(bars, price_table, batch_is_staged=True)
+        refresh_years_of(bars, price_table, summary_table)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from marketbars.functions import dates
 from marketbars.operators import aggregates, feed, history, quality, transforms
 from marketbars.plans import jobs
-from marketbars.schemas import CURRENT_BARS, CURRENT_BARS_PARTITIONS, INTRADAY_BARS, PERFORMANCE, PRICE_TABLE, SUMMARY
+from marketbars.schemas import CURRENT_BARS, CURRENT_BARS_PARTITIONS, DAY_TOTALS, INTRADAY_BARS, PERFORMANCE, PRICE_TABLE, SUMMARY
 from marketbars.session import scratch_path, unique_name
 from marketbars.sources import files, tables
 from marketbars.streaming import jobs as stream_jobs, sources as stream_sources
@@ -71,6 +71,14 @@ def yearly_performance_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(name).select("stockcode", "year", "days", "total_return", "volatility", "max_drawdown")
 
 
+def return_correlations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of the daily returns of every pair of symbols, read back from their table."""
+    prices = load_table(spark, source(spark, folder, "stock_prices"), "prices")
+    name = unique_name("correlations")
+    jobs.return_correlations_job(spark, prices, name, scratch_path(spark, "correlations"))
+    return spark.table(name).select("stockcode_a", "stockcode_b", "days", "correlation")
+
+
 def avg_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Mean adjusted close per year over all merged bars, symbols ignored."""
     return aggregates.avg_by_year(source(spark, folder, "merged_bars"))
@@ -223,6 +231,16 @@ def yearly_avg_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(summary)
 
 
+def daily_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The price table after the delivered lines were loaded into it twice; summaries and quarantine are written too."""
+    prices = load_table(spark, source(spark, folder, "stock_prices"), "prices")
+    summary = load_table(spark, source(spark, folder, "yearly_summaries"), "summaries", SUMMARY)
+    lines, quarantine = source(spark, folder, "bar_lines"), scratch_path(spark, "quarantine")
+    jobs.daily_load_job(spark, lines, prices, summary, quarantine)
+    jobs.daily_load_job(spark, lines, prices, summary, quarantine)
+    return spark.table(prices)
+
+
 # --- data quality -----------------------------------------------------------------------
 
 
@@ -358,6 +376,17 @@ def feed_yearly_avg(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(summary)
 
 
+def live_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly means over the stored prices, kept current while the feed adds and revises bars."""
+    prices = load_table(spark, source(spark, folder, "stock_prices"), "prices")
+    totals, (summary, _) = unique_name("day_totals"), new_table(spark, "summaries", SUMMARY)
+    tables.create_table(spark, totals, DAY_TOTALS, scratch_path(spark, "day-totals"), partition_by=CURRENT_BARS_PARTITIONS)
+    jobs.start_live_summary(spark, prices, totals, summary)
+    updates = stream_sources.feed_stream(spark, f"{folder}/bar_updates.parquet")
+    stream_jobs.live_summary(updates, totals, summary, scratch_path(spark, "live-summary-checkpoint")).awaitTermination()
+    return spark.table(summary)
+
+
 def intraday_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Half-hourly bars per symbol, built while the feed streams in."""
     bars, _ = new_table(spark, "intraday", INTRADAY_BARS)

@@ -203,6 +203,15 @@ SELECT stockcode, year, count(*) AS days, last(p ORDER BY day) / coalesce(first(
 FROM m GROUP BY 1, 2
 """
 
+RETURN_CORRELATIONS = f"""
+WITH d AS (SELECT stockcode, {DAY} AS day, max(adjclose) AS p FROM stock_prices WHERE {DAY} IS NOT NULL AND adjclose > 0 AND isfinite(adjclose) GROUP BY 1, 2),
+r AS (SELECT stockcode, day, p / lag(p) OVER (PARTITION BY stockcode ORDER BY day) - 1 AS r FROM d),
+k AS (SELECT * FROM r WHERE r IS NOT NULL)
+SELECT a.stockcode AS stockcode_a, b.stockcode AS stockcode_b, count(*) AS days,
+       CASE WHEN least(stddev_pop(a.r), stddev_pop(b.r)) >= 1e-6 THEN corr(a.r, b.r) END AS correlation
+FROM k a JOIN k b ON a.day = b.day AND a.stockcode < b.stockcode GROUP BY 1, 2 HAVING count(*) >= 20
+"""
+
 PASSING_LINES = f"""
 WITH l AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS line FROM bar_lines),
      g AS (SELECT file_name, string_split(line, ',') AS f FROM l
@@ -264,3 +273,22 @@ WITH stored AS (
 SELECT u.update_id, u.stockcode, u.date, u.close, s.day::VARCHAR, s.close, u.close / s.close - 1
 FROM once u ASOF LEFT JOIN stored s ON u.stockcode = s.stockcode AND try_strptime(u.date, '%Y-%m-%d')::DATE > s.day
 """
+
+MEANS_OF_PRICES_AND_FEED = yearly_means(PRICES_WITH_FEED_APPLIED)
+
+# The last passing line of each symbol and date, by folder, file and line.
+LAST_PASSING_LINES = f"""
+WITH l AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS line FROM bar_lines),
+     g AS (SELECT *, string_split(line, ',') AS f, regexp_replace(regexp_extract(file_name, '[^/]*$'), '\\.csv$', '') AS stockcode FROM l
+           WHERE line_no <> 1 AND line <> '' AND (file_name, line_no) NOT IN (SELECT (file_name, line_no) FROM ({QUARANTINED_LINES})))
+SELECT f[1] AS date, CAST(TRY_CAST(f[2] AS FLOAT) AS DOUBLE) AS open, CAST(TRY_CAST(f[3] AS FLOAT) AS DOUBLE) AS high,
+       CAST(TRY_CAST(f[4] AS FLOAT) AS DOUBLE) AS low, CAST(TRY_CAST(f[5] AS FLOAT) AS DOUBLE) AS close,
+       CAST(TRY_CAST(f[6] AS FLOAT) AS DOUBLE) AS adjclose, CAST(f[7] AS INTEGER) AS volume, stockcode
+FROM g QUALIFY row_number() OVER (PARTITION BY stockcode, f[1] ORDER BY regexp_replace(file_name, '/?[^/]*$', '') DESC, file_name DESC, line_no DESC) = 1
+"""
+
+PRICES_CORRECTED_BY_LINES = f"""
+WITH n AS ({LAST_PASSING_LINES})
+SELECT p.* FROM stock_prices p WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.stockcode = p.stockcode AND n.date = p.date)
+UNION ALL SELECT * FROM n
+"""

@@ -63,6 +63,21 @@ PRICE_SKETCHES = T.StructType(
     + [T.StructField("sketch", T.BinaryType()), T.StructField("stockcode", T.StringType())]
 )
 
+# Correlation of the daily returns of two symbols, partitioned by the first of them.
+CORRELATIONS = T.StructType(
+    [T.StructField("days", T.LongType()), T.StructField("correlation", T.DoubleType())]
+    + [T.StructField("stockcode_b", T.StringType()), T.StructField("stockcode_a", T.StringType())]
+)
+
+# Stock splits found in unadjusted prices, partitioned by stockcode.
+SPLITS = T.StructType([T.StructField("date", T.StringType()), T.StructField("ratio", T.DoubleType()), T.StructField("stockcode", T.StringType())])
+
+# Sum and count of the adjusted closes valid for each symbol and date, partitioned by stockcode and year.
+DAY_TOTALS = T.StructType(
+    [T.StructField("date", T.StringType()), T.StructField("adj_sum", T.DoubleType()), T.StructField("adj_count", T.LongType())]
+    + [T.StructField("stockcode", T.StringType()), T.StructField("year", T.IntegerType())]
+)
+
 # The live feed of bar snapshots.
 BAR_UPDATES = T.StructType(
     [

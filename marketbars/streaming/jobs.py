@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.functions.dates import year_of_date
-from marketbars.operators.aggregates import mean_of_sums, yearly_avg_price, yearly_sums
+from marketbars.operators.aggregates import day_totals, mean_of_sums, total_by_year, yearly_avg_price, yearly_sums
 from marketbars.operators.feed import half_hour_bars, latest_bars
 from marketbars.operators.transforms import requested_symbols
 from marketbars.schemas import PARTITION_COLUMN
@@ -118,17 +118,43 @@ def feed_yearly_avg(
         dated = batch.withColumn("year", year_of_date("date"))
         with tables.staged(dated) as (changed, _):
             tables.upsert(changed, bars_table, key=("stockcode", "date"), batch_is_staged=True)
-            touched = changed.select(PARTITION_COLUMN, "year").distinct()
-            symbols = requested_symbols(touched)
-            bars = batch.sparkSession.table(bars_table).join(symbols, PARTITION_COLUMN, "left_semi")
-            cond = [bars[PARTITION_COLUMN] == touched[PARTITION_COLUMN], bars["year"].eqNullSafe(touched["year"])]
-            fresh = yearly_avg_price(bars.join(touched, cond, "left_semi").drop("year"))
+            fresh = yearly_avg_price(_in_years_of(changed, bars_table).drop("year"))
             tables.upsert(fresh, summary_table, key=("stockcode", "year"))
 
     writer = current.writeStream.outputMode("update").foreachBatch(apply)
     return _start(updates.sparkSession, writer, checkpoint, available_now, processing_time)
 
 
+def _in_years_of(changed: DataFrame, table: str) -> DataFrame:
+    """Rows of a table partitioned by stockcode and year that share both with a changed row; no other partition is read."""
+    touched = changed.select(PARTITION_COLUMN, "year").distinct()
+    rows = changed.sparkSession.table(table).join(requested_symbols(touched), PARTITION_COLUMN, "left_semi")
+    cond = [rows[PARTITION_COLUMN] == touched[PARTITION_COLUMN], rows["year"].eqNullSafe(touched["year"])]
+    return rows.join(touched, cond, "left_semi")
+
+
+def live_summary(
+    updates: DataFrame, totals_table: str, summary_table: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None,
+) -> StreamingQuery:
+    """Yearly means over the stored prices and the feed together, kept current while the feed adds and revises bars.
+
+    `plans.jobs.start_live_summary` fills both tables from the stored prices first.  A
+    feed bar then replaces the total of its symbol and date, and its year's mean is
+    taken from that year's day totals: however long or often repeated the stored
+    history is, a revision reads one small row for each day of one year.  Nothing is
+    subtracted, so the means never drift, and a replay after a stop changes nothing.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with tables.staged(day_totals(batch)) as (changed, _):
+            tables.upsert(changed, totals_table, key=("stockcode", "date"), batch_is_staged=True)
+            fresh = mean_of_sums(total_by_year(_in_years_of(changed, totals_table)))
+            tables.upsert(fresh, summary_table, key=("stockcode", "year"))
+
+    writer = latest_bars(updates).writeStream.outputMode("update").foreachBatch(apply)
+    return _start(updates.sparkSession, writer, checkpoint, available_now, processing_time)
+
+
 def csv_stream_ingest(
     files: DataFrame, price_table: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None,
 ) -> StreamingQuery:
