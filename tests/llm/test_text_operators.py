@@ -113,6 +113,25 @@ def test_card_numbers_beside_other_numbers(spark):
     assert made[1] == f"{alone} 12/27 123" and made[2] == f"{alone} 737" and made[3] == f"3 {alone}" and made[4] == f"2024 {alone}"
 
 
+def test_spellings_of_one_value_stay_linked(spark):
+    # invented numbers; the account numbers are common documentation examples
+    same = [
+        ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"], ["212-555-7713", "(212) 555-7713", "212.555.7713", "+1 212-555-7713", "1-212-555-7713", "+12125557713"],
+        ["+33 6 12 34 56 78", "+33612345678", "+33 612 345 678"], ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00"], ["GB29 NWBK 6016 1331 9268 19", "GB29NWBK60161331926819"],
+    ]
+    values = [v for group in same for v in group] + ["1984-02-28", "28.02.1984"]
+    made, back = _alone(spark, [f"it is {v}, yes" for v in values])
+    assert back == [f"it is {v}, yes" for v in values]
+    now = dict(zip(values, (m[6:-5] for m in made)))
+    for v, m in now.items():
+        assert m != v and re.sub("[A-Z]", "A", re.sub(r"\d", "0", m)) == re.sub("[A-Z]", "A", re.sub(r"\d", "0", v))
+    for group in same:
+        assert len({re.sub(r"^(\+1|1-)|[^0-9A-Z]", "", now[v]) for v in group}) == 1, group
+    assert now["1984-02-28"].split("-") == now["28.02.1984"].split(".")[::-1]
+    clear = ["2019 2020 2021 2022", "2016 2017 2018 2019", "1998 1999 2000 2001", "DE88 3704 0044 0532 0130 00", "31.02.1984", "version 1.10.2.1984"]
+    assert _alone(spark, clear)[0] == clear
+
+
 @pytest.mark.parametrize("filter_bytes", [8, 1 << 16])
 def test_exact_duplicates_against_groups(spark, odd, filter_bytes):
     texts = [story(k % 37) for k in range(100)] + [None, "", "a", "A"]
