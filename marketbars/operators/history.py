@@ -49,6 +49,43 @@ def day_changes(updates: DataFrame, prices: DataFrame) -> DataFrame:
     return rows.select("update_id", "stockcode", "date", "close", "previous_date", "previous_close", (F.col("close") / F.col("previous_close") - 1).alias("change"))
 
 
+def quotes_at_request(requests: DataFrame, updates: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each distinct request with the (date, close) of its symbol that was known at that moment, both null if none was.
+
+    Known are the feed's closes received by then and the stored closes of earlier UTC
+    days.  The latest date counts; on one date the feed goes before the price table,
+    with its last update, and there the greatest close.
+
+    What is best known never gets worse, so it is a running maximum.  It is taken over
+    whole days first and then within each day that has a request: a busy symbol is
+    split by day, and nothing learnt later can change an answer.
+    """
+    def known(rows: DataFrame, at, *order) -> DataFrame:
+        close, day = F.col("close").cast("double"), calendar_date("date")
+        best = F.struct(day.alias("date"), *(c.alias(f"o{k}") for k, c in enumerate(order)), close.alias("close"))
+        return rows.where(close.isNotNull() & day.isNotNull()).select("stockcode", at.alias("at"), best.alias("best"))
+
+    none = F.lit(None)
+    stored = known(prices, F.date_add(calendar_date("date"), 1).cast("timestamp"), F.lit(0), none.cast("timestamp"), none.cast("long"))
+    facts = known(updates, F.col("received_at"), F.lit(1), F.col("received_at"), F.col("update_id")).unionByName(stored)
+    facts = facts.groupBy("stockcode", "at").agg(F.max("best").alias("best")).withColumn("day", F.to_date("at"))
+
+    asked = requests.select("request_id", "requested_at", "stockcode").distinct()
+    moments = asked.where("stockcode IS NOT NULL").select("stockcode", F.col("requested_at").alias("at"), F.to_date("requested_at").alias("day")).distinct()
+    days = facts.groupBy("stockcode", "day").agg(F.max("best").alias("best")).unionByName(moments.select("stockcode", "day").distinct(), allowMissingColumns=True)
+    days = days.groupBy("stockcode", "day").agg(F.max("best").alias("best"))
+    before = Window.partitionBy("stockcode").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("stockcode", "day", F.max("best").over(before).alias("earlier"))
+
+    of_day = facts.join(moments.select("stockcode", "day").distinct(), ["stockcode", "day"], "left_semi")
+    both = of_day.withColumn("asks", F.lit(False)).unionByName(moments.withColumn("asks", F.lit(True)), allowMissingColumns=True)
+    so_far = Window.partitionBy("stockcode", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    answers = both.withColumn("today", F.max("best").over(so_far)).where("asks").join(days, ["stockcode", "day"])
+    best = F.greatest("today", "earlier")  # ignores nulls
+    answers = answers.select("stockcode", F.col("at").alias("requested_at"), best["date"].cast("string").alias("date"), best["close"].alias("close"))
+    return asked.join(answers, ["stockcode", "requested_at"], "left").select("request_id", "requested_at", "stockcode", "date", "close")
+
+
 def price_sketches(bars: DataFrame) -> DataFrame:
     """(year, prices, sketch, stockcode): a mergeable summary of the adjusted closes of each symbol and year."""
     price = F.col("adjclose").cast("double")

@@ -16,7 +16,7 @@ from marketbars.operators import history, quality, returns
 from marketbars.operators.aggregates import day_totals, mean_of_sums, total_by_year, yearly_avg_price, yearly_performance
 from marketbars.operators.transforms import Symbols, filter_symbols, requested_symbols
 from marketbars.schemas import BAR_HISTORY, CORRELATIONS, PARTITION_COLUMN, PERFORMANCE, PRICE_SKETCHES, PRICE_TABLE, SPLITS, SUMMARY
-from marketbars.sources import files, tables
+from marketbars.sources import files, layout, tables
 
 
 def validated_merge_job(spark: SparkSession, lines: DataFrame, out_path: str, quarantine_path: str) -> None:
@@ -139,6 +139,13 @@ def split_repair_job(
     tables.replace_table(returns.adjusted_for_splits(prices, spark.table(splits_table)), repaired_table)
 
 
+def clustered_prices_job(spark: SparkSession, price_table: str, path: str, target_bytes: int = 128 << 20) -> None:
+    """Price table -> a copy of it, in files of about `target_bytes`, that serves short date ranges as well as single symbols."""
+    prices = tables.read_table(spark, price_table)
+    size = tables.files_by_symbol(prices).agg(F.sum("bytes")).first()[0] or 0
+    layout.write_clustered(prices, path, max(1, -(-size // target_bytes)))
+
+
 def start_live_summary(spark: SparkSession, price_table: str, totals_table: str, summary_table: str) -> None:
     """Fill the two tables that `streaming.jobs.live_summary` keeps current, from one pass over the stored prices.
 

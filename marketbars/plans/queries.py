@@ -262,6 +262,14 @@ def compact_prices(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(prices)
 
 
+def clustered_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """A copy of the price table laid out by symbol and date together, written twice and read back."""
+    prices, path = load_table(spark, source(spark, folder, "stock_prices"), "prices"), scratch_path(spark, "clustered")
+    jobs.clustered_prices_job(spark, prices, path)
+    jobs.clustered_prices_job(spark, prices, path)
+    return files.read_parquet(spark, path)
+
+
 def price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Price quantiles of every symbol and range of years, answered from a stored summary of each year."""
     prices = load_table(spark, source(spark, folder, "stock_prices"), "prices")
@@ -337,6 +345,11 @@ def live_day_changes(spark: SparkSession, folder: str) -> DataFrame:
     return history.day_changes(source(spark, folder, "bar_updates"), source(spark, folder, "stock_prices"))
 
 
+def quotes_at_request(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol request with the price that was known when it was made."""
+    return history.quotes_at_request(*(source(spark, folder, name) for name in ("symbol_requests", "bar_updates", "stock_prices")))
+
+
 # --- streams ----------------------------------------------------------------------------
 
 

@@ -292,3 +292,13 @@ WITH n AS ({LAST_PASSING_LINES})
 SELECT p.* FROM stock_prices p WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.stockcode = p.stockcode AND n.date = p.date)
 UNION ALL SELECT * FROM n
 """
+
+QUOTES_KNOWN_AT_REQUEST = f"""
+WITH q AS (SELECT DISTINCT request_id, requested_at, stockcode FROM symbol_requests),
+k AS (SELECT stockcode, received_at AS at, {DAY} AS day, 1 AS feed, received_at, update_id, CAST(close AS DOUBLE) AS close FROM bar_updates
+      UNION ALL SELECT stockcode, CAST({DAY} + 1 AS TIMESTAMP), {DAY}, 0, NULL, NULL, CAST(close AS DOUBLE) FROM stock_prices)
+SELECT q.request_id, q.requested_at, q.stockcode, strftime(k.day, '%Y-%m-%d') AS date, k.close
+FROM q LEFT JOIN k ON k.stockcode = q.stockcode AND k.at <= q.requested_at AND k.day IS NOT NULL AND k.close IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY q.request_id, q.requested_at, q.stockcode
+        ORDER BY k.day DESC NULLS LAST, k.feed DESC, k.received_at DESC, k.update_id DESC, k.close DESC) = 1
+"""

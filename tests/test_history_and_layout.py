@@ -5,11 +5,13 @@ import itertools
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketbars.operators import history
-from marketbars.schemas import BAR_UPDATES, INTRADAY_BARS, PRICE_TABLE
+from marketbars.plans import jobs
+from marketbars.schemas import BAR_UPDATES, CURRENT_BARS_PARTITIONS, DAY_TOTALS, INTRADAY_BARS, PRICE_TABLE, SUMMARY
 from marketbars.session import scratch_path, unique_name
-from marketbars.sources import tables
+from marketbars.sources import layout, tables
 from marketbars.streaming import jobs as streams, sources
 
 
@@ -104,3 +106,62 @@ def test_intraday_bars_over_restarts_and_repeats(spark, tmp_path):
         streams.intraday_bars(sources.feed_stream(spark, str(feed)), table, checkpoint).awaitTermination()
     found = spark.table(table).orderBy("bar_start").select("bar_start", "open", "high", "low", "close", "updates").collect()
     assert list(map(tuple, found)) == [(at("04T09:30:00"), 10.0, 10.0, 10.0, 10.0, 1), (at("04T10:00:00"), 11.0, 12.0, 9.0, 12.0, 4)]
+
+
+def test_clustered_copy_reads_few_files_for_days_and_for_symbols(spark, tmp_path):
+    days = [str(dt.date(2025, 1, 1) + dt.timedelta(k)) for k in range(200)]
+    held = [(d, s) for s in [f"S{k:03}" for k in range(150)] for d in days] + [(d, "HOT") for d in days for _ in range(75)]
+    rows = [(d, *[float(k)] * 5, k, s) for k, (d, s) in enumerate(held + [(None, "S001"), ("no day", "^X/Y")] + held[:9])]
+    prices, path = spark.createDataFrame(rows, PRICE_TABLE), str(tmp_path / "copy")
+    for _ in range(2):
+        layout.write_clustered(prices, path, 64)
+    copy = spark.read.parquet(path)
+    assert sorted(map(str, map(tuple, copy.collect()))) == sorted(map(str, rows))
+    spans = copy.groupBy("_metadata.file_path").agg(*(f(c) for c in ("date", "stockcode") for f in (F.min, F.max))).collect()
+    assert len(spans) >= 60
+    for k in (0, 50, 195):  # by the least and greatest values of each file, as Spark skips them
+        assert sum(r[1] <= days[k + 4] and r[2] >= days[k] for r in spans) < len(spans) / 2
+    for symbol in ("S000", "S077", "S149"):
+        assert sum(r[3] <= symbol <= r[4] for r in spans) < len(spans) / 2
+    layout.write_clustered(prices.limit(0), path, 1)
+    assert spark.read.parquet(path).count() == 0
+
+
+def test_quotes_use_only_what_was_known(spark):
+    prices = spark.createDataFrame([(d, c, c, c, c, c, 1, "A") for d, c in (("2026-03-03", 5.0), ("2026-03-03", 6.0), ("2026-03-04", 70.0), ("2026-03-05", None))], PRICE_TABLE)
+    asked = [("03T23:59:59", None), ("04T00:00:00", ("2026-03-03", 6.0)), ("04T09:59:59", ("2026-03-04", 10.0)), ("04T10:20:00", ("2026-03-04", 12.0)), ("06T00:00:00", ("2026-03-04", 99.0))]
+    requests = spark.createDataFrame([(k, at(t), "A") for k, (t, _) in enumerate(asked)] * 2 + [(9, at("06T00:00:00"), None), (10, at("06T00:00:00"), "a")], "request_id long, requested_at timestamp, stockcode string")
+    found = {r.request_id: r.date and (r.date, r.close) for r in history.quotes_at_request(requests, spark.createDataFrame(FEED, BAR_UPDATES), prices).collect()}
+    assert found == {**{k: want for k, (_, want) in enumerate(asked)}, 9: None, 10: None}
+
+
+def test_live_summary_over_restarts_and_a_replayed_batch(spark, tmp_path):
+    stored = [("2026-03-04", 1.0, "A"), ("2026-03-04", 2.0, "A"), ("2026-03-03", 5.0, "A"), ("2026-03-03", 5.0, "A"), (None, 3.0, "A"), ("2025-01-01", float("nan"), "A"), ("2026-01-01", None, "B")]
+    prices, totals, summary = (unique_name(n) for n in ("prices", "totals", "summary"))
+    tables.create_table(spark, prices, PRICE_TABLE, str(tmp_path / "prices"))
+    tables.create_table(spark, totals, DAY_TOTALS, str(tmp_path / "totals"), partition_by=CURRENT_BARS_PARTITIONS)
+    tables.create_table(spark, summary, SUMMARY, str(tmp_path / "summary"))
+    tables.append(spark.createDataFrame([(d, p, p, p, p, p, 1, s) for d, p, s in stored], PRICE_TABLE), prices)
+    jobs.start_live_summary(spark, prices, totals, summary)
+    feed, checkpoint = str(tmp_path / "feed"), str(tmp_path / "checkpoint")
+
+    def run():
+        streams.live_summary(sources.feed_stream(spark, feed), totals, summary, checkpoint).awaitTermination()
+        spark.catalog.refreshTable(summary)  # the stream wrote it in a session of its own
+        return {(r.stockcode, r.year): r.average_adj_close_price for r in spark.table(summary).collect()}
+
+    def deliver(k, *rows):
+        spark.createDataFrame(list(rows), BAR_UPDATES).coalesce(1).write.parquet(os.path.join(feed, str(k)))
+
+    deliver(0, FEED[2], update(20, 4.0, "04T10:00:00", "2025-01-01"), update(21, 8.0, "04T10:00:00", symbol="C"))
+    found = run()
+    assert found == {("A", None): 3.0, ("A", 2025): 4.0, ("A", 2026): (5 + 5 + 9) / 3, ("B", 2026): None, ("C", 2026): 8.0}
+    deliver(1, *FEED)  # the last update of the day says 99; earlier ones arrive late or again
+    want = {**found, ("A", 2026): (5 + 5 + 99) / 3}
+    assert run() == want
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):  # as if the stop had come before Spark noted the batch as done
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    assert run() == want

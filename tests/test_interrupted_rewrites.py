@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketbars.plans import jobs
-from marketbars.schemas import PRICE_TABLE
+from marketbars.schemas import BAR_LINES, PRICE_TABLE, SUMMARY
 from marketbars.session import scratch_path, unique_name
 from marketbars.sources import files, tables
 
@@ -105,3 +105,22 @@ def test_fields_that_are_not_plain_numbers_are_null(spark):
     lines.coalesce(1).select("line").write.option("header", "false").text(folder)
     renamed = spark.read.schema(files.TEXT_BARS).csv(folder).select(*files.typed_fields())
     assert [r.open for r in renamed.collect()] == [None] * 10 + [100.0, 2.5, -0.5]
+
+
+def test_daily_load_after_a_stop(spark, prices, monkeypatch):
+    summary = unique_name("summary")
+    tables.create_table(spark, summary, SUMMARY, scratch_path(spark, summary))
+    tables.append(spark.createDataFrame([(2020, 0.5, "A"), (2020, 3.0, "B"), (2019, 7.0, "A")], SUMMARY), summary)
+    delivered = {
+        "in/2/A.csv": ["Date", "2020-01-03,1,1,1,1,4.0,1", "2020-01-03,1,1,1,1,5.0,2\r", "2020-01-03,1,1,1,1,x,3", "", "2020-02-30,1,1,1,1,1,1"],
+        "in/10/A.csv": ["Date", "2020-01-03,1,1,1,1,9.0,1", "2020-01-06,1,1,1,1,6.0,1"],  # '10' sorts before '2'
+    }
+    lines = spark.createDataFrame([(f, k, line) for f, text in delivered.items() for k, line in enumerate(text, 1)], BAR_LINES)
+    run = lambda: jobs.daily_load_job(spark, lines, prices, summary, scratch_path(spark, "quarantine"))
+    stop_while_overwriting(monkeypatch, spark)
+    with pytest.raises(KeyboardInterrupt):
+        run()
+    for _ in range(2):
+        run()
+        assert [(r[0], r[5], r[7]) for r in rows_of(spark, prices)] == [("2020-01-02", 1.0, "A"), ("2020-01-02", 3.0, "B"), ("2020-01-03", 5.0, "A"), ("2020-01-06", 6.0, "A")]
+        assert rows_of(spark, summary) == [(2019, 7.0, "A"), (2020, 3.0, "B"), (2020, 4.0, "A")]
