@@ -1,4 +1,4 @@
-"""Daily returns and what follows from them: correlations of symbols, and stock splits the prices were never adjusted for."""
+"""Daily prices and what follows from them: trends, correlations of symbols, and stock splits the prices were never adjusted for."""
 
 from __future__ import annotations
 
@@ -33,6 +33,26 @@ def daily_prices(bars: DataFrame, column: str) -> DataFrame:
     return days.withColumn("before", F.lag("price").over(Window.partitionBy("stockcode").orderBy("day")))
 
 
+def moving_averages(bars: DataFrame) -> DataFrame:
+    """(date, price, average_50, average_200, signal, stockcode) for every symbol and day with a price.
+
+    The averages cover the symbol's last 50 and 200 priced days and are null while it
+    has fewer.  `signal` is 'up' or 'down' on the days on which the short average
+    crosses the long one; it is above when it exceeds it by more than a millionth.
+    """
+    in_time = Window.partitionBy("stockcode").orderBy("day")
+
+    def average(days: int) -> Column:
+        last = in_time.rowsBetween(1 - days, Window.currentRow)
+        return F.when(F.count("price").over(last) == days, F.avg("price").over(last))
+
+    rows = daily_prices(bars, "adjclose").withColumns({"average_50": average(50), "average_200": average(200)})
+    rows = rows.withColumn("above", F.col("average_50") - F.col("average_200") > F.col("average_200") * 1e-6)
+    rows = rows.withColumn("was", F.lag("above").over(in_time))
+    signal = F.when(F.col("above") & ~F.col("was"), "up").when(~F.col("above") & F.col("was"), "down")
+    return rows.select(F.col("day").cast("string").alias("date"), "price", "average_50", "average_200", signal.alias("signal"), "stockcode")
+
+
 def return_histories(bars: DataFrame) -> DataFrame:
     """(stockcode, days, moves): every symbol's daily returns in one row, for symbols with enough of them to correlate."""
     moves = daily_prices(bars, "adjclose").where("before IS NOT NULL")

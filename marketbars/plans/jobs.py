@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from marketbars.functions.dates import year_of_date
 from marketbars.operators import history, quality, returns
 from marketbars.operators.aggregates import day_totals, mean_of_sums, total_by_year, yearly_avg_price, yearly_performance
-from marketbars.operators.transforms import Symbols, filter_symbols, requested_symbols
-from marketbars.schemas import BAR_HISTORY, CORRELATIONS, PARTITION_COLUMN, PERFORMANCE, PRICE_SKETCHES, PRICE_TABLE, SPLITS, SUMMARY
+from marketbars.operators.transforms import Symbols, conform, filter_symbols, requested_symbols
+from marketbars.schemas import BAR_HISTORY, CORRELATIONS, PARTITION_COLUMN, PERFORMANCE, PRICE_SKETCHES, PRICE_TABLE, SPLITS, SUMMARY, TRENDS
 from marketbars.sources import files, layout, tables
 
 
@@ -118,6 +118,12 @@ def price_sketches_job(spark: SparkSession, price_table: str, table: str, locati
     tables.replace_table(history.price_sketches(tables.read_table(spark, price_table)), table)
 
 
+def moving_averages_job(spark: SparkSession, price_table: str, table: str, location: str) -> None:
+    """Every symbol's moving averages and the days on which they cross -> a table that replaces the earlier result."""
+    tables.create_table(spark, table, TRENDS, location)
+    tables.replace_table(returns.moving_averages(tables.read_table(spark, price_table)), table)
+
+
 def return_correlations_job(spark: SparkSession, price_table: str, table: str, location: str) -> None:
     """Correlation of the daily returns of every pair of symbols -> a table that replaces the earlier result."""
     tables.create_table(spark, table, CORRELATIONS, location, partition_by="stockcode_a")
@@ -190,6 +196,29 @@ def ingest_upsert(spark: SparkSession, batch: DataFrame, price_table: str) -> No
     tables.upsert(batch, price_table, key=("stockcode", "date"))
 
 
+def undo_load_job(spark: SparkSession, batch: DataFrame, price_table: str) -> None:
+    """Take one load of a batch back out of the price table: as many copies of each row as the batch holds.
+
+    Rows are equal when all columns are, nulls included; rows the table lacks are
+    ignored.  Only the batch's symbols are rewritten, and a rewrite that stopped is
+    finished by the next job on the table.  Running the job again undoes another load.
+    """
+    current = tables.read_table(spark, price_table)
+    columns = current.columns
+    loaded = conform(batch, current.schema)
+    held = current.join(requested_symbols(loaded), PARTITION_COLUMN, "left_semi").select(*columns)
+    # counted on both sides at once, so that no row is ever joined with its copies
+    counted = held.withColumn("_n", F.lit(1)).unionByName(loaded.select(*columns).withColumn("_n", F.lit(-1)))
+    left = counted.groupBy(*columns).agg(F.sum("_n").alias("_n"), F.count_if(F.col("_n") > 0).alias("_held"))
+    copies = F.explode(F.sequence(F.lit(1), F.col("_n")))
+    kept = left.where("_n > 0 AND _held > 0").select(*columns, copies.alias("_copy")).drop("_copy")
+    with tables.staged(kept) as (rows, _):
+        emptied = requested_symbols(held).join(requested_symbols(rows), PARTITION_COLUMN, "left_anti")
+        gone = [r[0] for r in emptied.collect()]  # symbols that only the batch held
+        tables.clear_partitions(spark, price_table, gone)  # first: after a stop here the job may simply run again
+        tables.rewrite_partitions(rows, price_table)
+
+
 def dedupe_table(spark: SparkSession, table: str) -> None:
     """Rewrite, in place, only the partitions of `table` that hold repeated rows, each row once."""
     tables.finish_rewrite(spark, table)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from marketbars.functions import dates
 from marketbars.operators import aggregates, feed, history, quality, transforms
 from marketbars.plans import jobs
-from marketbars.schemas import CURRENT_BARS, CURRENT_BARS_PARTITIONS, DAY_TOTALS, INTRADAY_BARS, PERFORMANCE, PRICE_TABLE, SUMMARY
+from marketbars.schemas import CURRENT_BARS, CURRENT_BARS_PARTITIONS, DAY_TOTALS, INTRADAY_BARS, PERFORMANCE, PRICE_TABLE, SUMMARY, TRENDS
 from marketbars.session import scratch_path, unique_name
 from marketbars.sources import files, tables
 from marketbars.streaming import jobs as stream_jobs, sources as stream_sources
@@ -71,6 +71,14 @@ def yearly_performance_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(name).select("stockcode", "year", "days", "total_return", "volatility", "max_drawdown")
 
 
+def moving_averages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every symbol's 50-day and 200-day averages and the days on which they cross, read back from their table."""
+    prices = load_table(spark, source(spark, folder, "stock_prices"), "prices")
+    name, location = new_table(spark, "trends", TRENDS)
+    jobs.moving_averages_job(spark, prices, name, location)
+    return spark.table(name).select("stockcode", "date", "price", "average_50", "average_200", "signal")
+
+
 def return_correlations_job(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation of the daily returns of every pair of symbols, read back from their table."""
     prices = load_table(spark, source(spark, folder, "stock_prices"), "prices")
@@ -241,6 +249,15 @@ def daily_load_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(prices)
 
 
+def undo_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The price table after the merged batch was loaded twice and one of the loads was undone."""
+    prices, batch = load_table(spark, source(spark, folder, "stock_prices"), "prices"), source(spark, folder, "merged_bars")
+    tables.append(batch, prices)
+    tables.append(batch, prices)
+    jobs.undo_load_job(spark, batch, prices)
+    return spark.table(prices)
+
+
 # --- data quality -----------------------------------------------------------------------
 
 

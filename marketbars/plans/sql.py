@@ -203,6 +203,15 @@ SELECT stockcode, year, count(*) AS days, last(p ORDER BY day) / coalesce(first(
 FROM m GROUP BY 1, 2
 """
 
+MOVING_AVERAGES = f"""
+WITH d AS (SELECT stockcode, {DAY} AS day, max(adjclose) AS p FROM stock_prices WHERE {DAY} IS NOT NULL AND adjclose > 0 AND isfinite(adjclose) GROUP BY 1, 2),
+a AS (SELECT *, CASE WHEN count(*) OVER s = 50 THEN avg(p) OVER s END AS a50, CASE WHEN count(*) OVER l = 200 THEN avg(p) OVER l END AS a200
+      FROM d WINDOW s AS (PARTITION BY stockcode ORDER BY day ROWS 49 PRECEDING), l AS (PARTITION BY stockcode ORDER BY day ROWS 199 PRECEDING)),
+b AS (SELECT *, a50 - a200 > a200 * 1e-6 AS above FROM a), c AS (SELECT *, lag(above) OVER (PARTITION BY stockcode ORDER BY day) AS was FROM b)
+SELECT stockcode, strftime(day, '%Y-%m-%d') AS date, p AS price, a50 AS average_50, a200 AS average_200,
+       CASE WHEN above AND NOT was THEN 'up' WHEN NOT above AND was THEN 'down' END AS signal FROM c
+"""
+
 RETURN_CORRELATIONS = f"""
 WITH d AS (SELECT stockcode, {DAY} AS day, max(adjclose) AS p FROM stock_prices WHERE {DAY} IS NOT NULL AND adjclose > 0 AND isfinite(adjclose) GROUP BY 1, 2),
 r AS (SELECT stockcode, day, p / lag(p) OVER (PARTITION BY stockcode ORDER BY day) - 1 AS r FROM d),

@@ -69,6 +69,13 @@ CORRELATIONS = T.StructType(
     + [T.StructField("stockcode_b", T.StringType()), T.StructField("stockcode_a", T.StringType())]
 )
 
+# Each symbol's daily price beside its moving averages, partitioned by stockcode.
+TRENDS = T.StructType(
+    [T.StructField("date", T.StringType())]
+    + [T.StructField(c, T.DoubleType()) for c in ("price", "average_50", "average_200")]
+    + [T.StructField("signal", T.StringType()), T.StructField("stockcode", T.StringType())]
+)
+
 # Stock splits found in unadjusted prices, partitioned by stockcode.
 SPLITS = T.StructType([T.StructField("date", T.StringType()), T.StructField("ratio", T.DoubleType()), T.StructField("stockcode", T.StringType())])
 

@@ -124,3 +124,15 @@ def test_daily_load_after_a_stop(spark, prices, monkeypatch):
         run()
         assert [(r[0], r[5], r[7]) for r in rows_of(spark, prices)] == [("2020-01-02", 1.0, "A"), ("2020-01-02", 3.0, "B"), ("2020-01-03", 5.0, "A"), ("2020-01-06", 6.0, "A")]
         assert rows_of(spark, summary) == [(2019, 7.0, "A"), (2020, 3.0, "B"), (2020, 4.0, "A")]
+
+
+def test_undoing_a_load_takes_out_one_copy_of_each_row(spark, prices):
+    odd = [(None, None, None, None, None, None, None, "A"), ("2020-01-02", 3.0, 3.0, 3.0, 3.0, 3.0, 7, "NEW")]
+    batch = spark.createDataFrame([BARS[0], BARS[0], *odd], PRICE_TABLE)
+    before = sorted(rows_of(spark, prices), key=str)
+    tables.append(batch, prices)
+    tables.append(batch, prices)
+    jobs.undo_load_job(spark, batch.unionByName(spark.createDataFrame([("2020-01-09", *BARS[2][1:])], PRICE_TABLE)), prices)
+    assert sorted(map(tuple, spark.table(prices).collect()), key=str) == sorted([*before, BARS[0], BARS[0], *odd], key=str)
+    jobs.undo_load_job(spark, batch, prices)  # nothing of NEW is left
+    assert rows_of(spark, prices) == before

@@ -57,3 +57,16 @@ def test_splits_are_found_and_repaired(spark):
     of_a = repaired.where("stockcode = 'A'")
     assert {round(r.close, 9) for r in of_a.where("date LIKE '2026%'").collect()} == {250.0}
     assert {r.close for r in of_a.where("date IS NULL OR date = 'no day'").collect()} == {7.0}
+
+
+def test_moving_averages_cross(spark):
+    prices = [("A", d, 10.0 if d < 210 else 20.0 if d < 250 else 1.0) for d in range(300)] + [("A", "no day", 5.0), ("B", 3, 2.0)]
+    found = {(r.stockcode, r.date): r for r in returns.moving_averages(bars(spark, prices + prices[:9])).collect()}
+    day = lambda d: ("A", str(dt.date(2026, 1, 1) + dt.timedelta(d)))
+    assert len(found) == 301 and found["B", "2026-01-04"].average_50 is None
+    assert found[day(48)].average_50 is None and found[day(49)].average_50 == 10 and found[day(198)].average_200 is None and found[day(199)].average_200 == 10
+    signals = {k: r.signal for k, r in found.items() if r.signal}
+    short = lambda d: sum(p for _, _, p in prices[d - 49 : d + 1]) / 50
+    long = lambda d: sum(p for _, _, p in prices[d - 199 : d + 1]) / 200
+    falls = next(d for d in range(250, 300) if short(d) <= long(d))
+    assert signals == {day(210): "up", day(falls): "down"}
