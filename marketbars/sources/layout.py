@@ -20,11 +20,20 @@ def _position(value: Column, bounds: list[int]) -> Column:
     """A value's place among equally filled ranges.
 
     A value that fills whole ranges alone is a bound several times over; counting the
-    bounds below it and those up to it gives it a place of its own.
+    bounds below it and those up to it gives it a place of its own.  The bounds are
+    halved at each comparison, so a row needs few of them.
     """
-    if not bounds:
-        return F.lit(0)
-    return F.size(F.filter(F.lit(bounds), lambda b: b <= value)) + F.size(F.filter(F.lit(bounds), lambda b: b < value))
+    distinct = sorted(set(bounds))
+    below = [sum(b < d for b in bounds) for d in distinct] + [len(bounds)]
+
+    def among(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(2 * below[low])
+        middle = (low + high) // 2
+        bound = F.lit(distinct[middle])
+        return F.when(value < bound, among(low, middle)).when(value == bound, below[middle] + below[middle + 1]).otherwise(among(middle + 1, high))
+
+    return F.when(value.isNull(), 0).otherwise(among(0, len(distinct)))
 
 
 def _interleaved(first: Column, second: Column) -> Column:
@@ -46,7 +55,9 @@ def write_clustered(prices: DataFrame, path: str, files: int) -> None:
     code = F.conv(F.rpad(F.substr(F.hex("stockcode"), F.lit(1), F.lit(12)), 12, "0"), 16, 10).cast("long")  # in the order of the symbols
     day = F.coalesce(F.unix_date(calendar_date("date")), F.lit(-(10**6))).cast("long")
     shares = [k / RANGES for k in range(1, RANGES)]
-    codes, days = prices.agg(F.percentile_approx(code, shares), F.percentile_approx(day, shares)).first()
-    ordered = prices.withColumn("_place", _interleaved(_position(code, codes or []), _position(day, days or [])))
+    placed = prices.withColumns({"_code": code, "_day": day})
+    codes, days = placed.agg(F.percentile_approx("_code", shares), F.percentile_approx("_day", shares)).first()
+    placed = placed.withColumns({"_code": _position(F.col("_code"), codes or []), "_day": _position(F.col("_day"), days or [])})
+    ordered = placed.withColumn("_place", _interleaved(F.col("_code"), F.col("_day"))).drop("_code", "_day")
     order = ["_place", "stockcode", "date"]
     ordered.repartitionByRange(files, *order).sortWithinPartitions(*order).drop("_place").write.mode("overwrite").parquet(path)

@@ -165,3 +165,14 @@ def test_live_summary_over_restarts_and_a_replayed_batch(spark, tmp_path):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))
     assert run() == want
+
+
+def test_places_among_bounds_need_few_comparisons(spark):
+    bounds = [-3, 0, 0, 0, 4, 9, 9]
+    values = [None, *range(-5, 12)]
+    place = layout._position(F.col("v"), bounds)
+    found = spark.createDataFrame([(v,) for v in values], "v long").select("v", place.alias("place"))
+    want = {v: 0 if v is None else sum(b < v for b in bounds) + sum(b <= v for b in bounds) for v in values}
+    assert {r.v: r.place for r in found.collect()} == want
+    assert "lambda" not in found._jdf.queryExecution().optimizedPlan().toString()  # no pass over all bounds for each row
+    assert spark.range(1).select(layout._position(F.col("id"), [])).first()[0] == 0
