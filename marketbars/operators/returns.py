@@ -11,7 +11,8 @@ from marketbars.schemas import PRICE_COLUMNS
 
 MIN_COMMON_DAYS = 20
 LEAST_DEVIATION = 1e-6  # returns that vary less have no correlation
-SYMBOLS_IN_BLOCK = 128
+SYMBOLS_IN_BLOCK = 512  # every history is sent once for each block
+BLOCKS = 8  # at least, of 64 symbols or more, so that few symbols keep several tasks busy
 
 # New shares for one old share; merged shares have the inverse ratios.
 SHARES = (2, 3, 4, 5, 10, 20)
@@ -61,6 +62,10 @@ def return_histories(bars: DataFrame) -> DataFrame:
     return rows.where(F.size("history") >= MIN_COMMON_DAYS).select("stockcode", F.col("history.day").alias("days"), F.col("history.move").alias("moves"))
 
 
+def blocks_of(symbols: int) -> int:
+    return max(1, -(-symbols // SYMBOLS_IN_BLOCK), min(BLOCKS, symbols // 64))
+
+
 def return_correlations(histories: DataFrame, symbols: int) -> DataFrame:
     """(days, correlation, stockcode_a, stockcode_b) of every pair of symbols with enough common days.
 
@@ -69,7 +74,7 @@ def return_correlations(histories: DataFrame, symbols: int) -> DataFrame:
     rows of different symbols are never joined and a task's memory depends neither on
     the number of symbols nor on the number of price rows.
     """
-    blocks = max(1, -(-symbols // SYMBOLS_IN_BLOCK))
+    blocks = blocks_of(symbols)
     dealt = histories.withColumn("block", F.pmod(F.xxhash64("stockcode"), F.lit(blocks)).cast("int"))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     met = met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")

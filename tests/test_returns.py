@@ -70,3 +70,9 @@ def test_moving_averages_cross(spark):
     long = lambda d: sum(p for _, _, p in prices[d - 199 : d + 1]) / 200
     falls = next(d for d in range(250, 300) if short(d) <= long(d))
     assert signals == {day(210): "up", day(falls): "down"}
+
+
+def test_histories_are_sent_few_times():
+    assert returns.blocks_of(1) == 1
+    assert returns.blocks_of(600) == 8  # several tasks
+    assert returns.blocks_of(36_000) <= 80
