@@ -199,6 +199,15 @@ def test_form_letters_do_not_meet_in_one_group(spark, monkeypatch):
     assert max(n or 0 for n in largest) < 60
 
 
+def test_shingles_that_agree_in_half_of_their_hash_all_count(spark):
+    one = np.array([7 << 24, (7 << 24) + 1, 9 << 24], np.int64)
+    sets = [(1, 3, one), (1, 3, one), (2, 2, one[:2].copy()), (3, 1, np.array([5 << 24], np.int64))]
+    packs = list(similar_texts._packed(iter(sets), 1))
+    assert sum(len(x) for b in packs for x in b.column("shingles").to_pylist()) == 4 * 9  # bytes
+    found = similar_texts._shared_counts(spark.createDataFrame(pa.Table.from_batches(packs)))
+    assert {(r.sig, r.n, r.shared) for r in found.collect()} == {(1, 3, 2), (2, 2, 2)}
+
+
 def test_near_copies_go_row_by_row(spark):
     near = story(5, 100)
     rows = [(1, near), (None, near + " more"), (None, story(6)), (None, story(8)), (2, near + " again"), (2, story(9)), (1, near + " too")]
