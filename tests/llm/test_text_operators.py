@@ -208,6 +208,14 @@ def test_shingles_that_agree_in_half_of_their_hash_all_count(spark):
     assert {(r.sig, r.n, r.shared) for r in found.collect()} == {(1, 3, 2), (2, 2, 2)}
 
 
+def test_only_rows_that_may_go_are_shuffled(spark):
+    df = spark.createDataFrame([(k, story(k)) for k in range(20)] + [(99, story(3) + " more")], "doc_id long, text string")
+    left = similar_texts.drop_similar(df)
+    assert sorted(r.doc_id for r in left.collect()) == list(range(20))
+    plan = left._jdf.queryExecution().optimizedPlan().children()
+    assert plan.size() == 2 and "Join" not in plan.head().toString()
+
+
 def test_near_copies_go_row_by_row(spark):
     near = story(5, 100)
     rows = [(1, near), (None, near + " more"), (None, story(6)), (None, story(8)), (2, near + " again"), (2, story(9)), (1, near + " too")]
