@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F,
 
 from marketbars.functions.symbols import decoded_path, symbol_of_file, symbol_of_path
 from marketbars.schemas import RAW_BARS, SUMMARY, ddl
-from marketbars.sources.tables import dynamic_overwrite
+from marketbars.sources.tables import all_cores_write, dynamic_overwrite
 
 # A folder of deliveries is read to any depth (e.g. inbox/<drop date>/<SYMBOL>.csv),
 # taking only '.csv' files and never turning folder names into columns.
@@ -151,7 +151,7 @@ def write_reports(summary: DataFrame, root: str, partitions: int | None = None)
     task and one file, sorted within it.
     """
     rows = report_rows(summary, partitions)
-    with dynamic_overwrite(summary.sparkSession):
+    with dynamic_overwrite(summary.sparkSession), all_cores_write(summary.sparkSession):
         (
             rows.write.mode("overwrite")
             .option("header", "true")

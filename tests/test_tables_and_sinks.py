@@ -223,3 +223,16 @@ def test_staged_copy_is_kept_when_the_step_fails(spark):
             raise RuntimeError("stopped")
     kept = {n for n in os.listdir(root) if n.startswith("stage-")} - before
     assert len(kept) == 1
+
+
+def test_few_rows_of_many_symbols_are_written_by_several_tasks(spark, tmp_path):
+    means = spark.createDataFrame([(2000 + k % 30, k / 7, f"S{k // 30}") for k in range(1800)], "year int, average_adj_close_price double, stockcode string")
+    table = name()
+    tables.create_table(spark, table, SUMMARY, str(tmp_path / "summary"))
+    writers = lambda folder: {os.path.basename(f).split("-")[1] for f in glob.glob(f"{folder}/*/part-*")}
+    for write in (tables.append, tables.replace_table, tables.replace_partitions):
+        write(means, table)
+        assert len(writers(tmp_path / "summary")) > 2, write
+    files.write_reports(means, str(tmp_path / "reports"))
+    assert len(writers(tmp_path / "reports")) > 2
+    assert spark.table(table).count() == 1800
