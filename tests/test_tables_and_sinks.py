@@ -236,3 +236,18 @@ def test_few_rows_of_many_symbols_are_written_by_several_tasks(spark, tmp_path):
     files.write_reports(means, str(tmp_path / "reports"))
     assert len(writers(tmp_path / "reports")) > 2
     assert spark.table(table).count() == 1800
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, tmp_path):
+    table = name()
+    session = spark.newSession()
+    tables.create_table(session, table, SUMMARY, str(tmp_path / "summary"))
+    tables.append(session.createDataFrame([(2000, 1.0, f"S{k}") for k in range(120)], SUMMARY), table)
+    spark.sparkContext.setJobGroup(table, "count")
+    assert session.table(table).count() == 120
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(table) for s in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for s in stages if (info := tracker.getStageInfo(s))) < 120
+    session.conf.set(tables.LISTING_TASKS, "7")
+    tables.create_table(session, table, SUMMARY, str(tmp_path / "summary"))
+    assert session.conf.get(tables.LISTING_TASKS) == "7"
