@@ -1,4 +1,4 @@
-"""Symbols derived from delivered file names."""
+"""Symbols derived from delivered file names, and groups of symbols."""
 
 from pyspark.sql import Column, functions as F
 
@@ -27,3 +27,11 @@ def decoded_path(col: str | Column) -> Column:
 def symbol_of_file(col: str | Column = "_metadata.file_name") -> Column:
     """Symbol of the file a row was read from, e.g. '%5EKVX.csv' (that is '^KVX.csv') gives '^KVX'."""
     return symbol_of_path(decoded_path(col))
+
+
+SYMBOL_GROUPS = 32
+
+
+def symbol_group(symbol: str) -> Column:
+    """The group, from 0, of the symbols that share a table's folders; changing it needs such tables to be written anew."""
+    return F.pmod(F.xxhash64(symbol), F.lit(SYMBOL_GROUPS)).cast("int")

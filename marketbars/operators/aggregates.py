@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from marketbars.functions.dates import calendar_date, year_of_date
+from marketbars.functions.symbols import symbol_group
 
 MEAN_COLUMN = "average_adj_close_price"
 
@@ -64,10 +65,10 @@ def yearly_sums(bars: DataFrame) -> DataFrame:
 
 
 def day_totals(bars: DataFrame) -> DataFrame:
-    """Sum and count of the non-null adjusted closes of each symbol and date, with the date's year."""
+    """Sum and count of the non-null adjusted closes of each symbol and date, with the symbol's group and the date's year."""
     price = F.col("adjclose").cast("double")
     totals = bars.groupBy("stockcode", "date").agg(F.sum(price).alias("adj_sum"), F.count("adjclose").alias("adj_count"))
-    return totals.select("date", "adj_sum", "adj_count", "stockcode", year_of_date("date").alias("year"))
+    return totals.select("date", "adj_sum", "adj_count", "stockcode", symbol_group("stockcode").alias("symbol_group"), year_of_date("date").alias("year"))
 
 
 def total_by_year(totals: DataFrame) -> DataFrame:

@@ -21,10 +21,12 @@ PRICE_TABLE = T.StructType(
     + [T.StructField("volume", T.IntegerType()), T.StructField("stockcode", T.StringType())]
 )
 
-# Current bars of the feed with their calendar year, partitioned by stockcode and year, so
-# that refreshing a symbol-year's mean reads and rewrites only that symbol-year.
-CURRENT_BARS = T.StructType(PRICE_TABLE.fields + [T.StructField("year", T.IntegerType())])
-CURRENT_BARS_PARTITIONS = ("stockcode", "year")
+# Current bars of the feed, partitioned by a group of symbols (`functions.symbols.symbol_group`)
+# and the calendar year, so that refreshing a symbol-year's mean reads and rewrites one year
+# of few symbols.  A folder for each symbol and year would hold one very small file.
+GROUP_AND_YEAR = [T.StructField("symbol_group", T.IntegerType()), T.StructField("year", T.IntegerType())]
+CURRENT_BARS = T.StructType(PRICE_TABLE.fields + GROUP_AND_YEAR)
+CURRENT_BARS_PARTITIONS = ("symbol_group", "year")
 
 # The yearly summary table, also partitioned by stockcode.
 SUMMARY = T.StructType(
@@ -79,10 +81,10 @@ TRENDS = T.StructType(
 # Stock splits found in unadjusted prices, partitioned by stockcode.
 SPLITS = T.StructType([T.StructField("date", T.StringType()), T.StructField("ratio", T.DoubleType()), T.StructField("stockcode", T.StringType())])
 
-# Sum and count of the adjusted closes valid for each symbol and date, partitioned by stockcode and year.
+# Sum and count of the adjusted closes valid for each symbol and date, partitioned like the current bars.
 DAY_TOTALS = T.StructType(
     [T.StructField("date", T.StringType()), T.StructField("adj_sum", T.DoubleType()), T.StructField("adj_count", T.LongType())]
-    + [T.StructField("stockcode", T.StringType()), T.StructField("year", T.IntegerType())]
+    + [T.StructField("stockcode", T.StringType()), *GROUP_AND_YEAR]
 )
 
 # The live feed of bar snapshots.
