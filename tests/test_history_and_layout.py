@@ -176,3 +176,21 @@ def test_places_among_bounds_need_few_comparisons(spark):
     assert {r.v: r.place for r in found.collect()} == want
     assert "lambda" not in found._jdf.queryExecution().optimizedPlan().toString()  # no pass over all bounds for each row
     assert spark.range(1).select(layout._position(F.col("id"), [])).first()[0] == 0
+
+
+def test_many_symbols_and_years_share_folders_and_files(spark, tmp_path):
+    prices, totals, summary = (unique_name(n) for n in ("prices", "totals", "summary"))
+    tables.create_table(spark, prices, PRICE_TABLE, str(tmp_path / "prices"))
+    tables.create_table(spark, totals, DAY_TOTALS, str(tmp_path / "totals"), partition_by=CURRENT_BARS_PARTITIONS)
+    tables.create_table(spark, summary, SUMMARY, str(tmp_path / "summary"))
+    stored = [(f"{y}-03-04", 1.0, 1.0, 1.0, 1.0, 1.0, 1, f"S{k}") for k in range(150) for y in (2024, 2025, 2026)]
+    tables.append(spark.createDataFrame(stored, PRICE_TABLE), prices)
+    jobs.start_live_summary(spark, prices, totals, summary)
+    assert spark.sql(f"SHOW PARTITIONS {totals}").count() <= 32 * 3
+    spark.createDataFrame([update(k, 3.0, "04T10:00:00", "2026-03-05", f"S{k}") for k in range(150)], BAR_UPDATES).write.parquet(str(tmp_path / "feed"))
+    feed = sources.feed_stream(spark, str(tmp_path / "feed"))
+    streams.live_summary(feed, totals, summary, str(tmp_path / "checkpoint")).awaitTermination()
+    spark.catalog.refreshTable(summary)
+    files = tables.files_by_symbol(spark.table(summary)).collect()
+    assert len(files) == 150 and {r.files for r in files} == {1}
+    assert {r[0] for r in spark.table(summary).where("year = 2026").select("average_adj_close_price").collect()} == {2.0}
