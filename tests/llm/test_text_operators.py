@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marketbars.llm import bloom, components, exact_duplicates, language, mixing, page_text, pseudonyms, repeated_passages, sentencepieces, similar_texts, spelling, token_alignment, token_counts, toxicity, vector_search
+from marketbars.llm import bloom, components, exact_duplicates, frames, language, mixing, page_text, pseudonyms, repeated_passages, sentencepieces, similar_texts, spelling, token_alignment, token_counts, toxicity, vector_search
 
 WORDS = "the river ran over old stones while seven grey herons stood and watched small fish turn in the slow green water below".split()
 ODD = [None, "", " \n\t ", "a", "é ß 日本 x", "x" * 5000, "one two three four five " * 400]
@@ -185,6 +186,20 @@ def test_similar_groups_against_all_pairs(spark, odd, cell_shingles):
     assert similar_texts.similar_groups(odd.limit(0)).count() == 0
 
 
+def test_a_stored_step_leaves_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for k in range(files.size()) if (name := files.apply(k).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    stored = frames.kept(spark.range(10_000).groupBy(F.col("id") % 1000).count())
+    until = time.monotonic() + 20  # Spark deletes the files in the background
+    while (left := shuffled() - before) and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not left
+    assert stored.count() == stored.where("count = 10").count() == 1000
+
+
 def test_form_letters_do_not_meet_in_one_group(spark, monkeypatch):
     largest, search = [], similar_texts._search
 
