@@ -83,11 +83,12 @@ def half_hour_bars(updates: DataFrame) -> DataFrame:
 
     Updates without a close and corrections of earlier days do not count.  Open and
     close are the first and last by received_at, ties ordered by update_id.  Repeated
-    deliveries must be gone, or `updates` counts them.
+    deliveries count once: they fall into the same half hour, which knows its update ids.
     """
     counting = F.col("close").isNotNull() & (calendar_date("date") == utc_date("received_at"))
     start = F.timestamp_seconds(F.floor(F.unix_micros("received_at") / 1_800_000_000) * 1800)
+    without_id = F.max(F.col("update_id").isNull().cast("long"))
     return updates.where(counting).groupBy("stockcode", start.alias("bar_start")).agg(
         F.min_by("close", recency()).alias("open"), F.max("close").alias("high"), F.min("close").alias("low"),
-        F.max_by("close", recency()).alias("close"), F.count(F.lit(1)).alias("updates"),
+        F.max_by("close", recency()).alias("close"), (F.size(F.collect_set("update_id")) + without_id).alias("updates"),
     )

@@ -108,6 +108,15 @@ def test_intraday_bars_over_restarts_and_repeats(spark, tmp_path):
     assert list(map(tuple, found)) == [(at("04T09:30:00"), 10.0, 10.0, 10.0, 10.0, 1), (at("04T10:00:00"), 11.0, 12.0, 9.0, 12.0, 4)]
 
 
+def test_intraday_bars_keep_one_state_entry_for_each_bar(spark, tmp_path):
+    table = unique_name("intraday")
+    tables.create_table(spark, table, INTRADAY_BARS, str(tmp_path / "bars"))
+    spark.createDataFrame(FEED + FEED[:3], BAR_UPDATES).write.parquet(str(tmp_path / "feed"))
+    query = streams.intraday_bars(sources.feed_stream(spark, str(tmp_path / "feed")), table, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert [s["numRowsTotal"] for s in query.lastProgress["stateOperators"]] == [spark.table(table).count()]
+
+
 def test_clustered_copy_reads_few_files_for_days_and_for_symbols(spark, tmp_path):
     days = [str(dt.date(2025, 1, 1) + dt.timedelta(k)) for k in range(200)]
     held = [(d, s) for s in [f"S{k:03}" for k in range(150)] for d in days] + [(d, "HOT") for d in days for _ in range(75)]
