@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketbars.functions.dates import year_of_date
+from marketbars.functions.symbols import symbol_group
 from marketbars.operators import history, quality, returns
 from marketbars.operators.aggregates import day_totals, mean_of_sums, total_by_year, yearly_avg_price, yearly_performance
 from marketbars.operators.transforms import Symbols, conform, filter_symbols, requested_symbols
@@ -138,10 +139,10 @@ def split_repair_job(
 
     The price table stays as it is, and both results replace earlier ones, so the job may be run again.
     """
-    tables.create_table(spark, splits_table, SPLITS, splits_location)
+    tables.create_table(spark, splits_table, SPLITS, splits_location, partition_by="symbol_group")
     tables.create_table(spark, repaired_table, PRICE_TABLE, repaired_location)
     prices = tables.read_table(spark, price_table)
-    tables.replace_table(returns.unadjusted_splits(prices), splits_table)
+    tables.replace_table(returns.unadjusted_splits(prices).withColumn("symbol_group", symbol_group("stockcode")), splits_table)
     tables.replace_table(returns.adjusted_for_splits(prices, spark.table(splits_table)), repaired_table)
 
 

@@ -78,8 +78,11 @@ TRENDS = T.StructType(
     + [T.StructField("signal", T.StringType()), T.StructField("stockcode", T.StringType())]
 )
 
-# Stock splits found in unadjusted prices, partitioned by stockcode.
-SPLITS = T.StructType([T.StructField("date", T.StringType()), T.StructField("ratio", T.DoubleType()), T.StructField("stockcode", T.StringType())])
+# Stock splits found in unadjusted prices.  A symbol has few, so a folder holds those of a group of symbols.
+SPLITS = T.StructType(
+    [T.StructField("date", T.StringType()), T.StructField("ratio", T.DoubleType())]
+    + [T.StructField("stockcode", T.StringType()), T.StructField("symbol_group", T.IntegerType())]
+)
 
 # Sum and count of the adjusted closes valid for each symbol and date, partitioned like the current bars.
 DAY_TOTALS = T.StructType(

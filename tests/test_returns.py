@@ -6,9 +6,11 @@ import os
 import numpy as np
 import pytest
 
+from marketbars.functions.symbols import SYMBOL_GROUPS
 from marketbars.operators import returns
-from marketbars.plans import queries, sql
+from marketbars.plans import jobs, queries, sql
 from marketbars.schemas import PRICE_TABLE
+from marketbars.session import unique_name
 from tests.oracle import duck
 
 
@@ -76,3 +78,14 @@ def test_histories_are_sent_few_times():
     assert returns.blocks_of(1) == 1
     assert returns.blocks_of(600) == 8  # several tasks
     assert returns.blocks_of(36_000) <= 80
+
+
+def test_splits_of_many_symbols_lie_in_few_files(spark, tmp_path):
+    symbols = [f"S{k}" for k in range(SYMBOL_GROUPS + 8)]
+    prices = queries.load_table(spark, bars(spark, [(s, d, 100.0 if d < 3 else 25.0) for s in symbols for d in range(6)]), "prices")
+    splits, repaired = unique_name("splits"), unique_name("repaired")
+    jobs.split_repair_job(spark, prices, splits, str(tmp_path / "splits"), repaired, str(tmp_path / "repaired"))
+    found = spark.table(splits).select("stockcode", "date", "ratio").collect()
+    assert sorted(map(tuple, found)) == sorted((s, "2026-01-04", 4.0) for s in symbols)
+    assert len(list((tmp_path / "splits").rglob("part-*.parquet"))) <= SYMBOL_GROUPS
+    assert {r.close for r in spark.table(repaired).collect()} == {25.0}
