@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import re
+import sys
 import time
 
 import numpy as np
@@ -491,6 +492,20 @@ def test_long_texts_are_aligned_in_parts(monkeypatch):
     assert doc.result()[:5] == aligned_by_hand([text])[0][:5]
 
 
+def test_new_words_are_compared_all_at_once():
+    with open(vocabulary("byte_bpe_50k.json"), encoding="utf-8") as f, open(vocabulary("piece_bpe_32k.model"), "rb") as g:
+        tokenizers = token_alignment.TwoTokenizers(f.read(), g.read())
+    words = [" é", "a▁b", " stone", "日本", "▁", *(f" heron{k}" for k in range(2000))]
+    calls = collections.Counter()
+    sys.setprofile(lambda frame, event, arg: calls.update([event]))
+    try:
+        number = tokenizers.numbered(words)
+    finally:
+        sys.setprofile(None)
+    assert tokenizers.same[number].tolist() == ["▁" not in w for w in words]
+    assert calls["call"] + calls["c_call"] < 2 * len(words)
+
+
 def test_the_corpus_pipeline_runs_on_odd_and_empty_tables(spark, tmp_path):
     # made-up documents in one language, some twice, some without text or id
     rows = [(k, story(k, 80), "en", f"s{k % 3}", 0) for k in range(30)] + [(90, story(3, 80), "en", "s1", 0), (91, None, "en", None, 0), (None, "", None, "s1", 0)]
